@@ -221,7 +221,10 @@ def preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 
 FIRST_FIVE_LINES_SQL = """
 SELECT * FROM order_details WHERE order_detail_code IS NOT NULL
-ORDER BY order_detail_code, data_date LIMIT 5
+ORDER BY order_detail_code, data_date, order_number NULLS LAST, product_number NULLS LAST, quantity NULLS LAST,
+         unit_cost NULLS LAST, unit_price NULLS LAST, unit_sale_price NULLS LAST, ship_date NULLS LAST,
+         source_id NULLS LAST
+LIMIT 5
 """
 
 
@@ -449,3 +452,77 @@ def referential_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+VALIDATE_AND_STAGE_COUNTS_SQL = VALIDATION_OUTCOMES_SQL + """
+UNION ALL SELECT 'RETAILER', 'accepted', count(*) FROM retailer HAVING count(*) > 0
+UNION ALL SELECT 'WAREHOUSE', 'accepted', count(*) FROM warehouse HAVING count(*) > 0
+UNION ALL SELECT 'PRODUCT_NAME_LOOKUP', 'accepted', count(*) FROM product_name_lookup HAVING count(*) > 0
+UNION ALL SELECT 'COUNTRY', 'accepted', count(*) FROM country HAVING count(*) > 0
+UNION ALL SELECT 'ORDER_METHOD', 'accepted', count(*) FROM order_method HAVING count(*) > 0
+UNION ALL SELECT 'RETURN_REASON', 'accepted', count(*) FROM return_reason HAVING count(*) > 0
+"""
+
+QUALITY_BY_MONTH_SQL = """
+WITH tagged AS (
+  SELECT 'ORDER_HEADER' AS table_name, data_date, CASE
+      WHEN order_date IS NULL THEN 'DATE ORDER_DATE invalid/NULL'
+      WHEN retailer_name IS NULL THEN 'RETAILER_NAME is NULL'
+      WHEN order_number IS NULL THEN 'PK ORDER_NUMBER is NULL' END AS r FROM order_header
+  UNION ALL
+  SELECT 'ORDER_DETAILS', data_date, CASE
+      WHEN unit_sale_price IS NULL OR unit_sale_price <= 0 THEN 'UNIT_SALE_PRICE is NULL/<=0'
+      WHEN unit_price IS NULL OR unit_price <= 0 THEN 'UNIT_PRICE is NULL/<=0'
+      WHEN unit_cost IS NULL OR unit_cost <= 0 THEN 'UNIT_COST is NULL/<=0'
+      WHEN quantity IS NULL OR quantity <= 0 THEN 'QUANTITY is NULL/<=0'
+      WHEN order_number IS NULL THEN 'FK ORDER_NUMBER is NULL'
+      WHEN order_detail_code IS NULL THEN 'PK ORDER_DETAIL_CODE is NULL' END FROM order_details
+  UNION ALL
+  SELECT 'PRODUCT', data_date, CASE
+      WHEN discontinued_date IS NULL THEN 'DATE DISCONTINUED_DATE invalid/NULL'
+      WHEN introduction_date IS NULL THEN 'DATE INTRODUCTION_DATE invalid/NULL'
+      WHEN product_number IS NULL THEN 'PK PRODUCT_NUMBER is NULL' END FROM product
+  UNION ALL
+  SELECT 'RETURNED_ITEM', data_date, CASE
+      WHEN order_detail_code IS NULL THEN 'FK ORDER_DETAIL_CODE is NULL'
+      WHEN return_code IS NULL THEN 'PK RETURN_CODE is NULL' END FROM returned_item
+  UNION ALL
+  SELECT 'INVENTORY_LEVELS', data_date, CASE
+      WHEN inventory_year IS NULL THEN 'INVENTORY_YEAR is NULL'
+      WHEN product_number IS NULL THEN 'FK PRODUCT_NUMBER is NULL' END FROM inventory_levels
+), g AS (
+  SELECT table_name, date_trunc('month', data_date)::DATE AS landing_month, coalesce(r, 'accepted') AS outcome,
+         count(*) AS row_count FROM tagged GROUP BY ALL)
+SELECT *, row_count::DOUBLE / sum(row_count) OVER (PARTITION BY table_name, landing_month) AS share FROM g
+"""
+
+
+def _landing_summary_sql(table: str, keys: list[str]) -> str:
+    key_null = " OR ".join(f"{k} IS NULL" for k in keys)
+    key_list = ", ".join(keys)
+    return f"""
+SELECT '{table}' AS table_name,
+  (SELECT count(*) FROM {table}) AS total_rows,
+  (SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS repeat_rows,
+  (SELECT count(*) FROM {table} WHERE {key_null}) AS null_key_rows,
+  (SELECT count(*) FROM (SELECT DISTINCT {key_list} FROM {table} WHERE NOT ({key_null}))) AS distinct_keys,
+  (SELECT count(*) FROM (SELECT {key_list} FROM (SELECT DISTINCT * FROM {table} WHERE NOT ({key_null}))
+                         GROUP BY {key_list} HAVING count(*) >= 2)) AS multi_version_keys
+"""
+
+
+DUPLICATE_LANDING_SQL = "\nUNION ALL\n".join(_landing_summary_sql(t, k) for t, k in BUSINESS_KEYS.items())
+
+
+def _reference_sql(child, ccol, parent, pcol) -> str:
+    return f"""
+SELECT '{child}.{ccol}' AS child, '{parent}.{pcol}' AS parent,
+  count(*) FILTER (WHERE c.{ccol} IS NULL) AS null_rows,
+  count(*) FILTER (WHERE c.{ccol} IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)) AS found_rows,
+  count(*) FILTER (WHERE c.{ccol} IS NOT NULL
+                   AND c.{ccol} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)) AS missing_rows
+FROM {child} c
+"""
+
+
+REFERENTIAL_INTEGRITY_SQL = "\nUNION ALL\n".join(_reference_sql(*ref) for ref in REFERENCES)

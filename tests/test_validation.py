@@ -61,3 +61,36 @@ def test_dedupe_by_key_takes_latest(spark, odd):
     assert len(got) == len(want)
     for k, d in want:
         assert got[k].data_date == d
+
+
+MORE = [
+    (v.data_quality_by_month, v.QUALITY_BY_MONTH_SQL),
+    (v.duplicate_landing_report, v.DUPLICATE_LANDING_SQL),
+    (v.referential_integrity_report, v.REFERENTIAL_INTEGRITY_SQL),
+    (v.preview, v.FIRST_FIVE_LINES_SQL),
+]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+@pytest.mark.parametrize("query,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_reports_match_sql(spark, folder_name, query, sql):
+    from tests.conftest import data_folder
+    folder = data_folder(folder_name)
+    assert_same(query(spark, folder), duck_for(folder), sql)
+
+
+def test_validate_and_stage_writes_and_counts(spark, odd, tmp_path):
+    out = str(tmp_path / "stage")
+    counts = v.validate_and_stage(spark, odd, out)
+    con = duck_for(odd)
+    assert_same(counts, con, v.VALIDATE_AND_STAGE_COUNTS_SQL)
+    staged = spark.read.parquet(f"{out}/staging/ORDER_DETAILS")
+    assert "reject_reason" not in staged.columns
+    rejected = spark.read.csv(f"{out}/rejected/ORDER_DETAILS", header=True)
+    by_outcome = {r.outcome: r.row_count for r in counts.where("table_name = 'ORDER_DETAILS'").collect()}
+    assert staged.count() == by_outcome["accepted"]
+    assert rejected.count() == sum(n for o, n in by_outcome.items() if o != "accepted")
+    assert spark.read.parquet(f"{out}/staging/COUNTRY").count() == con.execute("SELECT count(*) FROM country").fetchone()[0]
+    # Running again replaces the earlier output instead of adding to it.
+    v.validate_and_stage(spark, odd, out)
+    assert spark.read.parquet(f"{out}/staging/ORDER_DETAILS").count() == by_outcome["accepted"]
