@@ -524,3 +524,22 @@ def sample_lines_for_audit(spark: SparkSession, folder: str, seed: int = 7, rate
     h = F.pmod(F.xxhash64(F.col("order_detail_code"), F.col("order_number"), F.lit(seed)), F.lit(buckets))
     return (lines.where(h < F.lit(int(rate * buckets)))
             .select("order_detail_code", "order_number", month_start(F.to_date("data_date")).alias("landing_month")))
+
+
+def resolve_base_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's root base product and the number of variant links to it."""
+    from larder.operators.chains import resolve_roots
+    products = latest_per_key(read_table(spark, folder, "product"), ["product_number"]).select(
+        "product_number", "base_product_number")
+    return resolve_roots(products, "product_number", "base_product_number").select(
+        "product_number", F.col("root").alias("root_product_number"), "depth")
+
+
+def base_product_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue rolled up from variants to their root base products, per order year."""
+    per = _product_year_revenue(spark, folder)
+    roots = resolve_base_product(spark, folder).where(F.col("root_product_number").isNotNull())
+    joined = per.join(roots, "product_number", "inner")
+    return joined.groupBy("root_product_number", "year").agg(
+        F.count(F.lit(1)).alias("variants"), F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("revenue").cast(MONEY).alias("revenue"))

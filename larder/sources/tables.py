@@ -16,8 +16,8 @@ FILE_TABLES = ("retailer", "warehouse", "product_name_lookup", "country", "order
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One source table, ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """One source table, ``<folder>/<name>.parquet``: a file, or a folder of files at any depth."""
+    return spark.read.option("recursiveFileLookup", "true").parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:

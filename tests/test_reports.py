@@ -84,3 +84,54 @@ def test_name_variants_ignore_case_and_blanks(spark):
     for row in r.retailer_name_variants(spark, folder).collect():
         assert row.raw_variants > 1 or row.mismatched_orders > 0
         assert row.normal_variants <= row.raw_variants
+
+
+def _brute_roots(products):
+    out = {}
+    for p in products:
+        seen, cur, depth = set(), p, 0
+        root = None
+        while True:
+            if cur not in products:
+                break
+            base = products[cur]
+            if base is None:
+                break
+            if base == cur:
+                root = cur
+                break
+            if cur in seen:
+                break
+            seen.add(cur)
+            cur, depth = base, depth + 1
+        out[p] = (root, depth if root is not None else None)
+    return out
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_resolve_base_product_matches_walk(spark, folder_name):
+    folder = data_folder(folder_name)
+    con = duck_for(folder)
+    latest = con.execute(f"SELECT product_number, base_product_number FROM {r.PRODUCT_LATEST_SQL}").fetchall()
+    want = _brute_roots(dict(latest))
+    got = {row.product_number: (row.root_product_number, row.depth)
+           for row in r.resolve_base_product(spark, folder).collect()}
+    assert got == want
+
+
+def test_rollup_sums_variants(spark):
+    folder = data_folder("sf0.001")
+    roll = r.base_product_revenue_rollup(spark, folder).collect()
+    roots = {row.product_number: row.root_product_number for row in r.resolve_base_product(spark, folder).collect()}
+    per = r.revenue_by_product_month(spark, folder).collect()
+    want = {}
+    for row in per:
+        root = roots.get(row.product_number)
+        if root is None:
+            continue
+        key = (root, row.month.year)
+        lines, rev, variants = want.get(key, (0, 0, set()))
+        variants.add(row.product_number)
+        want[key] = (lines + row.lines, rev + row.revenue, variants)
+    got = {(row.root_product_number, row.year): (row.lines, row.revenue, row.variants) for row in roll}
+    assert got == {k: (v[0], v[1], len(v[2])) for k, v in want.items()}
