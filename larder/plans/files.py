@@ -133,10 +133,11 @@ def land_new_flat_files(spark: SparkSession, folder: str, out_root: str, load_ti
     lines = read_table(spark, folder, "landing_lines")
     candidates = (lines.select("file_id", "file_name").distinct()
                   .where(landing.entity_of(F.col("file_name")).isin(list(config))))
-    try:
+    from larder.sinks.publish import path_exists
+    if path_exists(spark, record_path):
         done = spark.read.schema(LANDED_SCHEMA).parquet(record_path).select("file_id")
         pending = candidates.join(done, "file_id", "left_anti")
-    except Exception:
+    else:
         pending = candidates
     pending_rows = pending.collect()
     if not pending_rows:

@@ -43,6 +43,9 @@ def append_failure(spark: SparkSession, path: str, job_name: str, load_date, sta
 
 
 def read_audit(spark: SparkSession, path: str) -> DataFrame:
+    from larder.sinks.publish import path_exists
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], AUDIT_SCHEMA)
     try:
         return spark.read.schema(AUDIT_SCHEMA).parquet(path)
     except AnalysisException:

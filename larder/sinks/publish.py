@@ -22,7 +22,16 @@ def _ledger(root: str) -> str:
     return f"{root}/ledger"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (any Hadoop-compatible one)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def read_ledger(spark: SparkSession, root: str) -> DataFrame | None:
+    if not path_exists(spark, _ledger(root)):
+        return None
     try:
         return spark.read.schema(LEDGER_SCHEMA).parquet(_ledger(root))
     except AnalysisException:

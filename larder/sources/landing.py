@@ -67,7 +67,9 @@ def tagged_lines(lines: DataFrame, delimiters: dict = DELIMITERS) -> DataFrame:
             .where(F.col("delim").isNotNull()))
     by_file = Window.partitionBy("file_id").orderBy("line_number")
     # A line delivered twice under the same number is one line.
-    base = base.where(~F.coalesce(F.lag("line_number").over(by_file) == F.col("line_number"), F.lit(False)))
+    base = (base.withColumn("_repeat", F.coalesce(F.lag("line_number").over(by_file) == F.col("line_number"),
+                                                  F.lit(False)))
+            .where(~F.col("_repeat")).drop("_repeat"))
     eff = base.withColumn("_e", _line_effect(F.col("line"), F.col("delim")))
     # Each line maps "inside quotes at its start" to "inside quotes at its
     # end": a constant map, the identity or a swap.  The state at a line's

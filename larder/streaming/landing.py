@@ -93,6 +93,9 @@ def _land(batch: DataFrame, landed_root: str, table: str, batch_id: int) -> None
 
 
 def _max_day(spark: SparkSession, landed_root: str, table: str):
+    from larder.sinks.publish import path_exists
+    if not path_exists(spark, f"{landed_root}/{table}.parquet"):
+        return None
     try:
         return read_table(spark, landed_root, table).agg(F.max(F.to_date("data_date"))).first()[0]
     except Exception:
