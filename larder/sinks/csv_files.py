@@ -13,6 +13,7 @@ from larder.functions.dates import timestamp_text
 from larder.functions.text import snapshot_name
 
 CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "quoteAll": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -24,7 +25,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by=No
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    """Read snapshots back; values may hold line breaks, so records are read across lines."""
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
 
 
 def write_snapshots(rows: DataFrame, files: DataFrame, columns: list, load_time, out_root: str) -> None:
