@@ -11,19 +11,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, functions as F
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "data_date") -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "data_date",
+                   cluster_by: Sequence[str] | None = None) -> DataFrame:
     """The row with the greatest ``order_col`` for each non-NULL key.
 
     Ties on ``order_col`` go to the greatest remaining column values, which
     makes the choice deterministic.  Rows with any NULL key are dropped.
-    Column order is kept.
+    Column order is kept.  ``cluster_by``, a subset of the keys, hash-
+    partitions the rows by those columns first: the aggregation then needs no
+    shuffle of its own and a following join on ``cluster_by`` reuses the
+    partitioning, one shuffle instead of two.
     """
     keys = list(keys)
     others = [c for c in df.columns if c not in keys and c != order_col]
     cond = None
     for k in keys:
         cond = F.col(k).isNotNull() if cond is None else cond & F.col(k).isNotNull()
-    best = (df.where(cond)
+    rows = df.where(cond)
+    if cluster_by:
+        rows = rows.repartition(*cluster_by)
+    best = (rows
             .groupBy(*keys)
             .agg(F.max(F.struct(order_col, *others)).alias("_best")))
     return best.select(*keys, "_best.*").select(*df.columns)

@@ -67,9 +67,19 @@ def apply_rules(df: DataFrame, rules: Mapping[str, Sequence[str]] | None) -> tup
     return split_tagged(tag_rows(df, rules))
 
 
+def passes_all(rules: Mapping[str, Sequence[str]]) -> Column:
+    """True when a row fails no rule, as plain comparisons the Parquet scan can apply."""
+    cond = F.lit(True)
+    for kind in RULE_MESSAGES:
+        for name in rules.get(kind, ()):
+            c = F.col(name)
+            cond = cond & ((c > 0) if kind == "NotNullOrZeroOrNegative" else c.isNotNull())
+    return cond
+
+
 def accepted(df: DataFrame, rules: Mapping[str, Sequence[str]] | None) -> DataFrame:
-    """Only the rows that fail no rule."""
-    return df.filter(reason_column(rules or {}).isNull())
+    """Only the rows that fail no rule; the predicate is pushed down to the scan."""
+    return df.filter(passes_all(rules or {}))
 
 
 # --- single checks -------------------------------------------------------

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from larder.functions.dates import timestamp_text
+from larder.functions.lineage import DATABASE_SOURCE, FILE_SOURCE, stamp_lineage
 from larder.functions.text import snapshot_name
 from larder.session import run_folder
 from larder.sinks.csv_files import write_snapshots
@@ -70,19 +71,13 @@ def land_exports(spark: SparkSession, folder: str, load_time: dt.datetime = DEFA
     for c in BRANCH_COLUMNS:
         if c not in wide.columns:
             wide = wide.withColumn(c, F.lit(None).cast("string"))
-    landed = wide.select("file_name", F.col("record_number").cast("int"), *BRANCH_COLUMNS,
-                         F.lit("Internal_DB").alias("SOURCE_ID"),
-                         F.lit(load_time).cast("timestamp").alias("DATA_DATE"))
+    landed = stamp_lineage(wide.select("file_name", F.col("record_number").cast("int"), *BRANCH_COLUMNS),
+                           DATABASE_SOURCE, load_time)
     files = _file_summary(spark, lines, config)
     write_snapshots(landed, files, list(BRANCH_COLUMNS) + ["SOURCE_ID", "DATA_DATE"], load_time, out_root)
     return landed
 
 
-def _landed_rows(long: DataFrame, load_time, source_id: str) -> DataFrame:
-    return long.withColumn("SOURCE_ID", F.lit(source_id)).withColumn(
-        "DATA_DATE", F.lit(load_time).cast("timestamp"))
-
-
 def land_flat_files(spark: SparkSession, folder: str, load_time: dt.datetime = DEFAULT_LOAD_TIME,
                     config: dict | None = None, out_root: str | None = None,
                     only_files: DataFrame | None = None) -> DataFrame:
@@ -108,7 +103,7 @@ def land_flat_files(spark: SparkSession, folder: str, load_time: dt.datetime = D
         cols = [h for h in header]
         wide = (rows.groupBy("file_id", "file_name", "record_number").pivot("column_name", cols)
                 .agg(F.first("value")))
-        landed = _landed_rows(wide, load_time, "LKP FILE")
+        landed = stamp_lineage(wide, FILE_SOURCE, load_time)
         write_snapshots(landed, files.join(ids, "file_id", "left_semi"), cols + ["SOURCE_ID", "DATA_DATE"],
                         load_time, out_root)
     stamp = timestamp_text(F.lit(load_time).cast("timestamp"))

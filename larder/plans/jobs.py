@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from larder.operators.joins import lookup_join
 from larder.operators.scd2 import BackdatedLoadError, current_rows, rows_as_of
 from larder.plans import dimensions as dims
 from larder.plans.loads import (LOOKUP_LOADS, Warehouse, lookup_events, run_all_lookups, run_daily,
@@ -188,35 +189,36 @@ def daily_load(spark: SparkSession, folder: str) -> DataFrame:
             .select("JOB_NAME", "LOAD_DATE", "ROWS_INSERTED", "ROWS_UPDATED", "STATUS"))
 
 
-def _table_rows(spark, folder, names) -> int:
-    total = 0
-    for n in names:
-        total += read_table(spark, folder, n).count()
-    return total
-
-
 def full_daily_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate and stage, load all lookups, then the daily product and order loads."""
-    from larder.plans.catalogue import LOOKUP_TABLES, VALIDATED_TABLES
+    """Validate and stage, load all lookups, then the daily product and order loads.
+
+    Input sizes come from the staging step's counts (every source row is
+    staged or rejected there), so no table is scanned just to count it.
+    """
     wh = _warehouse(spark, "full_daily_run")
     steps = []
     try:
         counts = validate_and_stage(spark, folder, f"{wh.root}/stage")
-        rows_in = _table_rows(spark, folder, VALIDATED_TABLES + LOOKUP_TABLES)
-        rows_out = counts.agg(F.sum("row_count")).first()[0] or 0
-        steps.append(("validate_and_stage", "SUCCESS", rows_in, rows_out))
+        per_table = {r.table_name: r.n for r in counts.groupBy("table_name").agg(F.sum("row_count").alias("n"))
+                     .collect()}
+
+        def rows_of(*tables):
+            return sum(per_table.get(t.upper(), 0) for t in tables)
+
+        staged = sum(per_table.values())
+        steps.append(("validate_and_stage", "SUCCESS", staged, staged))
         lookups = run_all_lookups(spark, wh, folder)
         status = "SUCCESS" if all(r[1] == "SUCCESS" for r in lookups) else "FAILED"
         steps.append(("load_all_lookups", status,
-                      _table_rows(spark, folder, [t for _, _, t in LOOKUP_LOADS if t != "product_name"]
-                                  + ["product_name_lookup"]),
+                      rows_of("country", "return_reason", "order_method", "retailer", "warehouse",
+                              "product_name_lookup"),
                       sum(r[4] for r in lookups)))
         if status == "SUCCESS":
             run_daily(spark, wh, folder)
             final = sum(read_current(spark, wh.dim(n)).count() for n in ("PRODUCT", "ORDER"))
             steps.append(("daily_load", "SUCCESS",
-                          _table_rows(spark, folder, ["product", "product_name_lookup", "order_details",
-                                                      "order_header", "warehouse"]), final))
+                          rows_of("product", "product_name_lookup", "order_details", "order_header", "warehouse"),
+                          final))
     except Exception:
         done = {s[0] for s in steps}
         for name in ("validate_and_stage", "load_all_lookups", "daily_load"):
@@ -240,11 +242,14 @@ def sales_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     warehouses = load_dim_warehouse(spark, folder).select(F.col("BRANCH_CODE").alias("_branch"), "WAREHOUSE_KEY")
     methods = load_dim_order_method(spark, folder).select(F.col("METHOD_CODE").alias("ORDER_METHOD_CODE"),
                                                           "METHOD_KEY")
-    fact = (lines.join(order_keys, ["ORDER_DETAIL_CODE", "ORDER_NUMBER"], "left")
-            .join(products, "PRODUCT_NUMBER", "left")
-            .join(retailers, "RETAILER_SITE_CODE", "left")
-            .join(warehouses, F.col("BRANCH_CODE").cast("bigint") == F.col("_branch"), "left")
-            .join(methods, "ORDER_METHOD_CODE", "left"))
+    # The line-level join is on the line key (no skew); the dimension joins
+    # are on keys where one product or retailer holds a tenth of all lines, so
+    # those dimensions are broadcast once their size is checked.
+    fact = lines.join(order_keys, ["ORDER_DETAIL_CODE", "ORDER_NUMBER"], "left")
+    fact = lookup_join(fact, products, "PRODUCT_NUMBER", "left")
+    fact = lookup_join(fact, retailers, "RETAILER_SITE_CODE", "left")
+    fact = lookup_join(fact, warehouses, F.col("BRANCH_CODE").cast("bigint") == F.col("_branch"), "left")
+    fact = lookup_join(fact, methods, "ORDER_METHOD_CODE", "left")
     return fact.select("ORDER_DETAIL_CODE", "ORDER_NUMBER", "ORDER_KEY", "PRODUCT_KEY", "RETAILER_KEY",
                        "WAREHOUSE_KEY", "METHOD_KEY", "ORDER_DATE", "QUANTITY", "UNIT_SALE_PRICE",
                        (F.col("QUANTITY") * F.col("UNIT_SALE_PRICE")).cast("decimal(29,2)").alias("REVENUE"))
@@ -266,7 +271,7 @@ def product_dimension_coverage(spark: SparkSession, folder: str) -> DataFrame:
     product, _ = product_dimension(spark, folder)
     prod = product.select("PRODUCT_NUMBER", F.lit(True).alias("_in"),
                           F.col("PRODUCT_NAME").isNotNull().alias("_named"))
-    joined = per.join(prod, "PRODUCT_NUMBER", "left")
+    joined = lookup_join(per, prod, "PRODUCT_NUMBER", "left")
     money = "decimal(38,2)"
     return joined.groupBy("year").agg(
         F.sum("lines").cast("bigint").alias("lines"),

@@ -26,7 +26,9 @@ ORDER_SOURCE_COLUMNS = (
 
 
 def latest_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_per_key(accepted_rows(spark, folder, "order_details"), ["order_detail_code", "order_number"])
+    """The last landed accepted row per line key, hash-partitioned by order number for the header join."""
+    return latest_per_key(accepted_rows(spark, folder, "order_details"), ["order_detail_code", "order_number"],
+                          cluster_by=["order_number"])
 
 
 def latest_headers(spark: SparkSession, folder: str) -> DataFrame:

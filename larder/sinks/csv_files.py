@@ -24,7 +24,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by=No
     writer.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_csv(spark: SparkSession, path, schema) -> DataFrame:
     """Read snapshots back; values may hold line breaks, so records are read across lines."""
     return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
 
