@@ -543,3 +543,50 @@ def base_product_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return joined.groupBy("root_product_number", "year").agg(
         F.count(F.lit(1)).alias("variants"), F.sum("lines").cast("bigint").alias("lines"),
         F.sum("revenue").cast(MONEY).alias("revenue"))
+
+
+def inventory_cover(spark: SparkSession, folder: str) -> DataFrame:
+    """Months of stock cover per product, branch and inventory month.
+
+    Closing stock (the last landed accepted report of that product, branch
+    and month) divided by the average monthly units the branch sold of the
+    product over the three months ending that month; NULL when it sold none.
+    Sales are summed per product, branch and month before the range join, so
+    the busiest product adds one row per branch and month.
+    """
+    inv = accepted_rows(spark, folder, "inventory_levels").where(F.col("inventory_month").isNotNull())
+    inv = latest_per_key(inv, ["product_number", "branch_code", "inventory_year", "inventory_month"]).select(
+        "product_number", "branch_code", F.make_date("inventory_year", "inventory_month", F.lit(1)).alias("month"),
+        "closing_inventory")
+    sales = (dated_lines(spark, folder).where(F.col("PRODUCT_NUMBER").isNotNull())
+             .groupBy(F.col("PRODUCT_NUMBER").alias("product_number"),
+                      F.col("BRANCH_CODE").cast("bigint").alias("branch_code"),
+                      month_start(F.col("ORDER_DATE")).alias("_m"))
+             .agg(F.sum("QUANTITY").alias("_units")))
+    cond = ((inv["product_number"] == sales["product_number"]) & (inv["branch_code"] == sales["branch_code"])
+            & (sales["_m"] >= F.add_months(inv["month"], -2)) & (sales["_m"] <= inv["month"]))
+    joined = inv.join(sales, cond, "left").groupBy(inv["product_number"], inv["branch_code"], inv["month"],
+                                                   inv["closing_inventory"]).agg(F.sum("_units").alias("_u3"))
+    avg_units = (F.coalesce(F.col("_u3"), F.lit(0)) / 3.0)
+    return joined.select("product_number", "branch_code", "month", "closing_inventory",
+                         avg_units.alias("avg_monthly_units"),
+                         F.when(avg_units > 0, F.col("closing_inventory") / avg_units).alias("months_of_cover"))
+
+
+INVENTORY_COVER_SQL = f"""
+WITH i AS (SELECT * FROM inventory_levels WHERE product_number IS NOT NULL AND inventory_year IS NOT NULL
+             AND inventory_month IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY product_number, branch_code, inventory_year, inventory_month
+             ORDER BY data_date DESC, closing_inventory DESC NULLS LAST, unit_cost DESC NULLS LAST,
+                      source_id DESC NULLS LAST) = 1),
+s AS (SELECT PRODUCT_NUMBER AS p, CAST(BRANCH_CODE AS BIGINT) AS b, date_trunc('month', ORDER_DATE)::DATE AS m,
+             sum(QUANTITY) AS u
+      FROM {_lines_sql("ORDER_DATE IS NOT NULL AND PRODUCT_NUMBER IS NOT NULL")} GROUP BY 1, 2, 3),
+j AS (SELECT i.product_number, i.branch_code, make_date(i.inventory_year, i.inventory_month, 1) AS month,
+             i.closing_inventory, coalesce(sum(s.u), 0)::DOUBLE / 3.0::DOUBLE AS avg_monthly_units
+      FROM i LEFT JOIN s ON s.p = i.product_number AND s.b = i.branch_code
+        AND s.m BETWEEN make_date(i.inventory_year, i.inventory_month, 1) - INTERVAL 2 MONTH
+                    AND make_date(i.inventory_year, i.inventory_month, 1)
+      GROUP BY 1, 2, 3, 4)
+SELECT *, CASE WHEN avg_monthly_units > 0 THEN closing_inventory / avg_monthly_units END AS months_of_cover FROM j
+"""

@@ -89,17 +89,27 @@ def dedupe_stream(rows: DataFrame, out_path: str, checkpoint: str, delay: str =
 
 
 def _land(batch: DataFrame, landed_root: str, table: str, batch_id: int) -> None:
-    batch.write.mode("overwrite").parquet(_batch_dir(f"{landed_root}/{table}.parquet", batch_id))
+    """Write a batch's rows and, beside them, the latest landing day it holds.
+
+    The per-batch progress rows are tiny, so finding how far a table has
+    landed never rescans the landed rows.
+    """
+    batch = batch.persist()
+    try:
+        batch.write.mode("overwrite").parquet(_batch_dir(f"{landed_root}/{table}.parquet", batch_id))
+        (batch.agg(F.max(F.to_date("data_date")).alias("last_day")).coalesce(1).write.mode("overwrite")
+         .parquet(_batch_dir(f"{landed_root}/_progress/{table}", batch_id)))
+    finally:
+        batch.unpersist()
 
 
 def _max_day(spark: SparkSession, landed_root: str, table: str):
     from larder.sinks.publish import path_exists
-    if not path_exists(spark, f"{landed_root}/{table}.parquet"):
-        return None
-    try:
-        return read_table(spark, landed_root, table).agg(F.max(F.to_date("data_date"))).first()[0]
-    except Exception:
+    path = f"{landed_root}/_progress/{table}"
+    if not path_exists(spark, path):
         return None
+    return (spark.read.option("recursiveFileLookup", "true").schema("last_day date").parquet(path)
+            .agg(F.max("last_day")).first()[0])
 
 
 def retailer_stream(rows: DataFrame, wh: Warehouse, landed_root: str, checkpoint: str,

@@ -25,6 +25,7 @@ CASES = [
     (r.order_line_corrections, r.LINE_CORRECTIONS_SQL),
     (r.daily_volume_anomalies, r.VOLUME_ANOMALIES_SQL),
     (r.heavy_hitter_products, r.HEAVY_HITTERS_SQL),
+    (r.inventory_cover, r.INVENTORY_COVER_SQL),
 ]
 
 
