@@ -66,7 +66,6 @@ def scd1_apply(target: DataFrame, events: DataFrame, spec: Scd1Spec) -> tuple[Da
         F.min(F.struct(F.col(DAY), *[F.col(c) for c in spec.insert_only_columns])).alias("_first")))
     tgt = target.select(*[F.col(c).alias(f"_t_{c}") for c in spec.columns]).withColumn("_in_target", F.lit(True))
     both = tgt.join(folded, tgt[f"_t_{bk}"] == folded[bk], "full_outer")
-    matched = F.col("_in_target") & F.col("_first_day").isNotNull()
     new = F.col("_in_target").isNull()
 
     def pick(c: str) -> F.Column:

@@ -21,7 +21,6 @@ from larder.plans.validation import validate_and_stage
 from larder.session import run_folder
 from larder.sinks import audit
 from larder.sinks.publish import read_current
-from larder.sources.tables import read_table
 
 
 def _warehouse(spark: SparkSession, name: str) -> Warehouse:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Observation, Window, functions as F
 
-from larder.functions.dates import month_start, strict_date, strict_trimmed_date
+from larder.functions.dates import month_start, strict_trimmed_date
 from larder.operators import quality
 from larder.operators.dedupe import latest_per_key, surplus_repeats
 from larder.plans.catalogue import LOOKUP_TABLES, VALIDATED_TABLES, rules_for
@@ -197,6 +197,16 @@ def dedupe_by_key(spark: SparkSession, folder: str) -> DataFrame:
     return latest_per_key(read_table(spark, folder, "product"), ["product_number"])
 
 
+# The latest landed product row per product number, ties to the greatest remaining values.
+LATEST_PRODUCT_ROWS_SQL = """
+SELECT * FROM product WHERE product_number IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY product_number ORDER BY data_date DESC,
+  base_product_number DESC NULLS LAST, product_color_code DESC NULLS LAST, product_size_code DESC NULLS LAST,
+  product_brand_code DESC NULLS LAST, production_cost DESC NULLS LAST, introduction_date DESC NULLS LAST,
+  discontinued_date DESC NULLS LAST, source_id DESC NULLS LAST) = 1
+"""
+
+
 def except_all(spark: SparkSession, folder: str) -> DataFrame:
     """Surplus copies of exactly repeated order line rows."""
     return surplus_repeats(read_table(spark, folder, "order_details"))

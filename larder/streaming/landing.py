@@ -20,7 +20,6 @@ from larder.operators import quality
 from larder.plans import dimensions as dims
 from larder.plans.catalogue import rules_for
 from larder.plans.loads import Warehouse, run_order_load, run_scd1_load
-from larder.sources.tables import read_table
 
 
 def _batch_dir(root: str, batch_id: int) -> str:

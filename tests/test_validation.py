@@ -18,6 +18,7 @@ CASES = [
     (v.fk_inner_join, v.RETURN_WITH_LINE_SQL),
     (v.except_all, v.SURPLUS_LINE_COPIES_SQL),
     (v.conform_schema, v.CONFORMED_ORDER_HEADER_SQL),
+    (v.dedupe_by_key, v.LATEST_PRODUCT_ROWS_SQL),
     (v.validation_outcomes, v.VALIDATION_OUTCOMES_SQL),
 ]
 
