@@ -254,5 +254,6 @@ def replay_scd1(spark: SparkSession, spec: Scd1Spec, events: DataFrame, name: st
 
 
 def replay_order(spark: SparkSession, folder: str):
-    dim, counts = scd2_apply(empty_order_dim(spark), order_events(spark, folder), ORDER)
+    # Nothing is active before the first load, so there are no untouched rows to split off.
+    dim, counts = scd2_apply(empty_order_dim(spark), order_events(spark, folder), ORDER, split_untouched=False)
     return ordered(dim, "ORDER", ORDER.columns), counts

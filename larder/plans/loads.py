@@ -168,9 +168,10 @@ def run_order_load(spark: SparkSession, wh: Warehouse, folder: str, batch: str =
                 StorageLevel.MEMORY_AND_DISK)
             try:
                 target = read_current(spark, root)
-                if target is None:
+                first_load = target is None
+                if first_load:
                     target = dims.empty_order_dim(spark)
-                dim, counts = scd2_apply(target, events, spec)
+                dim, counts = scd2_apply(target, events, spec, split_untouched=not first_load)
                 rows = _count_rows(chunk, counts)
 
                 def commit_hook(version, rows=rows, started=started):
