@@ -1,4 +1,4 @@
-"""Day-by-day reference loads written plainly in Python, for small inputs.
+"""Day-by-day loads written plainly in Python, for small inputs.
 
 They follow the load rules literally, one load day after another, so they
 check the set-based Spark replays independently.
