@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, functions as F
 
+from larder.operators.joins import small_enough
 from larder.operators.keys import assign_sequence, max_key
 
 DAY = "_day"
@@ -49,7 +50,8 @@ def empty_target(spark, spec: Scd1Spec, attribute_types: dict[str, str]) -> Data
     return spark.createDataFrame([], ", ".join(fields))
 
 
-def scd1_apply(target: DataFrame, events: DataFrame, spec: Scd1Spec) -> tuple[DataFrame, DataFrame]:
+def scd1_apply(target: DataFrame, events: DataFrame, spec: Scd1Spec,
+               split_untouched: bool = True) -> tuple[DataFrame, DataFrame]:
     """Apply loads to ``target``.
 
     ``events`` holds the business key, ``_day`` (load date) and the source
@@ -64,6 +66,16 @@ def scd1_apply(target: DataFrame, events: DataFrame, spec: Scd1Spec) -> tuple[Da
         F.max(DAY).alias("_last_day"),
         F.max(F.struct(F.col(DAY), *[F.col(c) for c in spec.update_columns])).alias("_last"),
         F.min(F.struct(F.col(DAY), *[F.col(c) for c in spec.insert_only_columns])).alias("_first")))
+    start = max_key(target, sk)
+    untouched = None
+    if split_untouched:
+        # When the loaded keys are few, rows of other keys are set aside with a
+        # broadcast anti-join, so only the touched rows meet the events.
+        touched = folded.select(bk)
+        if small_enough(touched):
+            touched = F.broadcast(touched)
+            untouched = target.join(touched, bk, "left_anti")
+            target = target.join(touched, bk, "left_semi")
     tgt = target.select(*[F.col(c).alias(f"_t_{c}") for c in spec.columns]).withColumn("_in_target", F.lit(True))
     both = tgt.join(folded, tgt[f"_t_{bk}"] == folded[bk], "full_outer")
     new = F.col("_in_target").isNull()
@@ -90,8 +102,10 @@ def scd1_apply(target: DataFrame, events: DataFrame, spec: Scd1Spec) -> tuple[Da
         new.alias("_new"), F.col("_first_day"),
     )
     kept = state.where(~F.col("_new")).drop("_new", "_first_day")
-    fresh = assign_sequence(state.where(F.col("_new")).drop(sk), ["_first_day", bk], max_key(target, sk), sk)
+    fresh = assign_sequence(state.where(F.col("_new")).drop(sk), ["_first_day", bk], start, sk)
     next_state = kept.unionByName(fresh.drop("_new", "_first_day")).select(*spec.columns)
+    if untouched is not None:
+        next_state = next_state.unionByName(untouched.select(*spec.columns))
 
     firsts = both.where(F.col("_first_day").isNotNull()).select(
         F.col(bk).alias("_k"), F.col("_first_day"), new.alias("_was_new"))
