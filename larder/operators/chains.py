@@ -49,6 +49,8 @@ def resolve_roots(nodes: DataFrame, node: str, parent: str, max_rounds: int = 64
             F.when(F.col("_tst").isin(ROOT, RUN), d).otherwise(F.col("_d")).alias("_d"),
             F.when(F.col("_tst") == RUN, F.col("_tp")).otherwise(F.col("_p")).alias("_p"))
         state = state.where(F.col("_st") != RUN).unionByName(stepped).checkpoint()
+    else:
+        raise RuntimeError(f"parent links are still open after {max_rounds} rounds")
     ok = F.col("_st") == ROOT
     return state.select(F.col("_n").alias(node), F.when(ok, F.col("_root")).alias("root"),
                         F.when(ok, F.col("_d")).cast("int").alias("depth"))

@@ -184,7 +184,8 @@ def daily_load(spark: SparkSession, folder: str) -> DataFrame:
     """Product then order load for every landing day, with one audit row per load."""
     wh = _warehouse(spark, "daily_load")
     run_daily(spark, wh, folder)
-    return (audit.read_audit(spark, wh.audit).where(F.col("STATUS") == "SUCCESS")
+    daily = F.col("JOB_NAME").isin(dims.PRODUCT.job_name, dims.ORDER.job_name)
+    return (audit.read_audit(spark, wh.audit).where(daily & (F.col("STATUS") == "SUCCESS"))
             .select("JOB_NAME", "LOAD_DATE", "ROWS_INSERTED", "ROWS_UPDATED", "STATUS"))
 
 

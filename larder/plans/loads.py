@@ -129,7 +129,7 @@ def run_scd1_load(spark: SparkSession, wh: Warehouse, spec: Scd1Spec, name: str,
                 inserted += sum(r[1] for r in rows)
                 updated += sum(r[2] for r in rows)
             except Exception as exc:
-                audit.append_failure(spark, wh.audit, spec.job_name, chunk[0], started, str(exc)[:2000],
+                audit.append_failure(spark, wh.audit, spec.job_name, chunk[0], started, str(exc),
                                      run_id, table=name)
                 raise
         final = read_current(spark, root)
@@ -185,7 +185,7 @@ def run_order_load(spark: SparkSession, wh: Warehouse, folder: str, batch: str =
             inserted += sum(r[1] for r in rows)
             updated += sum(r[2] for r in rows)
         except Exception as exc:
-            audit.append_failure(spark, wh.audit, spec.job_name, chunk[0], started, str(exc)[:2000], run_id,
+            audit.append_failure(spark, wh.audit, spec.job_name, chunk[0], started, str(exc), run_id,
                                  table="ORDER")
             raise
     final = read_current(spark, root)
@@ -197,7 +197,7 @@ def run_product_load(spark: SparkSession, wh: Warehouse, folder: str, batch: str
     """Load accepted product extracts, named from the published product name dimension."""
     names = read_current(spark, wh.dim("PRODUCT_NAME"))
     if names is None:
-        names = dims.empty_scd1(spark, dims.PRODUCT_NAME)
+        raise LookupError("the product name dimension must be loaded before the products")
     events = dims.product_events(spark, folder, names)
     if upto is not None:
         events = events.where(F.col(DAY) <= F.lit(upto))
@@ -205,12 +205,12 @@ def run_product_load(spark: SparkSession, wh: Warehouse, folder: str, batch: str
 
 
 LOOKUP_LOADS = (
-    ("COUNTRY", dims.COUNTRY, "country"),
-    ("RETURN_REASON", dims.RETURN_REASON, "return_reason"),
-    ("ORDER_METHOD", dims.ORDER_METHOD, "order_method"),
-    ("RETAILER", dims.RETAILER, "retailer"),
-    ("WAREHOUSE", dims.WAREHOUSE, "warehouse"),
-    ("PRODUCT_NAME", dims.PRODUCT_NAME, "product_name"),
+    ("COUNTRY", dims.COUNTRY, "load_dim_country"),
+    ("RETURN_REASON", dims.RETURN_REASON, "load_dim_return_reason"),
+    ("ORDER_METHOD", dims.ORDER_METHOD, "load_dim_order_method"),
+    ("RETAILER", dims.RETAILER, "load_dim_retailer"),
+    ("WAREHOUSE", dims.WAREHOUSE, "load_dim_warehouse"),
+    ("PRODUCT_NAME", dims.PRODUCT_NAME, "load_dim_product_name"),
 )
 
 
@@ -233,23 +233,24 @@ def run_all_lookups(spark: SparkSession, wh: Warehouse, folder: str, run_id: str
     Returns (job_name, status, rows_inserted, rows_updated, final_rows) per load.
     """
     out = []
-    for name, spec, _ in LOOKUP_LOADS:
+    for name, spec, job in LOOKUP_LOADS:
         try:
             res = run_scd1_load(spark, wh, spec, name, lookup_events(spark, folder, name, load_date),
                                 run_id=run_id)
-            out.append((spec.job_name, "SUCCESS", res.inserted, res.updated, res.final_rows))
+            out.append((job, "SUCCESS", res.inserted, res.updated, res.final_rows))
         except Exception:
             final = read_current(spark, wh.dim(name))
-            out.append((spec.job_name, "FAILED", 0, 0, 0 if final is None else final.count()))
+            out.append((job, "FAILED", 0, 0, 0 if final is None else final.count()))
     return out
 
 
 def run_daily(spark: SparkSession, wh: Warehouse, folder: str, batch: str = "year", run_id: str = ""):
     """Product then order load for every pending landing day, batch by batch.
 
-    Each batch loads the product dimension before the order dimension and
-    publishes both before the next batch starts.
+    The product names are loaded first.  Each batch loads the product dimension
+    before the order dimension and publishes both before the next batch starts.
     """
+    run_scd1_load(spark, wh, dims.PRODUCT_NAME, "PRODUCT_NAME", lookup_events(spark, folder, "PRODUCT_NAME"), run_id=run_id)
     prod_days = {r[DAY] for r in dims.product_load_days(spark, folder).collect()}
     order_days = {r[DAY] for r in dims.order_load_days(spark, folder).collect()}
     results = []

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from larder.functions.dates import month_start
@@ -19,6 +18,9 @@ from larder.plans.validation import accepted_rows
 from larder.sources.tables import read_table
 
 
+NUMERIC = ["discount", "deep_discount", "log_quantity", "bulk", "log_price", "no_product"]
+
+
 def _return_features(spark: SparkSession, folder: str) -> DataFrame:
     lines = current_lines(spark, folder)
     products = latest_per_key(read_table(spark, folder, "product"), ["product_number"]).select(
@@ -58,13 +60,20 @@ def return_risk_model(spark: SparkSession, folder: str, holdout_modulus: int = 5
     test = test.withColumns({f"{c}_i": F.greatest(shift[c], F.lit(0)).cast("double") for c in cats})
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats],
                             handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=["discount", "deep_discount", "log_quantity", "bulk", "log_price",
-                                           "no_product"] + [f"{c}_v" for c in cats], outputCol="features")
+    assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_v" for c in cats], outputCol="features")
     lr = LogisticRegression(maxIter=50, regParam=0.001, labelCol="label", featuresCol="features")
     model = Pipeline(stages=[encoder, assembler, lr]).fit(train)
-    scored = model.transform(test)
-    return scored.select("ORDER_DETAIL_CODE", "ORDER_NUMBER",
-                         vector_to_array("probability")[1].alias("return_probability"))
+    # Scoring is plain arithmetic on the coefficients, so the result carries no fitted model.
+    fitted, weights = model.stages[-1], list(map(float, model.stages[-1].coefficients))
+    score = F.lit(float(fitted.intercept))
+    for name, weight in zip(NUMERIC, weights):
+        score = score + F.col(name) * F.lit(weight)
+    start = len(NUMERIC)
+    for name, size in zip(cats, model.stages[0].categorySizes):
+        own = F.array(*map(F.lit, weights[start:start + size]))
+        score = score + F.coalesce(F.get(own, F.col(f"{name}_i").cast("int")), F.lit(0.0))
+        start += size
+    return test.select("ORDER_DETAIL_CODE", "ORDER_NUMBER", (1 / (1 + F.exp(-score))).alias("return_probability"))
 
 
 def return_labels(spark: SparkSession, folder: str) -> DataFrame:

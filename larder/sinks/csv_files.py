@@ -34,11 +34,13 @@ def write_snapshots(rows: DataFrame, files: DataFrame, columns: list, load_time,
 
     ``rows`` carries ``file_name``; ``files`` lists every file to land, so a
     file without data records still gets a snapshot holding its header.
+    Landing a file again under the same name replaces its snapshot.
     """
     stamp = timestamp_text(F.lit(load_time).cast("timestamp"))
     named = rows.withColumn("snapshot_name", snapshot_name(F.col("file_name"), stamp))
     picked = [F.col(f"`{c}`") for c in columns]
-    write_csv(named.select(*picked, "snapshot_name"), out_root, mode="append", partition_by="snapshot_name")
+    (named.select(*picked, "snapshot_name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .options(**CSV_OPTIONS).partitionBy("snapshot_name").csv(out_root))
     spark = rows.sparkSession
     empty_files = files.where(F.col("record_count") == 0).select(
         snapshot_name(F.col("file_name"), stamp).alias("name")).collect()

@@ -15,6 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from larder.operators import quality
 from larder.plans import dimensions as dims
@@ -67,21 +68,37 @@ def running_counts(spark: SparkSession, out_root: str) -> DataFrame:
 # --- exact repeats ------------------------------------------------------------------
 
 
-def dedupe_stream(rows: DataFrame, out_path: str, checkpoint: str, delay: str = "1 day",
-                  available_now: bool = True) -> StreamingQuery:
-    """Pass each distinct row once.
+def dedupe_stream(rows: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Pass each distinct row once, however late it or its repeats arrive.
 
-    Repeats of a row share its landing time, so the dedupe state is bounded
-    by a watermark on ``data_date``: keys older than the watermark are
-    dropped from state, never from the output.
+    Repeats of a row share its landing time, so a batch is compared with the
+    stored rows of its own landing days only.  ``deduped_rows`` reads the result.
     """
-    cols = rows.columns
-    deduped = (rows.withColumn("_event_time", F.col("data_date").cast("timestamp"))
-               .withWatermark("_event_time", delay).dropDuplicates(cols + ["_event_time"]).select(*cols))
-    writer = (deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-              .outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(out_path)
+    stored_schema = StructType([*rows.schema, StructField("batch", LongType()), StructField("landing_day", DateType())])
+
+    def handle(batch: DataFrame, batch_id: int):
+        from larder.sinks.publish import path_exists
+        batch = batch.persist()
+        try:
+            new = batch.distinct()
+            if path_exists(rows.sparkSession, out_path):
+                days = [r[0] for r in batch.select(F.to_date("data_date")).distinct().collect()]
+                same_day = F.col("landing_day").isin([d for d in days if d is not None])
+                if None in days:
+                    same_day = same_day | F.col("landing_day").isNull()
+                stored = rows.sparkSession.read.schema(stored_schema).parquet(out_path)
+                new = new.subtract(stored.where(same_day & (F.col("batch") != batch_id)).select(*batch.columns))
+            (new.withColumn("landing_day", F.to_date("data_date")).write.mode("overwrite")
+             .partitionBy("landing_day").parquet(f"{out_path}/batch={batch_id}"))
+        finally:
+            batch.unpersist()
+
+    return _start(rows, checkpoint, handle, available_now)
+
+
+def deduped_rows(spark: SparkSession, out_path: str, schema: StructType | str) -> DataFrame:
+    """All rows that ``dedupe_stream`` has passed."""
+    return spark.read.option("recursiveFileLookup", "true").schema(schema).parquet(out_path)
 
 
 # --- dimensions fed by streams ---------------------------------------------------------

@@ -100,7 +100,7 @@ def test_dedupe_stream_passes_each_row_once(spark, tmp_path):
     root = str(tmp_path)
     q = landing.dedupe_stream(_feed(spark, LINES, LINE_SCHEMA, f"{root}/feed"), f"{root}/out", f"{root}/ck")
     q.awaitTermination()
-    got = spark.read.schema(LINE_SCHEMA).parquet(f"{root}/out")
+    got = landing.deduped_rows(spark, f"{root}/out", LINE_SCHEMA)
     _equal(got, spark.createDataFrame(LINES, LINE_SCHEMA).distinct())
 
 
@@ -118,3 +118,18 @@ def test_revenue_stream_applies_corrections_in_place(spark, tmp_path):
     assert dt.date(2023, 12, 1) not in rows
     assert rows[dt.date(2024, 1, 1)] == D("9.60") + D("4.00") + D("15.00")
     assert orders.order_source(spark, folder).count() == 3
+
+
+def test_late_rows_pass_the_dedupe_stream_once(spark, tmp_path):
+    """The feed's last file holds a row landed long before the others, and a repeat of a stored one."""
+    root = str(tmp_path)
+    late = (9, 14, 7, 1, D("1.00"), D("2.00"), D("2.00"), None, "Internal_DB", dt.datetime(2023, 1, 1, 9))
+    for number, rows in enumerate((LINES[6:], LINES[:6], [late, LINES[0]])):
+        path = f"{root}/feed/part={number}"
+        spark.createDataFrame(rows, LINE_SCHEMA).coalesce(1).write.parquet(path)
+        for name in os.listdir(path):
+            os.utime(os.path.join(path, name), (1_000_000 + number * 100, 1_000_000 + number * 100))
+    feed = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{root}/feed").drop("part")
+    landing.dedupe_stream(feed, f"{root}/out", f"{root}/ck").awaitTermination()
+    want = spark.createDataFrame([*LINES, late], LINE_SCHEMA)
+    _equal(landing.deduped_rows(spark, f"{root}/out", want.schema), want.distinct())
