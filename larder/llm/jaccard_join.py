@@ -9,8 +9,8 @@ wholly in some of them.  So documents that share no whole fragment need no
 comparison, and those that do form families.  Sets are only cut alike within a
 range of sizes; a set near a range's upper end takes part in the next one too.
 
-*Overlaps.*  Within a family, the n-grams that at least two documents have are
-cut into fragments of bounded width.  Each fragment gives partial overlaps of
+*Overlaps.*  Within a family, documents that share none of their rarest n-grams
+are set aside.  The n-grams that at least two of the others have are cut into fragments of bounded width.  Each fragment gives partial overlaps of
 all pairs at once, which are summed per pair.  Large families are split into
 blocks, and every two blocks meet in a task of their own.  Only enough links to
 connect the documents leave it, so a group of copies never turns into all its
@@ -34,7 +34,7 @@ from larder.session import run_folder
 from larder.sources.tables import read_table
 
 RANGE = 1.5
-BLOCK_DOCUMENTS = 1000
+BLOCK_DOCUMENTS = 2000
 BLOCK_CHARACTERS = 8_000_000
 FRAGMENT_WIDTH = 4096
 
@@ -133,10 +133,12 @@ def shared_fragments(texts: DataFrame, width: int, percent: int) -> DataFrame:
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """How many n-grams each left and right set share: the sum over fragments of the n-gram order."""
     documents = np.repeat(np.arange(len(left) + len(right)), list(map(len, left + right)))
+    total = np.zeros((len(left), len(right)), np.float32)
+    if not total.size:
+        return total.astype(np.int64)
     _, column, counts = np.unique(np.concatenate(left + right), return_inverse=True, return_counts=True)
     shared = counts > 1
     column = np.where(shared, np.cumsum(shared) - 1, -1)[column]
-    total = np.zeros((len(left), len(right)), np.float32)
     order = np.argsort(column, kind="stable")
     column, documents = column[order], documents[order]
     for start in range(0, int(shared.sum()), FRAGMENT_WIDTH):
@@ -147,6 +149,22 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return total.astype(np.int64)
 
 
+def may_link(grams: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets share one of their rarest n-grams with another.
+
+    Linked sets share so much that even the rarest n-grams of both have one in
+    common, if as many are taken as a linked set may lack, and one more.
+    """
+    sizes = np.array(list(map(len, grams)))
+    owner = np.repeat(np.arange(len(grams)), sizes)
+    _, column, counts = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
+    order = np.lexsort((column, counts[column], owner))
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    rarest = order[place < (sizes + 1 + -percent * sizes // 100)[owner]]
+    shared = np.bincount(column[rarest], minlength=len(counts)) > 1
+    return np.bincount(owner[rarest], shared[column[rarest]], minlength=len(grams)) > 0
+
+
 def connecting_links(linked: np.ndarray) -> list[tuple[int, int]]:
     """Links ``(first, other)`` that connect what the symmetric matrix ``linked`` connects."""
     waiting, links = np.ones(len(linked), bool), []
@@ -168,7 +186,8 @@ def family_links(members: DataFrame, width: int, percent: int) -> DataFrame:
         nodes, blocks = table["node"].to_numpy(), table["block"].to_numpy()
         grams = [ngrams(text.as_py(), width) for text in table["text"]]
         sizes = np.array(list(map(len, grams)))
-        sides = [np.flatnonzero(blocks == block) for block in np.unique(blocks)]
+        alive = may_link(grams, percent)
+        sides = [np.flatnonzero(alive & (blocks == block)) for block in np.unique(blocks)]
         left, right = sides[0], sides[-1]
         common = overlaps([grams[i] for i in left], [grams[i] for i in right])
         union = sizes[left][:, None] + sizes[right] - common

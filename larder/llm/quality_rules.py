@@ -13,11 +13,10 @@ alike.  Columns of the input named like a result column are replaced.
 from __future__ import annotations
 
 import time
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from larder.llm.text import count_characters, repeated_window_words, words
+from larder.llm.text import bind, count_characters, repeated_window_words, words
 from larder.sources.tables import read_table
 
 SYMBOLS = "[#*$%&|<>]"
@@ -25,16 +24,10 @@ SAMPLE_SHARE = 0.01
 SAMPLE_ROWS = 500
 
 
-class Rule(NamedTuple):
-    name: str
-    rejects: Column
-
-
-def measures(text: Column) -> dict[str, Column]:
-    """The measures of a text that the rules read, by name; ``words`` comes first and feeds the others."""
+def measures(text: Column, tokens: Column) -> dict[str, Column]:
+    """The measures of a text that the rules read, by name; ``tokens`` are its words."""
     lines = F.split(F.coalesce(text, F.lit("")), "\n")
     worded = F.filter(lines, lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    tokens = F.col("_words")
     return {
         "n_words": F.size(tokens).cast("long"),
         "word_chars": F.length(F.array_join(tokens, "")).cast("long"),
@@ -45,59 +38,66 @@ def measures(text: Column) -> dict[str, Column]:
     }
 
 
-def base_failed() -> Column:
+def base_failed(m: dict[str, Column]) -> Column:
     """Too short, or too much of the text repeats itself."""
-    return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-
+    return (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
 
-def rules(text: Column) -> list[Rule]:
-    """The rules over the measured columns and the text."""
-    tokens = F.col("_words")
-    stutters = F.size(F.filter(tokens, lambda w, i: w == F.get(tokens, i - 1)))
-    return [
-        Rule("too short or repetitive", base_failed()),
-        Rule("more than one symbol in ten words", 10 * F.col("n_symbols") > F.col("n_words")),
-        Rule("mostly repeated lines", 2 * F.col("n_dup_lines") > F.size(F.split(text, "\n"))),
-        Rule("words too long or too short", ~F.col("word_chars").between(2 * F.col("n_words"), 15 * F.col("n_words"))),
-        Rule("more than three capitals in ten letters",
-             10 * count_characters(text, r"[\p{Lu}]") > 3 * F.col("word_chars")),
-        Rule("more than one word in five repeats its neighbour", 5 * stutters > F.col("n_words")),
-    ]
 
-
-def measured(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with the measures of each text and ``_words``, its words."""
-    return docs.withColumn("_words", words(F.col(text))).withColumns(measures(F.col(text)))
+def rules(text: Column, tokens: Column, m: dict[str, Column]) -> dict[str, Column]:
+    """For each rule, whether it rejects a text with these words and measures."""
+    stutters = bind(tokens, lambda own: F.size(F.filter(own, lambda word, i: word == F.get(own, i - 1))))
+    return {
+        "too short or repetitive": base_failed(m),
+        "more than one symbol in ten words": 10 * m["n_symbols"] > m["n_words"],
+        "mostly repeated lines": 2 * m["n_dup_lines"] > F.size(F.split(text, "\n")),
+        "words too long or too short": ~m["word_chars"].between(2 * m["n_words"], 15 * m["n_words"]),
+        "more than three capitals in ten letters": 10 * count_characters(text, r"[\p{Lu}]") > 3 * m["word_chars"],
+        "more than one word in five repeats its neighbour": 5 * stutters > m["n_words"],
+    }
 
 
-def order_rules(docs: DataFrame, text: str = "text", share: float = SAMPLE_SHARE, rows: int = SAMPLE_ROWS) -> list[Rule]:
+def rule_order(docs: DataFrame, text: str = "text", share: float = SAMPLE_SHARE, rows: int = SAMPLE_ROWS) -> list[str]:
     """The rules by falling rejections per second, as estimated on a sample of ``docs``.
 
     The sample holds at most ``rows`` rows and only steers the order.
     """
+    column = F.col(text)
     sample = docs.select(text).sample(share, seed=1).limit(rows).cache()
     total = sample.count()
     ranked = []
-    for rule in rules(F.col(text)):
+    for name in rules(column, column, measures(column, column)) if total else ():
         start = time.perf_counter()
-        rejected = measured(sample, text).agg(F.count_if(rule.rejects)).first()[0] if total else 0
-        ranked.append((rejected / (time.perf_counter() - start), rule))
+        rejected = sample.agg(F.count_if(rejection(column, [name]))).first()[0]
+        ranked.append((rejected / (time.perf_counter() - start), name))
     sample.unpersist()
-    return [rule for _, rule in sorted(ranked, key=lambda pair: -pair[0])]
+    return [name for _, name in sorted(ranked, reverse=True)]
+
+
+def cascade(rejecting: dict[str, Column], order: list[str]) -> Column:
+    """Whether a rule rejects, asking them in ``order`` up to the first that does."""
+    verdict = F
+    for name in order or rejecting:
+        verdict = verdict.when(F.coalesce(rejecting[name], F.lit(False)), True)
+    return verdict.otherwise(False)
+
+
+def rejection(text: Column, order: list[str]) -> Column:
+    """The cascade over a text alone; a measure is taken when a rule asks for it."""
+    return bind(words(text), lambda own: cascade(rules(text, own, measures(text, own)), order))
 
 
 def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with the measures, ``base_failed`` and ``kept``."""
-    verdict = F
-    for rule in order_rules(docs, text):
-        verdict = verdict.when(F.coalesce(rule.rejects, F.lit(False)), False)
-    return measured(docs, text).withColumns({"base_failed": base_failed(), "kept": verdict.otherwise(True)}).drop("_words")
+    column, tokens = F.col(text), F.col("_words")
+    measured = docs.withColumn("_words", words(column)).withColumns(measures(column, tokens))
+    m = {name: F.col(name) for name in measures(column, tokens)}
+    rejected = cascade(rules(column, tokens, m), rule_order(docs, text))
+    return measured.withColumns({"base_failed": base_failed(m), "kept": ~rejected}).drop("_words")
 
 
 def keep_good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that no rule rejects, with their own columns."""
-    packed = docs.select(F.struct("*").alias("_row"), F.col(text).alias("text"))
-    return judge_quality(packed).where("kept").select("_row.*")
+    return docs.where(~rejection(F.col(text), rule_order(docs, text)))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
