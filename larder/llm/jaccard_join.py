@@ -1,20 +1,22 @@
 """Linking documents whose sets of word n-grams overlap, by vertical partitioning.
 
-N-grams are compared as 64-bit hashes, whose order is the global order.  It is
-cut into fragments twice.
+N-grams are compared as 64-bit hashes.  Their global order puts rare ones
+first, by a table of counters over the whole corpus whose size is fixed.  Two
+n-grams may share a counter; that costs time, never a link.
 
-*Candidates.*  Two sets that are similar enough differ in at most ``d``
-n-grams.  With the order cut into more than ``d`` fragments, the sets agree
-wholly in some of them.  So documents that share no whole fragment need no
-comparison, and those that do form families.  Sets are only cut alike within a
-range of sizes; a set near a range's upper end takes part in the next one too.
+*Candidates.*  Two sets that are similar enough share one of the first n-grams
+of both, if as many are taken as a linked set may lack, and one more.  So
+documents that share none need no comparison, and those that do form families.
+A passage that many documents quote is not rare and joins no family, unless
+documents hold little else.
 
 *Overlaps.*  Within a family, documents that share none of their rarest n-grams
-are set aside.  The n-grams that at least two of the others have are cut into fragments of bounded width.  Each fragment gives partial overlaps of
-all pairs at once, which are summed per pair.  Large families are split into
-blocks, and every two blocks meet in a task of their own.  Only enough links to
-connect the documents leave it, so a group of copies never turns into all its
-pairs, and no link between different components is lost.
+are set aside.  The n-grams that at least two of the others have are cut into
+fragments of bounded width.  Each fragment gives partial overlaps of all pairs
+at once, which are summed per pair.  Large families are split into blocks, and
+every two blocks meet in a task of their own.  Only enough links to connect the
+documents leave it, so a group of copies never turns into all its pairs, and no
+link between different components is lost.
 
 A text with fewer words than an n-gram counts as one n-gram.  NULL texts and
 those without words are empty and linked with nothing.  Equal texts are compared
@@ -23,6 +25,7 @@ once.  Rows with a NULL id are linked as others, but cannot name a component.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,6 +40,8 @@ RANGE = 1.5
 BLOCK_DOCUMENTS = 2000
 BLOCK_CHARACTERS = 8_000_000
 FRAGMENT_WIDTH = 4096
+COUNTER_BITS = 22
+COUNTERS_A_ROW = 4096
 
 MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
@@ -63,38 +68,68 @@ def ngrams(text: str | None, width: int) -> np.ndarray:
     return np.unique(grams)
 
 
-def most_differences(sizes: int, percent: int) -> int:
-    """How many n-grams are in one of two linked sets only, at most, for their summed ``sizes``."""
-    return sizes * (100 - percent) // (100 + percent)
+def rare_size(sizes, percent: int):
+    """How many n-grams a linked set of each size may lack, and one more."""
+    return sizes + 1 + -percent * sizes // 100
 
 
-def fragment_hashes(grams: np.ndarray, percent: int) -> np.ndarray:
-    """A hash of each fragment of a set, such that linked sets have one in common."""
+def counter_of(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def counter_rows(counters: np.ndarray) -> tuple[list[int], list[bytes]]:
+    """The used parts of a table of counters, by number."""
+    parts = np.minimum(counters, 0xFFFF).astype("<u2").reshape(-1, COUNTERS_A_ROW)
+    used = np.flatnonzero(parts.any(axis=1)).tolist()
+    return used, [zlib.compress(parts[part].tobytes(), 1) for part in used]
+
+
+def frequency_classes(rows: DataFrame) -> np.ndarray:
+    """For each counter, eight times the binary logarithm of its sum over ``rows`` of ``part`` and ``counters``."""
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, packed in zip(batch.column("part").to_pylist(), batch.column("counters").to_pylist()):
+                own = np.frombuffer(zlib.decompress(packed), "<u2")
+                totals[part] = totals.get(part, 0) + own.astype(np.int64)
+        classes = [np.minimum(8 * np.log2(1 + total), 255).astype(np.uint8).tobytes() for total in totals.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(totals, pa.int32()), pa.array(classes, pa.binary())],
+                                         names=["part", "classes"])
+
+    classes = np.zeros(((1 << COUNTER_BITS) // COUNTERS_A_ROW, COUNTERS_A_ROW), np.uint8)
+    for row in rows.repartition("part").mapInArrow(summed, "part int, classes binary").collect():
+        classes[row["part"]] = np.frombuffer(row["classes"], np.uint8)
+    return classes.ravel()
+
+
+def rare_marks(grams: np.ndarray, percent: int, classes: np.ndarray) -> np.ndarray:
+    """Hashes of a set's rarest n-grams, such that linked sets have one in common.
+
+    They differ between ranges of sizes; a set near a range's upper end takes
+    part in the next one too.
+    """
     size, found, upper = len(grams), [], 1
-    while size and upper <= size * 100 // percent:
-        lower, upper = upper, max(upper + 1, int(upper * RANGE))
-        if size >= upper:
-            continue
-        # Two fragments at least are equal, so an empty one decides only for sets with two empty ones.
-        differences = most_differences(2 * (upper - 1), percent)
-        count = np.uint64(differences + 2 if differences else 1)
-        fragment = ((grams >> np.uint64(32)) * count) >> np.uint64(32)
-        starts = np.flatnonzero(np.diff(fragment, prepend=count))
-        marks = np.add.reduceat(scramble(grams), starts) + fragment[starts] * MIX[0]
-        if len(starts) + 2 <= int(count):
-            empty = np.setdiff1d(np.arange(int(count), dtype=np.uint64), fragment[starts])
-            marks = np.append(marks, empty * MIX[0])
-        found.append(scramble(marks + scramble(np.array([upper], np.uint64))))
-    return np.concatenate(found) if found else grams
-
-
-def shared_fragments(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that join all ``key`` values whose texts share a fragment."""
+    if not size:
+        return grams
+    taken = rare_size(size, percent)
+    ordered = (classes[counter_of(grams)].astype(np.uint64) << np.uint64(56)) | (grams & np.uint64((1 << 56) - 1))
+    rarest = np.partition(ordered, taken - 1)[:taken]
+    while upper <= size * 100 // percent:
+        upper = max(upper + 1, int(upper * RANGE))
+        if size < upper:
+            found.append(scramble(rarest + scramble(np.array([upper], np.uint64))))
+    return np.concatenate(found)
+
+
+def shared_rare_ngrams(texts: DataFrame, width: int, percent: int, classes: np.ndarray) -> DataFrame:
+    """Links ``a``, ``b`` that join all ``key`` values whose texts share one of their rarest n-grams."""
+    sent = texts.sparkSession.sparkContext.broadcast(classes)
+
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, places = np.unique(batch.column("key").to_numpy(), return_index=True)
             column = batch.column("text")
-            marks = [fragment_hashes(ngrams(column[int(i)].as_py(), width), percent) for i in places]
+            marks = [rare_marks(ngrams(column[int(i)].as_py(), width), percent, sent.value) for i in places]
             owners = np.repeat(keys, list(map(len, marks)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(marks).astype(np.int64)), pa.array(owners)], names=["mark", "key"])
@@ -150,17 +185,13 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 
 def may_link(grams: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which sets share one of their rarest n-grams with another.
-
-    Linked sets share so much that even the rarest n-grams of both have one in
-    common, if as many are taken as a linked set may lack, and one more.
-    """
+    """Which sets share one of their rarest n-grams, as counted among these sets, with another."""
     sizes = np.array(list(map(len, grams)))
     owner = np.repeat(np.arange(len(grams)), sizes)
     _, column, counts = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
     order = np.lexsort((column, counts[column], owner))
     place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    rarest = order[place < (sizes + 1 + -percent * sizes // 100)[owner]]
+    rarest = order[place < rare_size(sizes, percent)[owner]]
     shared = np.bincount(column[rarest], minlength=len(counts)) > 1
     return np.bincount(owner[rarest], shared[column[rarest]], minlength=len(grams)) > 0
 
@@ -220,19 +251,33 @@ def link_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     spark = docs.sparkSession
     folder = run_folder(spark, "jaccard-join")
 
-    def sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The set size of each text, then the task's counters."""
+        counters = np.zeros(1 << COUNTER_BITS, np.uint32)
+        names = ["doc_id", "key", "check", "n_shingles", "part", "counters"]
         for batch in batches:
-            sizes = [len(ngrams(text.as_py(), width)) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sizes, pa.int64())],
-                                             names=["doc_id", "key", "check", "n_shingles"])
+            grams = [ngrams(text.as_py(), width) for text in batch.column("text")]
+            for own in grams:
+                np.add.at(counters, counter_of(own), 1)
+            none = [pa.nulls(len(grams), kind) for kind in (pa.int32(), pa.binary())]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array(list(map(len, grams)), pa.int64()), *none], names=names)
+            id_type = batch.column("doc_id").type
+        if counters.any():
+            parts, packed = counter_rows(counters)
+            none = [pa.nulls(len(parts), kind) for kind in (id_type, pa.int64(), pa.int64(), pa.int64())]
+            yield pa.RecordBatch.from_arrays([*none, pa.array(parts, pa.int32()), pa.array(packed, pa.binary())], names=names)
 
     keyed = docs.select("doc_id", "text").withColumns(same_text(F.col("text")))
     kind = dict(docs.dtypes)["doc_id"]
     keyed.select("doc_id", "key", "check", "text").mapInArrow(
-        sized, f"doc_id {kind}, key long, check long, n_shingles long").write.parquet(f"{folder}/sizes")
-    sizes = spark.read.parquet(f"{folder}/sizes")
+        measured, f"doc_id {kind}, key long, check long, n_shingles long, part int, counters binary"
+    ).write.parquet(f"{folder}/measured")
+    stored = spark.read.parquet(f"{folder}/measured")
+    sizes = stored.where("part is null").select("doc_id", "key", "check", "n_shingles")
+    classes = frequency_classes(stored.where("part is not null").select("part", "counters"))
 
-    families = linked_components(shared_fragments(keyed.select("key", "text"), width, percent))
+    families = linked_components(shared_rare_ngrams(keyed.select("key", "text"), width, percent, classes))
     members = keyed.select("key", "check", "text").join(
         families.select(F.col("node").alias("key"), F.col("component").alias("family")), "key")
     members.dropDuplicates(["key", "check"]).withColumn("node", F.monotonically_increasing_id()).write.parquet(f"{folder}/members")
