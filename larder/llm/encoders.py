@@ -9,17 +9,22 @@ everywhere; it is cut at its safe gaps only, into long parts.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import string
 from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
+from unicodedata import normalize
 
 import numpy as np
 
 REMEMBERED_WORDS = 1_000_000
 LONG_WORD = 100
 PART_CHARS = 50_000
+WORDS_A_CALL = 2000
+SPACE = "Ġ"  # how byte-level vocabularies write a space
 SAFE_GAP = re.compile(r"(?<=[^\s▁]) (?=[^\s])")
 
 
@@ -39,6 +44,11 @@ def parts_of(text: str, limit: int = PART_CHARS) -> list[str]:
     return [*parts, text[start:]]
 
 
+def only_letters(word: str) -> bool:
+    """Whether a word has only letters, also once a tokenizer has composed and lower-cased it."""
+    return word.isalpha() and (word.isascii() or normalize("NFC", word).lower().isalpha())
+
+
 class WordEncoder:
     """Encodes texts by their words; subclasses say how a batch of parts is encoded and joined."""
 
@@ -49,6 +59,10 @@ class WordEncoder:
         """One value for each part; ``after_gap`` parts follow a space that was cut off."""
         raise NotImplementedError
 
+    def encode_words(self, words: list[str]) -> list:
+        """One value for each word that follows a space."""
+        return self.encode_parts(words, True)
+
     def join(self, values: Iterable):
         """The value of a whole text from those of its parts."""
         raise NotImplementedError
@@ -60,9 +74,9 @@ class WordEncoder:
         known, split = self.known, [(text or "").split(" ") for text in texts]
         firsts = self.encode_parts([words[0] for words in split], False)
         new = list(set(chain.from_iterable(words[1:] for words in split)).difference(known))
-        plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace() and w[-1] != "▁"]
+        plain = [w for w in new if w and w == w.strip() and w[-1] != "▁"]
         known.update(dict.fromkeys(new))
-        known.update(zip(plain, self.encode_parts(plain, True)))
+        known.update(zip(plain, self.encode_words(plain)))
         values = []
         for text, words, first in zip(texts, split, firsts):
             own = [first, *map(known.__getitem__, words[1:])]
@@ -85,12 +99,44 @@ class IdEncoder(WordEncoder):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(model.decode())
         self.dtype = id_type(self.tokenizer.get_vocab_size())
+        self.word_end = json.loads(model)["model"].get("end_of_word_suffix")
+        self.at_border = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.at_border[number] = token.endswith(self.word_end) if self.word_end else token.startswith(SPACE)
 
     def encode_parts(self, parts, after_gap):
         encoded = self.tokenizer.encode_batch_fast([" " + p for p in parts] if after_gap else parts,
                                                    add_special_tokens=False)
         return [np.array(e.ids, self.dtype).tobytes() for e in encoded]
 
+    def encode_words(self, words):
+        """Letters and the punctuation after them never merge, so each stem and each ending is encoded once."""
+        stems = [word.rstrip(string.punctuation) for word in words]
+        stems = [stem if only_letters(stem) else word for stem, word in zip(stems, words)]
+        endings = [word[len(stem):] for stem, word in zip(stems, words)]
+        ids = {stem: self.known.get(stem) for stem in stems}
+        new = [stem for stem, own in ids.items() if own is None]
+        letters = [stem for stem in new if stem.isalpha()]
+        for start in range(0, len(letters), WORDS_A_CALL):
+            part = letters[start:start + WORDS_A_CALL]
+            ids.update(zip(part, self.encode_joined(part)))
+        others = [stem for stem in new if ids[stem] is None]
+        ids.update(zip(others, self.encode_parts(others, True)))
+        ends = list(set(endings))
+        ending_ids = dict(zip(ends, self.encode_parts(ends, False)))
+        return [ids[stem] + ending_ids[ending] for stem, ending in zip(stems, endings)]
+
+    def encode_joined(self, words: list[str]) -> list[bytes]:
+        """Words of letters encoded as one text, whose ids are cut where a token begins or ends a word."""
+        text = " " + " ".join(words)
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+        borders = np.flatnonzero(self.at_border[ids])
+        if len(borders) != len(words):  # a letter that the tokenizer takes apart
+            return self.encode_parts(words, True)
+        edges = np.append(0, borders + 1) if self.word_end else np.append(borders, len(ids))
+        packed, edges = ids.tobytes(), (edges * ids.itemsize).tolist()
+        return [packed[start:end] for start, end in zip(edges, edges[1:])]
+
     def join(self, values):
         return b"".join(values)
 
