@@ -6,6 +6,8 @@ strings of letters and digits are put to a battery of randomness tests, for
 keys are drawn at random and identifiers are not.  Each string's encoding is
 inferred from its characters.  Under that alphabet it has to pass a
 chi-squared test of even use, a runs test and a test of serial correlation.
+Paths and addresses are tested as a whole and each long part between slashes by
+itself, for ordinary words before a key would hide it; both may be found.
 
 A string is dismissed as ordinary only where the tests contradict randomness.
 Over all strings of a text, the expected share of wrong dismissals is held at
@@ -28,6 +30,7 @@ ASSIGNMENT = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEXADECIMAL = r"(?<![0-9a-f])[0-9a-f]{24,}"
 LONG_STRING = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
+PATH_PART = r"(?<=/)[A-Za-z0-9+_-]{20,}|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+_-]{20,}+(?=/)"
 KINDS = ("assign", "access", "hex", "random")
 
 DIGITS, SMALL, CAPITAL = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -100,9 +103,9 @@ def randomness(string: Column) -> Column:
 
 
 def random_strings(text: Column, known: Column) -> Column:
-    """Long strings outside the ``known`` spans that the tests do not dismiss."""
-    eligible = F.filter(matches(text, LONG_STRING), lambda m: (
-        m["found"].rlike("[0-9]") & m["found"].rlike("[A-Za-z]")
+    """Long strings and parts of paths outside the ``known`` spans that the tests do not dismiss."""
+    eligible = F.filter(F.concat(matches(text, LONG_STRING), matches(text, PATH_PART)), lambda m: (
+        m["found"].rlike("[A-Za-z]")
         & ~F.exists(known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))))
 
     def judged(found: Column) -> Column:
