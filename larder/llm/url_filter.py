@@ -23,9 +23,35 @@ from larder.sources.tables import read_table
 
 RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
          ("net/es/", "block"), ("net/fr/", "block"))
-STRICT_TERMS = ("adult", "casino", "escort", "porn", "sex", "viagra", "xxx")
-SOFT_TERMS = ("ads", "bet", "bets", "bonus", "cheap", "farm", "free", "jackpot", "loan", "pills", "poker",
-              "replica", "spam", "track", "win")
+# By topic: terms that block an address alone, and those that also have harmless uses.
+TOPICS = {
+    "sex": ("""adult adults anal bdsm blowjob boobs bukkake camgirl camgirls camsex creampie cumshot deepthroat dildo
+               ecchi erotic erotica erotik erotico erotique escort escorts femdom fetish fuck fucking futanari gangbang
+               handjob hentai hookers hookup horny incest masturbation milf milfs nsfw nude
+               nudes nudity nudist orgasm orgy porn porno pornos pornography pornstar pornstars pussy rule34 sex sexcam
+               sexcams sexchat sexe sexkontakte sexo sexshop sexting sextoy sextoys sexvideo sexvideos sexy shemale slut
+               sluts striptease stripper strippers swingers threesome upskirt voyeur webcamsex whore xxx xxxx""",
+            """amateur ass babe babes busty cam cams chat dating dick flirt girls hardcore hot kinky lingerie live mature
+               naked naughty singles teen teens tits toys uncensored virgin webcam wives"""),
+    "gambling": ("""baccarat betting blackjack bookie bookies bookmaker bookmakers casino casinos gamble gambling
+                    gluecksspiel jackpots pokies roulette slots slotmachine slotmachines sportsbook sportwetten sportsbetting
+                    togel apuestas tragaperras""",
+                 "bet bets bingo bonus deposit dice jackpot lottery lotto odds poker slot spins wager win winner"),
+    "drugs": ("""cialis kamagra levitra oxycontin phentermine sildenafil tadalafil tramadol viagra xanax""",
+              """buy cannabis cheap diet discount erection kush order penis pharmacy pill pills potency prescription
+                 steroids valium weed weightloss"""),
+    "money": ("""cashadvance getrichquick payday paydayloan paydayloans""",
+              """advance borrow cash credit crypto debt earn fast forex guaranteed instant investment lender loan loans
+                 money profit quick rich signals"""),
+    "piracy": ("""crackz cracked keygen keygens nulled serialz warez""",
+               "crack download free full hack hacked mp3 serial torrent torrents unlocked"),
+    "counterfeits": ("""fakewatches replicas""",
+                     "bags designer fake handbags jerseys louis luxury outlet replica rolex vuitton watches wholesale"),
+    "advertising": ("""adserver clickbait popunder popunders""",
+                    "ads affiliate backlinks banner clicks popup promo spam traffic"),
+}
+STRICT_TERMS = tuple(term for strict, _ in TOPICS.values() for term in strict.split())
+SOFT_TERMS = tuple(term for _, soft in TOPICS.values() for term in soft.split())
 SOFT_NEEDED = 2
 
 ADDRESS = re.compile(r"://([^/?#]*)([^?#]*)", re.DOTALL)
