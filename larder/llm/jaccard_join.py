@@ -295,16 +295,18 @@ def link_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One row of ``docs`` for each component: the one with its smallest ``doc_id``.
+    """One row of ``docs`` for each component: one with its smallest ``doc_id``, or with none if all are NULL.
 
-    Rows with a NULL id or without words are kept as they are.
+    Rows without words are kept as they are.  Rows are told apart by a number,
+    which is stored with them, for it may differ when ``docs`` is computed again.
     """
-    linked = link_documents(docs, width, percent)
-    copies = linked.where("n_shingles > 0 and doc_id <> component_id").select("doc_id", "key", "check").distinct()
-    first = docs.withColumns({f"_{name}": c for name, c in same_text(F.col("text")).items()}).join(
-        copies.select(F.col("doc_id").alias("_id"), F.col("key").alias("_k"), F.col("check").alias("_c")),
-        (F.col("doc_id") == F.col("_id")) & (F.col("_key") == F.col("_k")) & (F.col("_check") == F.col("_c")), "left_anti")
-    return first.select(*docs.columns)
+    stored = run_folder(docs.sparkSession, "near-copies") + "/rows"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(stored)
+    rows = docs.sparkSession.read.parquet(stored)
+    place = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.col("_row").alias("row"))
+    linked = link_documents(rows.select(place.alias("doc_id"), "text"), width, percent)
+    copies = linked.where("n_shingles > 0 and doc_id <> component_id").select(F.col("doc_id.row").alias("_row"))
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

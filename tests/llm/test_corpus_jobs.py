@@ -143,6 +143,16 @@ def test_near_copies_equal_brute_force(spark, monkeypatch, width, percent):
     assert sorted(str(tuple(r)) for r in got) == brute_components(rows, width, percent)
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    base = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, base), (1, base), (1, base + " x"), (2, base), (None, base), (3, "other words"), (3, "other words"),
+            (None, "no id here"), (None, "no id here"), (None, "alone"), (4, ""), (4, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = jaccard_join.drop_near_copies(docs).collect()
+    assert sorted(map(str, ((r["doc_id"], r["text"][:5] if r["text"] else r["text"]) for r in kept))) == sorted(map(str, [
+        (1, base[:5]), (3, "other"), (None, "no id"), (None, "alone"), (4, ""), (4, ""), (None, None)]))
+
+
 def test_near_copies_in_blocks(spark):
     draw = np.random.default_rng(2)
     base = [f"w{i}" for i in range(60)]
