@@ -2,12 +2,12 @@
 
 A rule names a host, covering its subdomains, and the start of a path; the
 longest rule that fits decides.  Addresses without a rule are searched for
-unwanted terms with one Aho-Corasick pass over host and path.  A term counts
-only between characters other than ASCII letters and digits.  One strict term,
+unwanted terms with one Aho-Corasick pass over the whole address, its query and
+fragment included.  A term counts only between characters other than ASCII letters and digits.  One strict term,
 or ``SOFT_NEEDED`` different soft ones, block the address.
 
-NULL addresses and those without ``://`` have an empty host and path, fit no
-rule and are allowed.  Repeated rows are judged alike.  Columns of the input
+Addresses without ``://`` have an empty host and path and fit no rule, but are
+searched like others.  NULL addresses are allowed.  Repeated rows are judged alike.  Columns of the input
 named like a result column are replaced.
 """
 
@@ -107,10 +107,11 @@ def judge_urls(pages: DataFrame, url: str = "url", rules=RULES, strict=STRICT_TE
     def judged(urls: pd.Series) -> pd.DataFrame:
         terms = automaton(tuple(strict), tuple(soft), soft_needed)
         rows = []
-        for host, path in map(split_address, urls):
+        for address in urls:
+            host, path = split_address(address)
             rule = fitting_rule(host, path, by_host)
             if rule is None:
-                blocked = term_weight(host + path.translate(CAPITALS), terms) >= soft_needed
+                blocked = term_weight((address or "").translate(CAPITALS), terms) >= soft_needed
                 rule = None, "block" if blocked else "allow"
             rows.append((host, path, *rule))
         return pd.DataFrame(rows, columns=["host", "path", "rule", "verdict"], dtype=object)
