@@ -7,10 +7,16 @@ not grow with the corpus.
 
 The plan is a configuration linear program: a configuration is a set of lengths
 that fit one sequence, and as few configurations as possible have to cover the
-histogram.  Multiplicative weights price the lengths, the dearer the more of
-their pieces are still open; dynamic programming over the capacity finds the
-most valuable filling beside each length.  Each is used a whole number of
-times, and what the rounds leave is filled up by best fit.
+histogram.  Where lengths are many, nearly all sequences can be filled exactly.
+Multiplicative weights price the lengths, the dearer the more of their pieces are
+still open, and dynamic programming over the capacity finds exact fillings, each
+used a whole number of times; longest first packs what is left.
+
+Where that takes over a thousandth more sequences than the tokens would fill, the
+program is solved in fractions: each pass adds the configuration most valuable at
+the current prices, full or not, and a length gets cheaper as it is covered.  The
+configurations used most are rounded to whole numbers, the program is solved again
+for what they leave, and the plan with fewer sequences is taken.
 
 Pieces then look up their places: the n-th piece of a length goes where the
 plan has its n-th slot.  NULL and empty texts are one end id.  Repeated rows are
@@ -35,6 +41,9 @@ from larder.sources.tables import read_table
 
 CAPACITY = 2048
 ROUNDS = 60
+PASSES = 600
+SOLUTIONS = 20
+PRICE_STEP = 0.1
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, place long"
 
 
@@ -63,6 +72,70 @@ def filling(last: np.ndarray, capacity: int) -> Counter:
     return lengths
 
 
+def fractional_cover(left: np.ndarray, capacity: int) -> list[tuple[float, dict[int, int]]]:
+    """Configurations that together cover ``left``, and how often to use each, in fractions, the most used first."""
+    lengths = np.flatnonzero(left)
+    need, covered, used = left[lengths].astype(float), np.zeros(len(lengths)), Counter()
+    late = np.zeros(len(lengths))
+    for number in range(PASSES):
+        ratio = covered / need
+        prices = np.exp(PRICE_STEP * (ratio.min() - ratio)) / need
+        best, last = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
+        for length, price in zip(lengths.tolist(), prices.tolist()):
+            for _ in range(min(capacity // length, int(left[length]))):
+                totals = best[:-length] + price
+                better = totals > best[length:]
+                if not better.any():
+                    break
+                best[length:][better], last[length:][better] = totals[better], length
+        chosen = filling(last, capacity)
+        held = np.array([min(chosen[length], left[length]) for length in lengths.tolist()], float)
+        step = (need[held > 0] / held[held > 0]).min()
+        covered += step * held
+        # The first passes start from prices that say little.
+        if 2 * number >= PASSES or len(lengths) > PASSES // 4:
+            late += step * held
+            used[tuple((int(length), int(count)) for length, count in zip(lengths, held) if count)] += step
+    scale = max((late / need).min(), 1e-9)
+    return [(times / scale, dict(own)) for own, times in used.most_common()]
+
+
+def rounded_cover(histogram: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:
+    """A plan from fractional solutions, each rounded where it is surest."""
+    left, plan = np.zeros(capacity + 1, np.int64), []
+    left[list(histogram)] = list(histogram.values())
+    for _ in range(SOLUTIONS):
+        if not left.any():
+            break
+        cover = fractional_cover(left, capacity)
+        for wanted, lengths in cover:
+            if 2 * wanted < cover[0][0]:
+                break
+            times = min(max(1, int(wanted)), *(int(left[length]) // count for length, count in lengths.items()))
+            if times:
+                plan.append((times, lengths))
+                for length, count in lengths.items():
+                    left[length] -= times * count
+    return plan + longest_first(left, capacity)
+
+
+def longest_first(left: np.ndarray, capacity: int) -> list[tuple[int, dict[int, int]]]:
+    """Sequences filled with the longest piece that fits, until none is left."""
+    left, plan = left.copy(), []
+    while left.any():
+        lengths, room, available = Counter(), capacity, left.copy()
+        while room and available[:room + 1].any():
+            longest = int(np.flatnonzero(available[:room + 1])[-1])
+            lengths[longest] += 1
+            available[longest] -= 1
+            room -= longest
+        times = min(int(left[length]) // count for length, count in lengths.items())
+        plan.append((times, dict(lengths)))
+        for length, count in lengths.items():
+            left[length] -= times * count
+    return plan
+
+
 def plan_packing(histogram: dict[int, int], capacity: int = CAPACITY, rounds: int = ROUNDS) -> list[tuple[int, dict[int, int]]]:
     """How often to use which configuration; together they hold each length as often as ``histogram`` has it."""
     total, left = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
@@ -90,14 +163,11 @@ def plan_packing(histogram: dict[int, int], capacity: int = CAPACITY, rounds: in
             lengths[length] += 1
             if sum(size * count for size, count in lengths.items()) == capacity:
                 use(lengths, math.ceil(left[length] * share))
-    while left.any():
-        lengths, room, available = Counter(), capacity, left.copy()
-        while room and available[:room + 1].any():
-            longest = int(np.flatnonzero(available[:room + 1])[-1])
-            lengths[longest] += 1
-            available[longest] -= 1
-            room -= longest
-        use(lengths, int(left.max()))
+    plan += longest_first(left, capacity)
+    sequences = lambda own: sum(times for times, _ in own)
+    fewest = -(-sum(length * count for length, count in histogram.items()) // capacity)
+    if sequences(plan) > fewest + fewest // 1000:
+        plan = min(plan, rounded_cover(histogram, capacity), key=sequences)
     return plan
 
 

@@ -107,7 +107,9 @@ def test_packing_fills_sequences(spark):
     assert len(sequences) <= -(-sum(pieces.values()) // packing.CAPACITY) + 1
 
 
-@pytest.mark.parametrize("histogram, best", [({2048: 3}, 3), ({1025: 4}, 4), ({1000: 2, 1048: 2}, 2), ({683: 6, 682: 3}, 3), ({}, 0)])
+@pytest.mark.parametrize("histogram, best", [
+    ({2048: 3}, 3), ({1025: 4}, 4), ({1000: 2, 1048: 2}, 2), ({683: 6, 682: 3}, 3), ({}, 0),
+    ({1036: 12, 523: 12, 511: 12, 500: 24}, 18), ({1036: 1200, 523: 1200, 511: 1200, 500: 2400}, 1800)])
 def test_packing_plans(histogram, best):
     plan = packing.plan_packing(histogram)
     held = defaultdict(int)
@@ -115,7 +117,7 @@ def test_packing_plans(histogram, best):
         assert sum(length * count for length, count in lengths.items()) <= 2048
         for length, count in lengths.items():
             held[length] += times * count
-    assert dict(held) == histogram and sum(times for times, _ in plan) <= best + (best > 0 and 683 in histogram)
+    assert dict(held) == histogram and sum(times for times, _ in plan) == best
 
 
 def brute_components(rows, width, percent):
