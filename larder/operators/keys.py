@@ -14,8 +14,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from larder.operators.joins import lookup_join
-
 DEFAULT_SPAN = 1 << 16
 
 
@@ -47,7 +45,8 @@ def assign_sequence(df: DataFrame, order_cols: Sequence[str], start, out: str,
         offsets = offsets.withColumn("_start", F.lit(start).cast("bigint"))
     within = Window.partitionBy(*bucket_names).orderBy(*order_cols)
     numbered = bucketed.withColumn("_rn", F.row_number().over(within))
-    joined = lookup_join(numbered, offsets, bucket_names, "inner")
+    # The window has placed each bucket's rows together, so only the offsets move.
+    joined = numbered.join(offsets, bucket_names)
     return joined.withColumn(out, (F.col("_start") + F.col("_boff") + F.col("_rn")).cast("bigint")).drop(
         *bucket_names, "_rn", "_boff", "_start", "_bn")
 

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from larder.operators.joins import small_enough
 from larder.operators.keys import assign_sequence, max_key
+from larder.sinks.publish import ADDED, CHANGED_ON
 
 DAY = "_day"
 
@@ -63,28 +64,9 @@ def _same_tracked(spec: Scd2Spec, prev_suffix: str) -> Column:
     return same
 
 
-def scd2_apply(target: DataFrame, events: DataFrame, spec: Scd2Spec,
-               split_untouched: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Apply loads to ``target``.
-
-    ``events``: business keys, ``_day``, tracked and pass-through columns; one
-    row per key and day, all days later than anything in ``target``.
-    Returns the next table state and per-day counts (``_day``,
-    ``ROWS_INSERTED`` = new versions, ``ROWS_UPDATED`` = rows closed plus rows
-    updated in place).
-    """
-    keys = list(spec.business_keys)
-    sk = spec.surrogate_key
-    active = target.where(F.col("END_EFFECTIVE_DATE").isNull())
-    closed = target.where(F.col("END_EFFECTIVE_DATE").isNotNull())
-    untouched = None
-    if split_untouched:
-        touched_keys = events.select(*keys).distinct()
-        if small_enough(touched_keys):
-            touched_keys = F.broadcast(touched_keys)
-            untouched = active.join(touched_keys, keys, "left_anti")
-            active = active.join(touched_keys, keys, "left_semi")
-
+def _ordered_rows(active: DataFrame, events: DataFrame, spec: Scd2Spec) -> DataFrame:
+    """Active rows and events by key and day, with the number ``_grp`` of the version that each belongs to."""
+    keys, sk = list(spec.business_keys), spec.surrogate_key
     state_rows = active.select(
         *keys, F.lit(0).alias("_ord"), F.col("BEGIN_EFFECTIVE_DATE").alias(DAY),
         *spec.tracked, *spec.pass_through,
@@ -100,12 +82,12 @@ def scd2_apply(target: DataFrame, events: DataFrame, spec: Scd2Spec,
     rows = rows.withColumn("_start", starts).withColumn(
         "_grp", F.sum(F.col("_start").cast("int")).over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
     # Each event on a key that already had a row before it closes or updates one row.
-    rows = rows.withColumn("_updates", (F.col("_ord") == 1) & F.col("_has_prev").isNotNull())
+    return rows.withColumn("_updates", (F.col("_ord") == 1) & F.col("_has_prev").isNotNull())
 
-    counts = (rows.where(F.col("_ord") == 1).groupBy(DAY).agg(
-        F.count_if(F.col("_start")).alias("ROWS_INSERTED"),
-        F.count_if(F.col("_updates")).alias("ROWS_UPDATED")))
 
+def _folded_versions(rows: DataFrame, spec: Scd2Spec, *more: Column) -> DataFrame:
+    """One row per version, its surrogate key NULL if it is new."""
+    keys, sk = list(spec.business_keys), spec.surrogate_key
     # Fold each version: tracked values from its first row, pass-through
     # values from its last row.
     versions = rows.groupBy(*keys, "_grp").agg(
@@ -113,7 +95,7 @@ def scd2_apply(target: DataFrame, events: DataFrame, spec: Scd2Spec,
         F.max(F.struct("_ord", DAY, *spec.pass_through)).alias("_tail"),
         F.max(F.when(F.col("_ord") == 1, F.col(DAY))).alias("_last_event"),
         F.max("_s_sk").alias("_s_sk"), F.max("_s_ver").alias("_s_ver"), F.max("_s_data").alias("_s_data"),
-        F.max("_s_upd").alias("_s_upd"), F.max("_s_info").alias("_s_info"))
+        F.max("_s_upd").alias("_s_upd"), F.max("_s_info").alias("_s_info"), *more)
     by_version = Window.partitionBy(*keys).orderBy("_grp")
     whole_key = Window.partitionBy(*keys)
     begin = F.col("_head._day")
@@ -130,18 +112,73 @@ def scd2_apply(target: DataFrame, events: DataFrame, spec: Scd2Spec,
         begin.alias("BEGIN_EFFECTIVE_DATE"),
         end.alias("END_EFFECTIVE_DATE"),
         F.when(is_state, F.col("_s_ver")).otherwise(base_ver + F.col("_grp")).cast("int").alias("VERSION_NUM"),
-        F.col("_last_event"), F.col("_s_upd"), F.col("_s_info"))
+        F.col("_last_event"), F.col("_s_upd"), F.col("_s_info"), *[c for c in versions.columns if c == "_events"])
     closed_now = F.col("END_EFFECTIVE_DATE").isNotNull()
-    shaped = shaped.select(
+    return shaped.select(
         "*",
         F.when(closed_now, F.col("END_EFFECTIVE_DATE"))
         .otherwise(F.coalesce(F.col("_last_event"), F.col("_s_upd"))).alias("UPDATE_DATE"),
         F.when(closed_now, F.lit("U")).otherwise(F.coalesce(F.col("_s_info"), F.lit("I"))).alias("CHANGE_INFO"))
+
+
+def _numbered_versions(shaped: DataFrame, spec: Scd2Spec, start) -> DataFrame:
+    """``shaped`` with surrogate keys after ``start`` for new versions."""
+    keys, sk = list(spec.business_keys), spec.surrogate_key
     kept = shaped.where(F.col(sk).isNotNull())
     fresh = assign_sequence(shaped.where(F.col(sk).isNull()).drop(sk),
-                            ["BEGIN_EFFECTIVE_DATE", *keys], max_key(target, sk), sk)
-    out = closed.select(*spec.columns).unionByName(kept.select(*spec.columns)).unionByName(
-        fresh.select(*spec.columns))
+                            ["BEGIN_EFFECTIVE_DATE", *keys], start, sk)
+    return kept.unionByName(fresh)
+
+
+def scd2_changes(target: DataFrame, events: DataFrame, spec: Scd2Spec, highest: int = 0) -> DataFrame:
+    """The rows that each load changes, as they are after it, with their day and whether it added them.
+
+    ``highest`` is the highest surrogate key ever used.  For the rest see ``scd2_apply``.
+    """
+    active = target.where(F.col("END_EFFECTIVE_DATE").isNull())
+    active = active.join(events.select(*spec.business_keys).distinct(), list(spec.business_keys), "left_semi")
+    rows = _ordered_rows(active, events, spec)
+    event = F.when(F.col("_ord") == 1, F.struct(DAY, *spec.pass_through))
+    versions = _numbered_versions(_folded_versions(rows, spec, F.collect_list(event).alias("_events")), spec, highest)
+    moving = (*spec.pass_through, "UPDATE_DATE", "END_EFFECTIVE_DATE", "CHANGE_INFO")
+    seen = F.transform("_events", lambda event: F.struct(
+        *[event[c].alias(c) for c in spec.pass_through], event[DAY].alias("UPDATE_DATE"),
+        F.lit(None).cast("date").alias("END_EFFECTIVE_DATE"), F.coalesce("_s_info", F.lit("I")).alias("CHANGE_INFO")))
+    ended = F.filter(F.array(F.struct(*moving)), lambda row: row["END_EFFECTIVE_DATE"].isNotNull())
+    changed = versions.select(*[c for c in spec.columns if c not in moving], F.inline(F.concat(seen, ended)))
+    return changed.select(*spec.columns, F.col("UPDATE_DATE").alias(CHANGED_ON),
+                          (F.col("BEGIN_EFFECTIVE_DATE") == F.col("UPDATE_DATE")).alias(ADDED))
+
+
+def scd2_apply(target: DataFrame, events: DataFrame, spec: Scd2Spec,
+               split_untouched: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Apply loads to ``target``.
+
+    ``events``: business keys, ``_day``, tracked and pass-through columns; one
+    row per key and day, all days later than anything in ``target``.
+    Returns the next table state and per-day counts (``_day``,
+    ``ROWS_INSERTED`` = new versions, ``ROWS_UPDATED`` = rows closed plus rows
+    updated in place).
+    """
+    keys = list(spec.business_keys)
+    sk = spec.surrogate_key
+    active = target.where(F.col("END_EFFECTIVE_DATE").isNull())
+    closed = target.where(F.col("END_EFFECTIVE_DATE").isNotNull())
+    untouched = None
+    if split_untouched:
+        touched_keys = events.select(*keys).distinct()
+        if small_enough(touched_keys):
+            touched_keys = F.broadcast(touched_keys)
+            untouched = active.join(touched_keys, keys, "left_anti")
+            active = active.join(touched_keys, keys, "left_semi")
+
+    rows = _ordered_rows(active, events, spec)
+    counts = (rows.where(F.col("_ord") == 1).groupBy(DAY).agg(
+        F.count_if(F.col("_start")).alias("ROWS_INSERTED"),
+        F.count_if(F.col("_updates")).alias("ROWS_UPDATED")))
+
+    versions = _numbered_versions(_folded_versions(rows, spec), spec, max_key(target, sk))
+    out = closed.select(*spec.columns).unionByName(versions.select(*spec.columns))
     if untouched is not None:
         out = out.unionByName(untouched.select(*spec.columns))
     return out, counts

@@ -74,7 +74,9 @@ TYPES = {
 
 
 def ordered(dim: DataFrame, name: str, spec_columns) -> DataFrame:
-    return dim.select(*OUTPUT_ORDER.get(name, spec_columns))
+    """``dim`` with its columns in their published order; columns that are not part of the dimension stay last."""
+    columns = OUTPUT_ORDER.get(name, spec_columns)
+    return dim.select(*columns, *[c for c in dim.columns if c not in columns])
 
 
 # --- events ----------------------------------------------------------------
@@ -158,7 +160,7 @@ def _header_fields():
 
 
 def order_events(spark: SparkSession, folder: str, after: dt.date | None = None,
-                 upto: dt.date | None = None) -> DataFrame:
+                 upto: dt.date | None = None, keys: DataFrame | None = None) -> DataFrame:
     """Order dimension events: per line key and landing day d, the line as the source saw it on d.
 
     The line is the last accepted row of that key landed on d.  Its header is
@@ -166,7 +168,7 @@ def order_events(spark: SparkSession, folder: str, after: dt.date | None = None,
     order has no header yet are left out that day); its warehouse is the last
     warehouse row of the header's branch landed before d + 1.  With ``after``
     only lines landed after that day are read, plus the latest header and
-    warehouse rows as of ``after``.
+    warehouse rows as of ``after``.  ``keys`` limits the lines to some line keys.
     """
     lines = accepted_rows(spark, folder, "order_details")
     headers = accepted_rows(spark, folder, "order_header")
@@ -182,6 +184,9 @@ def order_events(spark: SparkSession, folder: str, after: dt.date | None = None,
         stop = F.lit(upto + dt.timedelta(days=1)).cast("timestamp")
         lines, headers, wh = (lines.where(F.col("data_date") < stop), headers.where(F.col("data_date") < stop),
                               wh.where(F.col("data_date") < stop))
+    if keys is not None:
+        lines = lines.join(keys, ["order_detail_code", "order_number"], "left_semi")
+        headers = headers.join(keys, "order_number", "left_semi")
     line_events = latest_per_key(lines.withColumn(DAY, F.to_date("data_date")),
                                  ["order_detail_code", "order_number", DAY])
 
@@ -223,13 +228,18 @@ def order_events(spark: SparkSession, folder: str, after: dt.date | None = None,
         F.col("_hdr.order_close_date").alias("ORDER_CLOSE_DATE"))
 
 
+def landed_per_day(rows: DataFrame) -> DataFrame:
+    """``_day`` and the number of rows landed on it."""
+    return rows.groupBy(F.to_date("data_date").alias(DAY)).agg(F.count("*").alias("rows"))
+
+
 def order_load_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Landing days of accepted order lines: the order load runs once per day."""
-    return accepted_rows(spark, folder, "order_details").select(F.to_date("data_date").alias(DAY)).distinct()
+    """Landing days of accepted order lines, with their rows: the order load runs once per day."""
+    return landed_per_day(accepted_rows(spark, folder, "order_details"))
 
 
 def product_load_days(spark: SparkSession, folder: str) -> DataFrame:
-    return accepted_rows(spark, folder, "product").select(F.to_date("data_date").alias(DAY)).distinct()
+    return landed_per_day(accepted_rows(spark, folder, "product"))
 
 
 def empty_order_dim(spark: SparkSession) -> DataFrame:
@@ -253,7 +263,7 @@ def replay_scd1(spark: SparkSession, spec: Scd1Spec, events: DataFrame, name: st
     return ordered(dim, name, spec.columns), counts
 
 
-def replay_order(spark: SparkSession, folder: str):
+def replay_order(spark: SparkSession, folder: str, upto: dt.date | None = None):
     # Nothing is active before the first load, so there are no untouched rows to split off.
-    dim, counts = scd2_apply(empty_order_dim(spark), order_events(spark, folder), ORDER, split_untouched=False)
+    dim, counts = scd2_apply(empty_order_dim(spark), order_events(spark, folder, upto=upto), ORDER, split_untouched=False)
     return ordered(dim, "ORDER", ORDER.columns), counts

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from larder.operators.joins import lookup_join
 from larder.operators.scd2 import BackdatedLoadError, current_rows, rows_as_of
@@ -20,7 +20,7 @@ from larder.plans.orders import current_lines
 from larder.plans.validation import validate_and_stage
 from larder.session import run_folder
 from larder.sinks import audit
-from larder.sinks.publish import read_current
+from larder.sinks.publish import CHANGED_ON, CHANGES, read_changes, read_current, read_ledger
 
 
 def _warehouse(spark: SparkSession, name: str) -> Warehouse:
@@ -115,6 +115,37 @@ def load_dim_order(spark: SparkSession, folder: str) -> DataFrame:
     return read_current(spark, wh.dim("ORDER"))
 
 
+def order_states(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Size and value of the published order dimension as it stood after every load day.
+
+    Each stored change replaces the row's state before it, so one pass over the
+    changes gives what every version adds up to.
+    """
+    root = wh.dim("ORDER")
+    active = F.col("END_EFFECTIVE_DATE").isNull()
+    value = (F.col("QUANTITY") * F.col("UNIT_SALE_PRICE")).cast("decimal(38,2)")
+    measures = {"total_rows": F.lit(1), "active_rows": active.cast("long"),
+                "shipped_rows": (active & F.col("SHIP_DATE").isNotNull()).cast("long"),
+                "active_value": F.when(active, value).otherwise(0).cast("decimal(38,2)")}
+    before = Window.partitionBy("ORDER_KEY").orderBy(CHANGED_ON)
+    moved = read_changes(spark, root).select("ORDER_KEY", CHANGED_ON, *[m.alias(name) for name, m in measures.items()]).select(
+        F.col(CHANGED_ON).alias("LOAD_DATE"), *[(F.col(m) - F.lag(m, 1, 0).over(before)).alias(m) for m in measures])
+    daily = moved.groupBy("LOAD_DATE").agg(*[F.sum(m).alias(m) for m in measures])
+    days = read_ledger(spark, root).where(F.col("kind") == CHANGES).select(
+        F.col("last_day").alias("LOAD_DATE"), (F.col("rows_added") + F.col("rows_updated")).alias("changed_rows"))
+    until = Window.orderBy("LOAD_DATE").rowsBetween(Window.unboundedPreceding, 0)  # one row per day
+    types = {"active_value": "decimal(38,2)"}
+    return days.join(daily, "LOAD_DATE", "left").select("LOAD_DATE", *[
+        F.coalesce(F.sum(m).over(until), F.lit(0)).cast(types.get(m, "long")).alias(m) for m in measures], "changed_rows")
+
+
+def order_dimension_by_load_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every load day of the order dimension, then report what each day's version holds."""
+    wh = _warehouse(spark, "order_dimension_by_load_day")
+    run_order_load(spark, wh, folder)
+    return order_states(spark, wh)
+
+
 def order_dim_as_of(spark: SparkSession, folder: str, day: str = "2024-06-30") -> DataFrame:
     """Each order line's version valid on ``day``."""
     return rows_as_of(order_dimension(spark, folder), day).select(

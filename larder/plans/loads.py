@@ -1,18 +1,21 @@
 """Load jobs: apply events to a published dimension, publish the next version, audit.
 
-A job reads the dimension's current version from its ledger, refuses load
-days that are not later than the last day already applied, folds the new
-days in with ``scd1_apply`` / ``scd2_apply``, writes the next version and
-records it.  Audit rows are appended just before the ledger commit and only
-for days that have no SUCCESS row yet, so a run stopped at any point and
-started again leaves exactly one SUCCESS row per load day and a dimension
-equal to an uninterrupted run.  A failure appends a FAILED row, leaves the
-published version untouched and re-raises.
-
-Days can be applied in batches (``batch="month"``, ``"quarter"``, ``"year"``
-or ``"all"``); a batch
-publishes once, with the same result as publishing after every day, and
-``batch="day"`` publishes each day.
+A job reads the dimension's current state from its ledger, refuses load
+days that are not later than the last day already applied, and publishes one
+readable state for each new day, storing only the rows that the day changed
+(``scd1_changes`` / ``scd2_changes``).  SUCCESS rows follow the ledger commit; a
+run stopped between the two is completed by the next one.  So a run stopped at
+any point and started again leaves exactly one SUCCESS row per load day and a
+dimension equal to an uninterrupted run.  A failure appends a FAILED row, leaves
+the published state untouched and re-raises.
+
+Many days can be computed and committed together (``batch="month"``,
+``"quarter"``, ``"year"`` or ``"all"``), with the same states as loading each day
+by itself (``batch="day"``).
+
+The ledger remembers how many source rows each day had.  Rows that land for a
+day after its load are reported by a LATE audit row; ``backfill_orders`` takes
+those of order lines in.
 """
 
 from __future__ import annotations
@@ -24,11 +27,17 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from larder.operators.scd1 import DAY, Scd1Spec, scd1_apply
-from larder.operators.scd2 import BackdatedLoadError, scd2_apply
+from larder.operators.keys import DEFAULT_SPAN, assign_sequence
+from larder.operators.scd1 import DAY, Scd1Spec, scd1_changes
+from larder.operators.scd2 import BackdatedLoadError, scd2_apply, scd2_changes
 from larder.plans import dimensions as dims
+from larder.plans.validation import accepted_rows
 from larder.sinks import audit
-from larder.sinks.publish import latest_entry, publish, read_current
+from larder.sinks.publish import CHANGES, compact, latest_entry, publish, publish_days, read_current, read_ledger
+
+
+class ContradictionError(ValueError):
+    """A delivery gives one key several rows, and nothing tells which is right."""
 
 
 @dataclass(frozen=True)
@@ -58,21 +67,49 @@ class LoadResult:
     days: list
 
 
-def _audit_new_days(spark, wh: Warehouse, job: str, rows: list, started, run_id="", table=""):
-    """Append SUCCESS rows for days that have none yet for this job."""
-    if not rows:
+@dataclass(frozen=True)
+class Run:
+    """What audit rows say about the run that wrote them."""
+
+    id: str = ""
+    pipeline: str = ""
+
+
+def settle_audit(spark: SparkSession, wh: Warehouse, job: str, name: str, run: Run = Run()) -> None:
+    """Append a SUCCESS row for every published day of ``name`` that has none yet."""
+    ledger = read_ledger(spark, wh.dim(name))
+    if ledger is None:
         return
-    done = {r.LOAD_DATE for r in audit.read_audit(spark, wh.audit)
-            .where((F.col("JOB_NAME") == job) & (F.col("STATUS") == "SUCCESS")).select("LOAD_DATE").collect()}
-    fresh = [r for r in rows if r[0] not in done]
-    if fresh:
-        counts = spark.createDataFrame(fresh, "_day date, ROWS_INSERTED bigint, ROWS_UPDATED bigint")
-        audit.append_counts(counts, wh.audit, job, started, run_id=run_id, table=table)
+    known = audit.read_audit(spark, wh.audit).where(
+        (F.col("JOB_NAME") == job) & (F.col("STATUS") == "SUCCESS")).select("LOAD_DATE")
+    missing = ledger.where(F.col("kind") == CHANGES).join(known, F.col("last_day") == F.col("LOAD_DATE"), "left_anti").collect()
+    audit.append_rows(spark, wh.audit, [
+        {"JOB_NAME": job, "LOAD_DATE": e.last_day, "START_TIME": e.started_at, "END_TIME": e.committed_at,
+         "ROWS_INSERTED": e.rows_added, "ROWS_UPDATED": e.rows_updated, "STATUS": "SUCCESS", "RUN_ID": run.id,
+         "PIPELINE_NAME": run.pipeline, "TABLE_NAME": audit.table_name(name)} for e in missing])
+
 
+def late_days(entry, landed: dict) -> dict:
+    """Rows that landed for each day after the day was loaded, as far as counts tell."""
+    if entry is None or entry.last_day is None or entry.landed is None:
+        return {}
+    return {day: rows - entry.landed.get(day, 0) for day, rows in sorted(landed.items())
+            if day <= entry.last_day and rows > entry.landed.get(day, 0)}
 
-def _count_rows(day_list, counts: DataFrame) -> list:
-    got = {r[DAY]: (r.ROWS_INSERTED, r.ROWS_UPDATED) for r in counts.collect()}
-    return [(d, *got.get(d, (0, 0))) for d in day_list]
+
+def _report_late(spark, wh: Warehouse, job: str, name: str, entry, landed: dict, run: Run) -> None:
+    now = audit.now()
+    audit.append_rows(spark, wh.audit, [
+        {"JOB_NAME": job, "LOAD_DATE": day, "START_TIME": now, "END_TIME": now, "ROWS_INSERTED": 0, "ROWS_UPDATED": 0,
+         "STATUS": "LATE", "ERROR_MESSAGE": f"{rows} rows landed after this day was loaded and are not in the dimension yet",
+         "RUN_ID": run.id, "PIPELINE_NAME": run.pipeline, "TABLE_NAME": audit.table_name(name)}
+        for day, rows in late_days(entry, landed).items()])
+
+
+def _landed_by(entry, landed: dict, last: dt.date) -> dict:
+    """What the ledger records: late rows stay unrecorded until they are taken in."""
+    known = {} if entry is None else entry.landed or {}
+    return {**{day: rows for day, rows in landed.items() if day <= last}, **known}
 
 
 def _guard(entry, first_day, job):
@@ -96,104 +133,138 @@ def _batches(days: list, batch: str):
     raise ValueError(f"unknown batch size {batch!r}")
 
 
+def _load_days(spark: SparkSession, wh: Warehouse, spec, name: str, days: list, batch: str, landed: dict, run: Run,
+               changes_of, before_commit=None) -> LoadResult:
+    """Publish ``days`` in batches; ``changes_of(entry, target, batch)`` gives the changed rows."""
+    root, inserted, updated = wh.dim(name), 0, 0
+    settle_audit(spark, wh, spec.job_name, name, run)
+    for chunk in _batches(days, batch):
+        started = audit.now()
+        try:
+            entry = latest_entry(spark, root)
+            _guard(entry, chunk[0], spec.job_name)
+            changes = dims.ordered(changes_of(entry, read_current(spark, root), chunk), name, spec.columns)
+            counts = publish_days(changes, root, spec.surrogate_key, chunk, started, spec.job_name, before_commit,
+                                  _landed_by(entry, landed, chunk[-1]))
+        except Exception as exc:
+            audit.append_failure(spark, wh.audit, spec.job_name, chunk[0], started, str(exc), run.id, run.pipeline,
+                                 audit.table_name(name))
+            raise
+        settle_audit(spark, wh, spec.job_name, name, run)
+        compact(spark, root)
+        inserted += sum(added for _, added, _ in counts)
+        updated += sum(changed for _, _, changed in counts)
+    final = read_current(spark, root)
+    return LoadResult(spec.job_name, inserted, updated, 0 if final is None else final.count(), days)
+
+
 def run_scd1_load(spark: SparkSession, wh: Warehouse, spec: Scd1Spec, name: str, events: DataFrame,
-                  batch: str = "all", run_id: str = "", before_commit=None) -> LoadResult:
-    """Load ``events`` (key, ``_day`` and values) into the type 1 dimension ``name``."""
-    root = wh.dim(name)
+                  batch: str = "all", run: Run = Run(), before_commit=None) -> LoadResult:
+    """Load ``events`` (key, ``_day`` and values) into the type 1 dimension ``name``.
+
+    Two rows for one key and day contradict each other, and the load is refused.
+    """
     events = events.persist(StorageLevel.MEMORY_AND_DISK)
+    started = audit.now()
     try:
-        entry = latest_entry(spark, root)
-        days = sorted(r[DAY] for r in events.select(DAY).distinct().collect())
-        if entry is not None and entry.last_day is not None:
-            pending = [d for d in days if d > entry.last_day]
-        else:
-            pending = days
-        inserted = updated = 0
-        for chunk in _batches(pending, batch):
-            started = audit.now()
-            try:
-                _guard(latest_entry(spark, root), chunk[0], spec.job_name)
-                target = read_current(spark, root)
-                if target is None:
-                    target = dims.empty_scd1(spark, spec)
-                part = events.where(F.col(DAY).between(chunk[0], chunk[-1]))
-                dim, counts = scd1_apply(target, part, spec)
-                rows = _count_rows(chunk, counts)
-
-                def commit_hook(version, rows=rows, started=started):
-                    _audit_new_days(spark, wh, spec.job_name, rows, started, run_id, name)
-                    if before_commit is not None:
-                        before_commit(version)
-
-                publish(dims.ordered(dim, name, spec.columns), root, chunk[-1], spec.job_name, commit_hook)
-                inserted += sum(r[1] for r in rows)
-                updated += sum(r[2] for r in rows)
-            except Exception as exc:
-                audit.append_failure(spark, wh.audit, spec.job_name, chunk[0], started, str(exc),
-                                     run_id, table=name)
-                raise
-        final = read_current(spark, root)
-        return LoadResult(spec.job_name, inserted, updated, 0 if final is None else final.count(), pending)
+        try:
+            twice = events.where(F.col(spec.business_key).isNotNull()).groupBy(spec.business_key, DAY).count().where("count > 1")
+            found = twice.orderBy(spec.business_key).limit(5).collect()
+            if found:
+                raise ContradictionError(f"{spec.job_name}: several rows for {spec.business_key} "
+                                         + ", ".join(str(row[0]) for row in found))
+            landed = {r[DAY]: r["count"] for r in events.groupBy(DAY).count().collect()}
+        except Exception as exc:
+            audit.append_failure(spark, wh.audit, spec.job_name, None, started, str(exc), run.id, run.pipeline,
+                                 audit.table_name(name))
+            raise
+        entry = latest_entry(spark, wh.dim(name))
+        _report_late(spark, wh, spec.job_name, name, entry, landed, run)
+        days = sorted(day for day in landed if entry is None or entry.last_day is None or day > entry.last_day)
+
+        def changes_of(entry, target, chunk):
+            part = events.where(F.col(DAY).between(chunk[0], chunk[-1]))
+            return scd1_changes(dims.empty_scd1(spark, spec) if target is None else target, part, spec)
+
+        return _load_days(spark, wh, spec, name, days, batch, landed, run, changes_of, before_commit)
     finally:
         events.unpersist()
 
 
 def run_order_load(spark: SparkSession, wh: Warehouse, folder: str, batch: str = "all",
-                   days: list | None = None, run_id: str = "", before_commit=None,
+                   days: list | None = None, run: Run = Run(), before_commit=None,
                    upto: dt.date | None = None) -> LoadResult:
     """Load landing days of order lines into the order dimension, resuming after the last loaded day.
 
     ``days`` asks for specific days; a day not after the last loaded day is
     refused with ``BackdatedLoadError`` and a FAILED audit row.
     """
-    root = wh.dim("ORDER")
-    spec = dims.ORDER
-    entry = latest_entry(spark, root)
-    watermark = None if entry is None else entry.last_day
+    spec, entry = dims.ORDER, latest_entry(spark, wh.dim("ORDER"))
+    landed = {r[DAY]: r["rows"] for r in dims.order_load_days(spark, folder).collect()}
     if days is None:
-        load_days = dims.order_load_days(spark, folder)
-        if watermark is not None:
-            load_days = load_days.where(F.col(DAY) > F.lit(watermark))
-        if upto is not None:
-            load_days = load_days.where(F.col(DAY) <= F.lit(upto))
-        days = sorted(r[DAY] for r in load_days.collect())
-    inserted = updated = 0
-    for chunk in _batches(days, batch):
-        started = audit.now()
-        try:
-            entry = latest_entry(spark, root)
-            _guard(entry, chunk[0], spec.job_name)
-            after = None if entry is None else entry.last_day
-            events = dims.order_events(spark, folder, after=after, upto=chunk[-1]).persist(
-                StorageLevel.MEMORY_AND_DISK)
-            try:
-                target = read_current(spark, root)
-                first_load = target is None
-                if first_load:
-                    target = dims.empty_order_dim(spark)
-                dim, counts = scd2_apply(target, events, spec, split_untouched=not first_load)
-                rows = _count_rows(chunk, counts)
-
-                def commit_hook(version, rows=rows, started=started):
-                    _audit_new_days(spark, wh, spec.job_name, rows, started, run_id, "ORDER")
-                    if before_commit is not None:
-                        before_commit(version)
-
-                publish(dims.ordered(dim, "ORDER", spec.columns), root, chunk[-1], spec.job_name, commit_hook)
-            finally:
-                events.unpersist()
-            inserted += sum(r[1] for r in rows)
-            updated += sum(r[2] for r in rows)
-        except Exception as exc:
-            audit.append_failure(spark, wh.audit, spec.job_name, chunk[0], started, str(exc), run_id,
-                                 table="ORDER")
-            raise
-    final = read_current(spark, root)
-    return LoadResult(spec.job_name, inserted, updated, 0 if final is None else final.count(), days)
+        _report_late(spark, wh, spec.job_name, "ORDER", entry, landed, run)
+        days = sorted(day for day in landed if (entry is None or day > entry.last_day) and (upto is None or day <= upto))
+
+    kept = []  # the events of the batch at hand, which its plan reads several times
+
+    def changes_of(entry, target, chunk):
+        while kept:
+            kept.pop().unpersist()
+        events = dims.order_events(spark, folder, after=None if entry is None else entry.last_day, upto=chunk[-1])
+        kept.append(events.persist(StorageLevel.MEMORY_AND_DISK))
+        return scd2_changes(dims.empty_order_dim(spark) if target is None else target, events, spec,
+                            0 if entry is None else entry.highest_key)
+
+    try:
+        return _load_days(spark, wh, spec, "ORDER", days, batch, landed, run, changes_of, before_commit)
+    finally:
+        while kept:
+            kept.pop().unpersist()
+
+
+BACKFILL_JOB = "backfill_dim_order"
+
+
+def backfill_orders(spark: SparkSession, wh: Warehouse, folder: str, run: Run = Run()) -> dict:
+    """Take in order lines that landed for a day after its load; the late rows of each day.
+
+    The history of every line key that landed on such a day is built anew.
+    Versions that were there before, told by line key and first day, keep their
+    surrogate keys; keys of versions that vanish are not used again.  The old
+    dimension stays readable until the corrected one is published.
+    """
+    root, started = wh.dim("ORDER"), audit.now()
+    entry = latest_entry(spark, root)
+    landed = {r[DAY]: r["rows"] for r in dims.order_load_days(spark, folder).collect()}
+    late = late_days(entry, landed)
+    if not late:
+        return late
+    lines = accepted_rows(spark, folder, "order_details")
+    touched = lines.where(F.to_date("data_date").isin(list(late))).select("order_detail_code", "order_number").distinct()
+    old, keys = read_current(spark, root), list(dims.ORDER.business_keys)
+    events = dims.order_events(spark, folder, upto=entry.last_day, keys=touched)
+    rebuilt, _ = scd2_apply(dims.empty_order_dim(spark), events, dims.ORDER, split_untouched=False)
+    version = [*keys, "BEGIN_EFFECTIVE_DATE"]
+    matched = rebuilt.drop("ORDER_KEY").join(old.select(*version, "ORDER_KEY"), version, "left")
+    # A leading column that follows the order of the line codes keeps the numbering's groups large.
+    fresh = matched.where("ORDER_KEY is null").drop("ORDER_KEY").withColumn("_span", F.floor(F.col(keys[0]) / DEFAULT_SPAN))
+    fresh = assign_sequence(fresh, ["_span", *version], entry.highest_key, "ORDER_KEY")
+    others = old.join(touched, [old[k] == touched[k.lower()] for k in keys], "left_anti")
+    columns = dims.OUTPUT_ORDER["ORDER"]
+    corrected = others.select(*columns).unionByName(matched.where("ORDER_KEY is not null").select(*columns)).unionByName(
+        fresh.select(*columns))
+    known = {**entry.landed, **{day: landed[day] for day in late}}
+    publish(corrected, root, entry.last_day, BACKFILL_JOB, landed=known, key="ORDER_KEY", least_highest=entry.highest_key)
+    ended = audit.now()
+    audit.append_rows(spark, wh.audit, [
+        {"JOB_NAME": BACKFILL_JOB, "LOAD_DATE": day, "START_TIME": started, "END_TIME": ended, "ROWS_INSERTED": rows,
+         "ROWS_UPDATED": 0, "STATUS": "SUCCESS", "RUN_ID": run.id, "PIPELINE_NAME": run.pipeline,
+         "TABLE_NAME": audit.table_name("ORDER")} for day, rows in late.items()])
+    return late
 
 
 def run_product_load(spark: SparkSession, wh: Warehouse, folder: str, batch: str = "all",
-                     run_id: str = "", upto: dt.date | None = None) -> LoadResult:
+                     run: Run = Run(), upto: dt.date | None = None) -> LoadResult:
     """Load accepted product extracts, named from the published product name dimension."""
     names = read_current(spark, wh.dim("PRODUCT_NAME"))
     if names is None:
@@ -201,7 +272,7 @@ def run_product_load(spark: SparkSession, wh: Warehouse, folder: str, batch: str
     events = dims.product_events(spark, folder, names)
     if upto is not None:
         events = events.where(F.col(DAY) <= F.lit(upto))
-    return run_scd1_load(spark, wh, dims.PRODUCT, "PRODUCT", events, batch, run_id)
+    return run_scd1_load(spark, wh, dims.PRODUCT, "PRODUCT", events, batch, run)
 
 
 LOOKUP_LOADS = (
@@ -226,7 +297,7 @@ def lookup_events(spark: SparkSession, folder: str, name: str, load_date: dt.dat
     return builders[name]()
 
 
-def run_all_lookups(spark: SparkSession, wh: Warehouse, folder: str, run_id: str = "",
+def run_all_lookups(spark: SparkSession, wh: Warehouse, folder: str, run: Run = Run(),
                     load_date: dt.date = dims.DEFAULT_LOAD_DATE) -> list[tuple]:
     """Run the six lookup loads independently; a failure is logged and the others still run.
 
@@ -236,7 +307,7 @@ def run_all_lookups(spark: SparkSession, wh: Warehouse, folder: str, run_id: str
     for name, spec, job in LOOKUP_LOADS:
         try:
             res = run_scd1_load(spark, wh, spec, name, lookup_events(spark, folder, name, load_date),
-                                run_id=run_id)
+                                run=run)
             out.append((job, "SUCCESS", res.inserted, res.updated, res.final_rows))
         except Exception:
             final = read_current(spark, wh.dim(name))
@@ -244,20 +315,20 @@ def run_all_lookups(spark: SparkSession, wh: Warehouse, folder: str, run_id: str
     return out
 
 
-def run_daily(spark: SparkSession, wh: Warehouse, folder: str, batch: str = "year", run_id: str = ""):
+def run_daily(spark: SparkSession, wh: Warehouse, folder: str, batch: str = "year", run: Run = Run()):
     """Product then order load for every pending landing day, batch by batch.
 
     The product names are loaded first.  Each batch loads the product dimension
     before the order dimension and publishes both before the next batch starts.
     """
-    run_scd1_load(spark, wh, dims.PRODUCT_NAME, "PRODUCT_NAME", lookup_events(spark, folder, "PRODUCT_NAME"), run_id=run_id)
+    run_scd1_load(spark, wh, dims.PRODUCT_NAME, "PRODUCT_NAME", lookup_events(spark, folder, "PRODUCT_NAME"), run=run)
     prod_days = {r[DAY] for r in dims.product_load_days(spark, folder).collect()}
     order_days = {r[DAY] for r in dims.order_load_days(spark, folder).collect()}
     results = []
     for chunk in _batches(sorted(prod_days | order_days), batch):
         last = chunk[-1]
         if any(d in prod_days for d in chunk):
-            results.append(run_product_load(spark, wh, folder, "all", run_id, upto=last))
+            results.append(run_product_load(spark, wh, folder, "all", run, upto=last))
         if any(d in order_days for d in chunk):
-            results.append(run_order_load(spark, wh, folder, "all", run_id=run_id, upto=last))
+            results.append(run_order_load(spark, wh, folder, "all", run=run, upto=last))
     return results

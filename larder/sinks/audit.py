@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 AUDIT_SCHEMA = ("JOB_NAME string, LOAD_DATE date, START_TIME timestamp, END_TIME timestamp, "
@@ -22,24 +22,24 @@ def now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def append_counts(counts: DataFrame, path: str, job_name: str, started: dt.datetime,
-                  run_id: str = "", pipeline: str = "", table: str = "") -> None:
-    """Append SUCCESS rows built from per-day counts (``_day``, inserted, updated)."""
-    ended = now()
-    rows = counts.select(
-        F.lit(job_name).alias("JOB_NAME"), F.col("_day").alias("LOAD_DATE"),
-        F.lit(started).alias("START_TIME"), F.lit(ended).alias("END_TIME"),
-        F.col("ROWS_INSERTED").cast("bigint"), F.col("ROWS_UPDATED").cast("bigint"),
-        F.lit("SUCCESS").alias("STATUS"), F.lit(None).cast("string").alias("ERROR_MESSAGE"),
-        F.lit(run_id).alias("RUN_ID"), F.lit(pipeline).alias("PIPELINE_NAME"), F.lit(table).alias("TABLE_NAME"))
-    rows.coalesce(1).write.mode("append").parquet(path)
+def table_name(dimension: str) -> str:
+    """The name under which the audit log lists a dimension."""
+    lookups = ("COUNTRY", "RETURN_REASON", "ORDER_METHOD", "RETAILER", "WAREHOUSE", "PRODUCT_NAME")
+    return f"TBL_DIM_{dimension}" + ("_LKP" if dimension in lookups else "")
+
+
+def append_rows(spark: SparkSession, path: str, rows: list[dict]) -> None:
+    """Append audit rows, given by column; columns left out are NULL."""
+    if rows:
+        values = [tuple(row.get(column) for column in AUDIT_COLUMNS) for row in rows]
+        spark.createDataFrame(values, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(path)
 
 
 def append_failure(spark: SparkSession, path: str, job_name: str, load_date, started: dt.datetime,
                    message: str, run_id: str = "", pipeline: str = "", table: str = "") -> None:
     """Append one FAILED row with zero counts and the error message."""
-    row = [(job_name, load_date, started, now(), 0, 0, "FAILED", message or "load failed", run_id, pipeline, table)]
-    spark.createDataFrame(row, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+    append_rows(spark, path, [dict(zip(AUDIT_COLUMNS, (
+        job_name, load_date, started, now(), 0, 0, "FAILED", message or "load failed", run_id, pipeline, table)))])
 
 
 def read_audit(spark: SparkSession, path: str) -> DataFrame:

@@ -1,11 +1,15 @@
-"""Versioned publication of tables that a job replaces as a whole.
+"""Versioned publication of tables.
 
 Parquet cannot be updated in place, and overwriting a folder that the same
-job reads destroys it.  Each state of a table is therefore written to a new
-``data/v=<n>`` folder; only after that write has committed is a row appended
+job reads destroys it.  Each publication is therefore written to a new
+``data/v=<n>`` folder; only after that write has committed are rows appended
 to the table's ledger, and readers always follow the ledger.  A write cut
 short leaves no ledger row, so it is never visible and the next attempt
 overwrites it.  One writer per table is assumed.
+
+A folder holds either the whole table or only the rows that some days changed.
+The ledger has one row for each day, so the table stays readable as it stood
+after every one of them.
 """
 
 from __future__ import annotations
@@ -13,9 +17,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-LEDGER_SCHEMA = "version bigint, path string, last_day date, committed_at timestamp, note string"
+LEDGER_SCHEMA = ("version bigint, path string, last_day date, committed_at timestamp, note string, kind string, "
+                 "key string, rows_added bigint, rows_updated bigint, started_at timestamp, highest_key bigint, "
+                 "landed map<date,bigint>")
+WHOLE, CHANGES = "whole", "changes"
+CHANGED_ON, ADDED = "_day", "_added"  # columns of changed rows: the day, and whether it added the row
 
 
 def _ledger(root: str) -> str:
@@ -43,19 +52,62 @@ def latest_entry(spark: SparkSession, root: str):
     ledger = read_ledger(spark, root)
     if ledger is None:
         return None
-    rows = ledger.orderBy(F.col("version").desc()).limit(1).collect()
+    rows = ledger.orderBy(F.desc("version"), F.desc("last_day"), F.desc("kind")).limit(1).collect()
     return rows[0] if rows else None
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    entry = latest_entry(spark, root)
-    return None if entry is None else spark.read.parquet(entry.path)
+    """The newest state of a table, or None if it was never published."""
+    return read_as_of(spark, root)
+
+
+def read_as_of(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame | None:
+    """The table as it stood after the load of ``day``, or the one before it; by default after the last load.
+
+    The ledger names what to read: the last whole table before that day, and the changes since.
+    """
+    ledger = read_ledger(spark, root)
+    entries = [] if ledger is None else ledger.drop("landed").collect()
+    if day is not None:
+        entries = [e for e in entries if e.last_day is not None and e.last_day <= day]
+    if not entries:
+        return None
+    order = lambda e: (e.version, e.last_day or dt.date.min)
+    whole = max((e for e in entries if e.kind != CHANGES), key=order, default=None)
+    later = [e for e in entries if e.kind == CHANGES and (whole is None or order(e) > order(whole))]
+    base = None if whole is None else spark.read.parquet(whole.path)
+    if not later:
+        return base
+    key = later[0].key
+    changes = spark.read.parquet(*sorted({e.path for e in later}))
+    changes = changes.where(F.col(CHANGED_ON) <= F.lit(max(e.last_day for e in later)))
+    columns = [c for c in changes.columns if c not in (CHANGED_ON, ADDED)]
+    newest = changes.groupBy(key).agg(F.max_by(F.struct(*columns), CHANGED_ON).alias("row")).select("row.*")
+    if base is None:
+        return newest
+    return base.join(newest.select(key), key, "left_anti").select(*columns).unionByName(newest)
+
+
+def read_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every published change: rows as they were after the day ``CHANGED_ON``, ``ADDED`` if the day added them."""
+    paths = read_ledger(spark, root).where(F.col("kind") == CHANGES).select("path").distinct().collect()
+    return spark.read.parquet(*sorted(row.path for row in paths))
+
+
+def _commit(spark: SparkSession, root: str, rows: list[dict]) -> None:
+    """Append rows to the ledger; this makes what they describe visible."""
+    names = StructType.fromDDL(LEDGER_SCHEMA).names
+    committed = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    values = [tuple({"committed_at": committed, **row}.get(name) for name in names) for row in rows]
+    spark.createDataFrame(values, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(_ledger(root))
 
 
 def publish(df: DataFrame, root: str, last_day: dt.date | None = None, note: str = "",
-            before_commit=None) -> int:
+            before_commit=None, landed: dict | None = None, key: str | None = None, least_highest: int = 0) -> int:
     """Write ``df`` as the next version of the table at ``root`` and record it.
 
+    With ``key`` the ledger goes on recording the highest key ever used, ``least_highest`` so far.
+
     ``before_commit`` is called after the data is written and before the
     ledger row is appended (used to exercise interrupted runs).
     """
@@ -66,6 +118,50 @@ def publish(df: DataFrame, root: str, last_day: dt.date | None = None, note: str
     df.write.mode("overwrite").parquet(path)
     if before_commit is not None:
         before_commit(version)
-    row = [(version, path, last_day, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), note)]
-    spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(_ledger(root))
+    highest = max(spark.read.parquet(path).agg(F.max(key)).first()[0] or 0, least_highest) if key else None
+    _commit(spark, root, [{"version": version, "path": path, "last_day": last_day, "note": note, "kind": WHOLE,
+                           "key": key, "landed": landed, "highest_key": highest}])
     return version
+
+
+def publish_days(changes: DataFrame, root: str, key: str, days: list[dt.date], started: dt.datetime,
+                 note: str = "", before_commit=None, landed: dict | None = None) -> list[tuple]:
+    """Publish the table as it stood after each of ``days``, storing only the rows that each day changed.
+
+    ``changes`` holds each changed row as it was after the day ``CHANGED_ON``;
+    ``key`` tells rows apart, and ``ADDED`` marks those that the day added.  All
+    days become readable at once.  Returns ``(day, rows added, rows updated)``.
+    """
+    spark = changes.sparkSession
+    entry = latest_entry(spark, root)
+    version = 1 if entry is None else entry.version + 1
+    path = f"{root}/data/v={version:08d}"
+    changes.write.mode("overwrite").parquet(path)
+    written = spark.read.parquet(path)
+    per_day = {r[CHANGED_ON]: r for r in written.groupBy(CHANGED_ON).agg(
+        F.count_if(ADDED).alias("added"), F.count_if(~F.col(ADDED)).alias("updated"), F.max(key).alias("highest")).collect()}
+    counts = [(day, per_day[day].added, per_day[day].updated) if day in per_day else (day, 0, 0) for day in days]
+    if before_commit is not None:
+        before_commit(version)
+    highest = max([r.highest for r in per_day.values()] + [(entry and entry.highest_key) or 0])
+    _commit(spark, root, [
+        {"version": version, "path": path, "last_day": day, "note": note, "kind": CHANGES, "key": key, "rows_added": added,
+         "rows_updated": updated, "started_at": started, "highest_key": highest, "landed": landed if day == days[-1] else None}
+        for day, added, updated in counts])
+    return counts
+
+
+def compact(spark: SparkSession, root: str) -> bool:
+    """Store the newest state as a whole table, once the changes since the last one outnumber its rows.
+
+    Each row is then rewritten a bounded number of times on average, however many days are published.
+    """
+    newest, since, whole = latest_entry(spark, root), 0, None
+    for e in read_ledger(spark, root).drop("landed").orderBy("version", "last_day", "kind").collect():
+        since, whole = (since + e.rows_added + e.rows_updated, whole) if e.kind == CHANGES else (0, e.path)
+    if since <= (spark.read.parquet(whole).count() if whole else 0):
+        return False
+    path = f"{root}/whole/v={newest.version:08d}"
+    read_current(spark, root).write.mode("overwrite").parquet(path)
+    _commit(spark, root, [{**newest.asDict(), "path": path, "kind": WHOLE, "note": "compacted"}])
+    return True
