@@ -24,13 +24,16 @@ RULE_MESSAGES = {
     "NotNull": "{c} is NULL",
     "NotNullOrZeroOrNegative": "{c} is NULL/<=0",
     "DATE": "DATE {c} invalid/NULL",
+    "VALID_DATE": "DATE {c} invalid/NULL",
 }
 
 
 def _fails(kind: str, c: Column) -> Column:
     if kind == "NotNullOrZeroOrNegative":
         return ~F.coalesce(c > 0, F.lit(False))
-    # The key and date kinds only test for NULL: duplicates, orphans and
+    if kind == "VALID_DATE":
+        return ~date_format_flag(c)
+    # The key kinds and DATE only test for NULL: duplicates, orphans and
     # unparsable text pass.
     return c.isNull()
 
@@ -73,7 +76,8 @@ def passes_all(rules: Mapping[str, Sequence[str]]) -> Column:
     for kind in RULE_MESSAGES:
         for name in rules.get(kind, ()):
             c = F.col(name)
-            cond = cond & ((c > 0) if kind == "NotNullOrZeroOrNegative" else c.isNotNull())
+            test = {"NotNullOrZeroOrNegative": c > 0, "VALID_DATE": date_format_flag(c)}.get(kind, c.isNotNull())
+            cond = cond & test
     return cond
 
 

@@ -167,11 +167,11 @@ INCREMENTAL_COLUMNS = ("ORDER_KEY", "ORDER_DETAIL_CODE", "ORDER_NUMBER", "QUANTI
 
 
 def incremental_order_load(spark: SparkSession, folder: str, watermark: str = "2024-06-30") -> DataFrame:
-    """Load up to the watermark, then bring the dimension up to date quarter by quarter."""
+    """Load up to the watermark, then bring the dimension up to date from the days after it."""
     wh = _warehouse(spark, "incremental_order_load")
     w = dt.date.fromisoformat(watermark)
     run_order_load(spark, wh, folder, batch="all", upto=w)
-    run_order_load(spark, wh, folder, batch="quarter")
+    run_order_load(spark, wh, folder)
     return read_current(spark, wh.dim("ORDER")).select(*INCREMENTAL_COLUMNS)
 
 

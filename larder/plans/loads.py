@@ -297,29 +297,38 @@ def lookup_events(spark: SparkSession, folder: str, name: str, load_date: dt.dat
     return builders[name]()
 
 
+LOOKUP_RUN = "Lookup Load Ad-HOC"
+
+
 def run_all_lookups(spark: SparkSession, wh: Warehouse, folder: str, run: Run = Run(),
                     load_date: dt.date = dims.DEFAULT_LOAD_DATE) -> list[tuple]:
     """Run the six lookup loads independently; a failure is logged and the others still run.
 
+    Beside the rows of each load day, the audit log gets one row per load.
     Returns (job_name, status, rows_inserted, rows_updated, final_rows) per load.
     """
-    out = []
+    out, log = [], []
     for name, spec, job in LOOKUP_LOADS:
+        started, error = audit.now(), None
         try:
-            res = run_scd1_load(spark, wh, spec, name, lookup_events(spark, folder, name, load_date),
-                                run=run)
+            res = run_scd1_load(spark, wh, spec, name, lookup_events(spark, folder, name, load_date), run=run)
             out.append((job, "SUCCESS", res.inserted, res.updated, res.final_rows))
-        except Exception:
-            final = read_current(spark, wh.dim(name))
+        except Exception as exc:
+            error, final = str(exc) or repr(exc), read_current(spark, wh.dim(name))
             out.append((job, "FAILED", 0, 0, 0 if final is None else final.count()))
+        log.append({"JOB_NAME": LOOKUP_RUN, "LOAD_DATE": load_date, "START_TIME": started, "END_TIME": audit.now(),
+                    "ROWS_INSERTED": out[-1][2], "ROWS_UPDATED": out[-1][3], "STATUS": out[-1][1], "ERROR_MESSAGE": error,
+                    "RUN_ID": run.id, "PIPELINE_NAME": run.pipeline, "TABLE_NAME": audit.table_name(name)})
+    audit.append_rows(spark, wh.audit, log)
     return out
 
 
-def run_daily(spark: SparkSession, wh: Warehouse, folder: str, batch: str = "year", run: Run = Run()):
+def run_daily(spark: SparkSession, wh: Warehouse, folder: str, batch: str = "all", run: Run = Run()):
     """Product then order load for every pending landing day, batch by batch.
 
     The product names are loaded first.  Each batch loads the product dimension
     before the order dimension and publishes both before the next batch starts.
+    Either way both dimensions are readable as of every day.
     """
     run_scd1_load(spark, wh, dims.PRODUCT_NAME, "PRODUCT_NAME", lookup_events(spark, folder, "PRODUCT_NAME"), run=run)
     prod_days = {r[DAY] for r in dims.product_load_days(spark, folder).collect()}

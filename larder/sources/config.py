@@ -6,6 +6,9 @@ jobs take; they describe the data, they never hold it.
 
 from __future__ import annotations
 
+import csv
+import json
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 DELIMITER_SCHEMA = "name string, delimiter string"
@@ -32,3 +35,15 @@ def rules_from_control(control: DataFrame) -> dict[str, dict[str, list[str]]]:
 def read_control_table(spark: SparkSession, path: str) -> dict[str, dict[str, list[str]]]:
     """The rule catalogue from a control CSV with a header."""
     return rules_from_control(spark.read.schema(CONTROL_SCHEMA).option("header", "true").csv(path))
+
+
+def delimiters_from_file(path: str) -> dict[str, str]:
+    """``{entity: delimiter}`` from a configuration file that only the calling program can read."""
+    with open(path, encoding="utf-8") as file:
+        return {entry["name"]: entry["delimiter"] for entry in json.load(file)}
+
+
+def rules_from_file(path: str) -> list[dict[str, str]]:
+    """The rows of a control file, by table and position, as a list of mappings."""
+    with open(path, encoding="utf-8", newline="") as file:
+        return sorted(csv.DictReader(file), key=lambda row: (row["table_name"], int(row["position"])))
