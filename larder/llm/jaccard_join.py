@@ -30,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from larder.llm.components import linked_components
 from larder.session import run_folder
@@ -121,8 +121,23 @@ def rare_marks(grams: np.ndarray, percent: int, classes: np.ndarray) -> np.ndarr
     return np.concatenate(found)
 
 
+def once_a_batch(marks: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The marks and keys of a batch, each mark once, joining the same keys.
+
+    Keys that share a mark with another one are joined to the first by a mark of
+    their own.  So a mark that very many texts have meets few of them in one task.
+    """
+    order = np.argsort(marks, kind="stable")
+    marks, keys = marks[order], keys[order]
+    starts = np.flatnonzero(np.r_[True, marks[1:] != marks[:-1]]) if len(marks) else np.array([], np.int64)
+    hubs = np.repeat(keys[starts], np.diff(np.append(starts, len(keys))))
+    first, other = np.unique(np.stack([hubs, keys])[:, hubs != keys], axis=1)
+    own = scramble(scramble(first.astype(np.uint64)) ^ other.astype(np.uint64))
+    return np.concatenate([marks[starts], own, own]), np.concatenate([keys[starts], first, other])
+
+
 def shared_rare_ngrams(texts: DataFrame, width: int, percent: int, classes: np.ndarray) -> DataFrame:
-    """Links ``a``, ``b`` that join all ``key`` values whose texts share one of their rarest n-grams."""
+    """Links ``key``, ``hub`` that join all ``key`` values whose texts share one of their rarest n-grams."""
     sent = texts.sparkSession.sparkContext.broadcast(classes)
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,39 +145,43 @@ def shared_rare_ngrams(texts: DataFrame, width: int, percent: int, classes: np.n
             keys, places = np.unique(batch.column("key").to_numpy(), return_index=True)
             column = batch.column("text")
             marks = [rare_marks(ngrams(column[int(i)].as_py(), width), percent, sent.value) for i in places]
-            owners = np.repeat(keys, list(map(len, marks)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(marks).astype(np.int64)), pa.array(owners)], names=["mark", "key"])
+            marks, owners = once_a_batch(np.concatenate([*marks, np.array([], np.uint64)]),
+                                         np.repeat(keys, list(map(len, marks))))
+            yield pa.RecordBatch.from_arrays([pa.array(marks.astype(np.int64)), pa.array(owners)], names=["mark", "key"])
+
+    marks = texts.mapInArrow(marked, "mark long, key long")
+    return marks.select("key", F.min("key").over(Window.partitionBy("mark")).alias("hub")).where("key <> hub")
+
 
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Links to the first key of each mark; the ends of a partition keep their mark, for it may go on beyond."""
-        last_mark, hub, first = None, None, True
-        pack = lambda marks, a, b: pa.RecordBatch.from_arrays(
-            [pa.array(marks, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["mark", "a", "b"])
+def only_members(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows of ``texts`` whose ``key`` may be among those of ``members``, equal texts once a task.
+
+    Keys are looked up in a table of fixed size, so a few others pass, but no
+    text has to move to find that it has no partner.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters = np.zeros(1 << COUNTER_BITS, np.uint32)
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            marks, keys = batch.column("mark").to_numpy(), batch.column("key").to_numpy()
-            starts = np.flatnonzero(np.r_[True, marks[1:] != marks[:-1]])
-            hubs = keys[starts]
-            if marks[0] == last_mark:
-                hubs[0] = hub
-            if first:
-                yield pack([marks[0]], [keys[0]], [keys[0]])
-                first = False
-            last_mark, hub = marks[-1], hubs[-1]
-            hubs = np.repeat(hubs, np.diff(np.append(starts, len(keys))))
-            links = np.unique(np.stack([hubs, keys])[:, hubs != keys], axis=1)
-            yield pack([None] * links.shape[1], links[0], links[1])
-        if last_mark is not None:
-            yield pack([last_mark], [hub], [hub])
+            counters[counter_of(scramble(batch.column(0).to_numpy().astype(np.uint64)))] = 1
+        parts, packed = counter_rows(counters)
+        yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(packed, pa.binary())], names=["part", "counters"])
 
-    marks = texts.mapInArrow(marked, "mark long, key long")
-    ordered = marks.repartitionByRange("mark", "key").sortWithinPartitions("mark", "key")
-    found = ordered.mapInArrow(joined, "mark long, a long, b long").checkpoint()
-    ends = found.where("mark is not null").select("mark", "a")
-    across = ends.join(ends.groupBy("mark").agg(F.min("a").alias("b")), "mark").select("a", "b")
-    return found.where("mark is null").select("a", "b").unionByName(across).where("a <> b")
+    classes = frequency_classes(members.select("key").mapInArrow(counted, "part int, counters binary"))
+    sent = texts.sparkSession.sparkContext.broadcast(np.packbits(classes > 0))
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used, seen = np.unpackbits(sent.value).astype(bool), set()
+        for batch in batches:
+            may = used[counter_of(scramble(batch.column("key").to_numpy().astype(np.uint64)))]
+            pairs = zip(batch.column("key").to_pylist(), batch.column("check").to_pylist())
+            kept = []
+            for place, pair in enumerate(pairs):
+                if may[place] and pair not in seen:
+                    seen.add(pair)
+                    kept.append(place)
+            yield batch.take(pa.array(kept, pa.int64()))
+
+    return texts.mapInArrow(chosen, texts.schema)
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -278,7 +297,7 @@ def link_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     classes = frequency_classes(stored.where("part is not null").select("part", "counters"))
 
     families = linked_components(shared_rare_ngrams(keyed.select("key", "text"), width, percent, classes))
-    members = keyed.select("key", "check", "text").join(
+    members = only_members(keyed.select("key", "check", "text"), families.select(F.col("node").alias("key"))).join(
         families.select(F.col("node").alias("key"), F.col("component").alias("family")), "key")
     members.dropDuplicates(["key", "check"]).withColumn("node", F.monotonically_increasing_id()).write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
@@ -300,13 +319,15 @@ def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     Rows without words are kept as they are.  Rows are told apart by a number,
     which is stored with them, for it may differ when ``docs`` is computed again.
     """
-    stored = run_folder(docs.sparkSession, "near-copies") + "/rows"
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(stored)
+    stored, row = run_folder(docs.sparkSession, "near-copies") + "/rows", "_row"
+    while row in map(str.lower, docs.columns):
+        row += "_"
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(stored)
     rows = docs.sparkSession.read.parquet(stored)
-    place = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.col("_row").alias("row"))
+    place = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.col(row).alias("row"))
     linked = link_documents(rows.select(place.alias("doc_id"), "text"), width, percent)
-    copies = linked.where("n_shingles > 0 and doc_id <> component_id").select(F.col("doc_id.row").alias("_row"))
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    copies = linked.where("n_shingles > 0 and doc_id <> component_id").select(F.col("doc_id.row").alias(row))
+    return rows.join(copies, row, "left_anti").select(*docs.columns)
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
