@@ -4,11 +4,14 @@ N-grams are compared as 64-bit hashes.  Their global order puts rare ones
 first, by a table of counters over the whole corpus whose size is fixed.  Two
 n-grams may share a counter; that costs time, never a link.
 
-*Candidates.*  Two sets that are similar enough share one of the first n-grams
-of both, if as many are taken as a linked set may lack, and one more.  So
-documents that share none need no comparison, and those that do form families.
-A passage that many documents quote is not rare and joins no family, unless
-documents hold little else.
+*Candidates.*  Two sets that must have nearly all in common differ in few
+n-grams.  If the n-grams are cut into more fragments than that, some fragment is
+the same in both, and chance hardly ever makes a whole fragment equal.  Sets that
+need less in common have too many fragments for that, with too little in each.
+They share one of the first n-grams of both, if as many are taken as a linked set
+may lack, and one more.  A passage that many documents quote is not rare, so it
+links none, unless they hold little else.  Either way documents that share
+nothing need no comparison, and those that do form families.
 
 *Overlaps.*  Within a family, documents that share none of their rarest n-grams
 are set aside.  The n-grams that at least two of the others have are cut into
@@ -36,7 +39,10 @@ from larder.llm.components import linked_components
 from larder.session import run_folder
 from larder.sources.tables import read_table
 
-RANGE = 1.5
+RARE_RANGE = 1.5
+FRAGMENT_RANGE = 1.1
+SPARE = 3
+WHOLE_FRAGMENTS_FROM = 85
 BLOCK_DOCUMENTS = 2000
 BLOCK_CHARACTERS = 8_000_000
 FRAGMENT_WIDTH = 4096
@@ -115,12 +121,40 @@ def rare_marks(grams: np.ndarray, percent: int, classes: np.ndarray) -> np.ndarr
     ordered = (classes[counter_of(grams)].astype(np.uint64) << np.uint64(56)) | (grams & np.uint64((1 << 56) - 1))
     rarest = np.partition(ordered, taken - 1)[:taken]
     while upper <= size * 100 // percent:
-        upper = max(upper + 1, int(upper * RANGE))
+        upper = max(upper + 1, int(upper * RARE_RANGE))
         if size < upper:
             found.append(scramble(rarest + scramble(np.array([upper], np.uint64))))
     return np.concatenate(found)
 
 
+def fragment_marks(grams: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of the fragments of a set, such that linked sets have one in common.
+
+    Linked sets below a size differ in a bounded number of n-grams, so of enough
+    fragments several are the same in both.  Fragments with fewer than two
+    n-grams say little.  They are used only by sets that have so many of them
+    that all the fragments shared with a linked set might be such.
+
+    The fragments differ between ranges of sizes; a set near a range's upper end
+    takes part in the next one too.
+    """
+    size, found, upper = len(grams), [], 1
+    while size and upper <= size * 100 // percent:
+        upper = max(upper + 1, int(upper * FRAGMENT_RANGE))
+        if size < upper:
+            differing = 2 * (upper - 1) * (100 - percent) // (100 + percent)
+            same = 1 + differing // SPARE
+            salt = scramble(np.array([upper], np.uint64))
+            place = ((scramble(grams ^ salt) >> np.uint64(32)) % np.uint64(differing + same)).astype(np.int64)
+            sizes = np.bincount(place, minlength=differing + same)
+            content = np.zeros(len(sizes), np.uint64)
+            np.add.at(content, place, scramble(grams))
+            least = next(least for least in (2, 1, 0) if (sizes < least).sum() < same)
+            used = np.flatnonzero(sizes >= least)
+            found.append(scramble(content[used] + scramble(salt + used.astype(np.uint64))))
+    return np.concatenate([np.array([], np.uint64), *found])
+
+
 def once_a_batch(marks: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The marks and keys of a batch, each mark once, joining the same keys.
 
@@ -136,15 +170,19 @@ def once_a_batch(marks: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.concatenate([marks[starts], own, own]), np.concatenate([keys[starts], first, other])
 
 
-def shared_rare_ngrams(texts: DataFrame, width: int, percent: int, classes: np.ndarray) -> DataFrame:
-    """Links ``key``, ``hub`` that join all ``key`` values whose texts share one of their rarest n-grams."""
+def shared_marks(texts: DataFrame, width: int, percent: int, classes: np.ndarray | None) -> DataFrame:
+    """Links ``key``, ``hub`` that join all ``key`` values whose texts have a mark in common."""
     sent = texts.sparkSession.sparkContext.broadcast(classes)
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, places = np.unique(batch.column("key").to_numpy(), return_index=True)
             column = batch.column("text")
-            marks = [rare_marks(ngrams(column[int(i)].as_py(), width), percent, sent.value) for i in places]
+            sets = [ngrams(column[int(i)].as_py(), width) for i in places]
+            if percent >= WHOLE_FRAGMENTS_FROM:
+                marks = [fragment_marks(grams, percent) for grams in sets]
+            else:
+                marks = [rare_marks(grams, percent, sent.value) for grams in sets]
             marks, owners = once_a_batch(np.concatenate([*marks, np.array([], np.uint64)]),
                                          np.repeat(keys, list(map(len, marks))))
             yield pa.RecordBatch.from_arrays([pa.array(marks.astype(np.int64)), pa.array(owners)], names=["mark", "key"])
@@ -268,7 +306,7 @@ def link_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     overlap of their sets is at least ``percent`` of the union.
     """
     spark = docs.sparkSession
-    folder = run_folder(spark, "jaccard-join")
+    folder, by_rarity = run_folder(spark, "jaccard-join"), percent < WHOLE_FRAGMENTS_FROM
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The set size of each text, then the task's counters."""
@@ -276,7 +314,7 @@ def link_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
         names = ["doc_id", "key", "check", "n_shingles", "part", "counters"]
         for batch in batches:
             grams = [ngrams(text.as_py(), width) for text in batch.column("text")]
-            for own in grams:
+            for own in grams if by_rarity else ():
                 np.add.at(counters, counter_of(own), 1)
             none = [pa.nulls(len(grams), kind) for kind in (pa.int32(), pa.binary())]
             yield pa.RecordBatch.from_arrays(
@@ -294,9 +332,9 @@ def link_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     ).write.parquet(f"{folder}/measured")
     stored = spark.read.parquet(f"{folder}/measured")
     sizes = stored.where("part is null").select("doc_id", "key", "check", "n_shingles")
-    classes = frequency_classes(stored.where("part is not null").select("part", "counters"))
+    classes = frequency_classes(stored.where("part is not null").select("part", "counters")) if by_rarity else None
 
-    families = linked_components(shared_rare_ngrams(keyed.select("key", "text"), width, percent, classes))
+    families = linked_components(shared_marks(keyed.select("key", "text"), width, percent, classes))
     members = only_members(keyed.select("key", "check", "text"), families.select(F.col("node").alias("key"))).join(
         families.select(F.col("node").alias("key"), F.col("component").alias("family")), "key")
     members.dropDuplicates(["key", "check"]).withColumn("node", F.monotonically_increasing_id()).write.parquet(f"{folder}/members")

@@ -188,3 +188,17 @@ def test_pipeline_stages(spark, sf0001):
         assert stage(spark, docs.limit(0), sf0001).columns == docs.columns
     packed = corpus_pipeline.run(spark, sf0001)
     assert packed.count() > 0 and packed.where("length > 2048").count() == 0
+
+
+@pytest.mark.parametrize("percent", [85, 90, 97])
+def test_sets_that_are_similar_enough_share_a_fragment(percent):
+    draw = np.random.default_rng(percent)
+    for size in [*range(1, 60), 200, 1000]:
+        one = draw.integers(0, 1 << 63, size, np.uint64)
+        for _ in range(20):
+            lacking, added = draw.integers(0, size * (100 - percent) // 100 + 1, 2)
+            other = np.unique(np.concatenate([one[lacking:], draw.integers(0, 1 << 63, added, np.uint64)]))
+            common = size - lacking
+            if common and 100 * common >= percent * (size + len(other) - common):
+                marks = [set(jaccard_join.fragment_marks(grams, percent).tolist()) for grams in (np.unique(one), other)]
+                assert marks[0] & marks[1]
