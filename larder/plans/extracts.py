@@ -2,10 +2,10 @@
 
 Each extracted table is written as a fully quoted CSV snapshot named
 ``<TABLE>_<yyyyMMddHHmmss>.csv`` with its row count and the bounds of its
-bounds column, gathered by an observation while writing, so the table is
-scanned once.  Tables come from any reader: Parquet folders here, or
-``larder.sources.jdbc.table_scan``, which reads a database table in parallel
-ranges of the same bounds column.
+bounds column, gathered by an observation while writing.  Each part of a
+snapshot holds one range of the bounds column, and the parts are written in
+parallel.  Tables come from any reader: Parquet folders here, or
+``larder.sources.jdbc.table_scan``, which asks a database for such ranges.
 """
 
 from __future__ import annotations
@@ -35,9 +35,10 @@ def extract_table(df: DataFrame, table: str, bounds_column: str, extract_time: d
     """Write one snapshot; return (table, snapshot name, rows, min bound, max bound)."""
     name = f"{table}_{extract_time.strftime('%Y%m%d%H%M%S')}.csv"
     obs = Observation(f"extract_{table}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("n"), F.min(bounds_column).alias("lo"),
-                          F.max(bounds_column).alias("hi"))
-    write_csv(observed, f"{out_root}/{name}")
+    # The row hash cuts a value that many rows share into several ranges.
+    ranges = df.repartitionByRange(F.asc_nulls_last(bounds_column), F.xxhash64(*df.columns))
+    write_csv(ranges.observe(obs, F.count(F.lit(1)).alias("n"), F.min(bounds_column).alias("lo"),
+                             F.max(bounds_column).alias("hi")), f"{out_root}/{name}")
     got = obs.get
     return table, name, got["n"], got["lo"], got["hi"]
 

@@ -2,8 +2,9 @@
 
 Landing converts each delivered file to a comma-separated, fully quoted CSV
 snapshot named ``<text before the first dot>_<load time>.csv`` and stamps
-every row with ``SOURCE_ID`` and ``DATA_DATE``.  All snapshots of a run are
-written by one Spark job, one output folder per snapshot.
+every row with ``SOURCE_ID`` and ``DATA_DATE``.  Where files of one run share
+that name, the second and later ones, by file name, are numbered: ``.2.csv``.
+One Spark job writes all snapshots of one header layout, each to its own folder.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from larder.functions.dates import timestamp_text
 from larder.functions.lineage import DATABASE_SOURCE, FILE_SOURCE, stamp_lineage
 from larder.functions.text import snapshot_name
-from larder.session import run_folder
+from larder.session import checkpoint_root, run_folder
 from larder.sinks.csv_files import write_snapshots
 from larder.sources import landing
 from larder.sources.tables import read_table
@@ -52,11 +53,18 @@ def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return out.withColumn("is_latest", F.coalesce(F.col("snapshot_ts") == latest, F.lit(False)))
 
 
-def _file_summary(spark, lines: DataFrame, config: dict) -> DataFrame:
-    recs = landing.records(lines, config)
-    return recs.groupBy("file_id", "file_name", "entity").agg(
+def _file_summary(lines: DataFrame, config: dict, load_time: dt.datetime) -> DataFrame:
+    """One row per configured file with its snapshot's name and its numbers of records and columns, parsed once."""
+    checkpoint_root(lines.sparkSession)
+    files = landing.records(lines, config).groupBy("file_id", "file_name", "entity").agg(
         (F.count(F.lit(1)) - 1).cast("bigint").alias("record_count"),
         F.max(F.when(F.col("record_id") == 1, F.size("fields"))).cast("int").alias("column_count"))
+    stamp = timestamp_text(F.lit(load_time).cast("timestamp"))
+    files = files.withColumn("snapshot_name", snapshot_name(F.col("file_name"), stamp))
+    number = F.row_number().over(Window.partitionBy("snapshot_name").orderBy("file_name", "file_id"))
+    numbered = F.concat(F.regexp_replace("snapshot_name", "csv$", ""), F.col("_number"), F.lit(".csv"))
+    return files.withColumn("_number", number).withColumn(
+        "snapshot_name", F.when(F.col("_number") > 1, numbered).otherwise(F.col("snapshot_name"))).drop("_number").checkpoint()
 
 
 def land_exports(spark: SparkSession, folder: str, load_time: dt.datetime = DEFAULT_LOAD_TIME,
@@ -66,16 +74,17 @@ def land_exports(spark: SparkSession, folder: str, load_time: dt.datetime = DEFA
     lines = read_table(spark, folder, "landing_lines")
     config = {"BRANCH": landing.DELIMITERS["BRANCH"]}
     long = landing.fields_long(lines, config)
-    wide = (long.groupBy("file_name", "record_number").pivot("column_name", list(BRANCH_COLUMNS))
+    wide = (long.groupBy("file_id", "file_name", "record_number").pivot("column_name", list(BRANCH_COLUMNS))
             .agg(F.first("value")))
     for c in BRANCH_COLUMNS:
         if c not in wide.columns:
             wide = wide.withColumn(c, F.lit(None).cast("string"))
-    landed = stamp_lineage(wide.select("file_name", F.col("record_number").cast("int"), *BRANCH_COLUMNS),
+    landed = stamp_lineage(wide.select("file_id", "file_name", F.col("record_number").cast("int"), *BRANCH_COLUMNS),
                            DATABASE_SOURCE, load_time)
-    files = _file_summary(spark, lines, config)
-    write_snapshots(landed, files, list(BRANCH_COLUMNS) + ["SOURCE_ID", "DATA_DATE"], load_time, out_root)
-    return landed
+    files = _file_summary(lines, config, load_time)
+    write_snapshots(landed, files, [*BRANCH_COLUMNS, "SOURCE_ID", "DATA_DATE"], out_root)
+    return landed.drop("file_id")
+    return landed.drop("file_id")
 
 
 def land_flat_files(spark: SparkSession, folder: str, load_time: dt.datetime = DEFAULT_LOAD_TIME,
@@ -91,7 +100,7 @@ def land_flat_files(spark: SparkSession, folder: str, load_time: dt.datetime = D
     lines = read_table(spark, folder, "landing_lines")
     if only_files is not None:
         lines = lines.join(only_files.select("file_id"), "file_id", "left_semi")
-    files = _file_summary(spark, lines, config)
+    files = _file_summary(lines, config, load_time)
     long = landing.fields_long(lines, config)
     # Files of one header layout share a schema; layouts are few, files many.
     headers = (landing.records(lines, config).where(F.col("record_id") == 1)
@@ -104,11 +113,8 @@ def land_flat_files(spark: SparkSession, folder: str, load_time: dt.datetime = D
         wide = (rows.groupBy("file_id", "file_name", "record_number").pivot("column_name", cols)
                 .agg(F.first("value")))
         landed = stamp_lineage(wide, FILE_SOURCE, load_time)
-        write_snapshots(landed, files.join(ids, "file_id", "left_semi"), cols + ["SOURCE_ID", "DATA_DATE"],
-                        load_time, out_root)
-    stamp = timestamp_text(F.lit(load_time).cast("timestamp"))
-    return files.select("file_name", "entity", snapshot_name(F.col("file_name"), stamp).alias("snapshot_name"),
-                        "record_count", "column_count")
+        write_snapshots(landed, files.join(ids, "file_id", "left_semi"), cols + ["SOURCE_ID", "DATA_DATE"], out_root)
+    return files.select("file_name", "entity", "snapshot_name", "record_count", "column_count")
 
 
 LANDED_SCHEMA = ("file_id bigint, file_name string, entity string, snapshot_name string, record_count bigint, "

@@ -224,10 +224,15 @@ def full_daily_run(spark: SparkSession, folder: str) -> DataFrame:
     """Validate and stage, load all lookups, then the daily product and order loads.
 
     Input sizes come from the staging step's counts (every source row is
-    staged or rejected there), so no table is scanned just to count it.
+    staged or rejected there), so no table is scanned just to count it.  The
+    step that fails ends the run, and the audit log keeps its message.
     """
-    wh = _warehouse(spark, "full_daily_run")
-    steps = []
+    return run_all_steps(spark, _warehouse(spark, "full_daily_run"), folder)
+
+
+def run_all_steps(spark: SparkSession, wh: Warehouse, folder: str) -> DataFrame:
+    """The steps of ``full_daily_run`` into the warehouse ``wh``, one row for each step that ran."""
+    steps, started = [], audit.now()
     try:
         counts = validate_and_stage(spark, folder, f"{wh.root}/stage")
         per_table = {r.table_name: r.n for r in counts.groupBy("table_name").agg(F.sum("row_count").alias("n"))
@@ -250,12 +255,10 @@ def full_daily_run(spark: SparkSession, folder: str) -> DataFrame:
             steps.append(("daily_load", "SUCCESS",
                           rows_of("product", "product_name_lookup", "order_details", "order_header", "warehouse"),
                           final))
-    except Exception:
-        done = {s[0] for s in steps}
-        for name in ("validate_and_stage", "load_all_lookups", "daily_load"):
-            if name not in done:
-                steps.append((name, "FAILED", 0, 0))
-                break
+    except Exception as error:
+        failed = ("validate_and_stage", "load_all_lookups", "daily_load")[len(steps)]
+        steps.append((failed, "FAILED", 0, 0))
+        audit.append_failure(spark, wh.audit, failed, None, started, str(error) or repr(error), pipeline="full_daily_run")
     return spark.createDataFrame(steps, "step string, status string, rows_in bigint, rows_out bigint")
 
 

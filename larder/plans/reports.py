@@ -122,17 +122,35 @@ WHERE rank <= 10
 """
 
 
+def rank_in_bands(rows: DataFrame, group: str, value: str, bands: int = 200) -> DataFrame:
+    """Add ``rank``, 1 + how many rows of the same group have a greater value, and ``total``, the group's sum.
+
+    A group's rows are cut into bands at approximate quantiles and ranked within
+    their band, so no task sorts a whole group.  Equal values share a band, so
+    the ranks are exact wherever the cuts lie.  Values must not be NULL.
+    """
+    cuts = [number / bands for number in range(1, bands)]
+    per_group = rows.groupBy(F.col(group).alias("_group")).agg(
+        F.array_distinct(F.percentile_approx(value, cuts)).alias("_cuts"), F.sum(value).alias("total"))
+    banded = (rows.join(per_group, F.col(group).eqNullSafe(F.col("_group")))
+              .withColumn("_band", F.size(F.filter("_cuts", lambda cut: cut > F.col(value)))).drop("_cuts"))
+    sizes = banded.groupBy("_group", "_band").count()
+    above = F.sum("count").over(Window.partitionBy("_group").orderBy("_band")) - F.col("count")
+    offsets = sizes.select(F.col("_group").alias("_of"), F.col("_band").alias("_at"), above.alias("_above"))
+    within = F.rank().over(Window.partitionBy("_group", "_band").orderBy(F.desc(value)))
+    return (banded.withColumn("_rank", within)
+            .join(offsets, F.col("_group").eqNullSafe(F.col("_of")) & (F.col("_band") == F.col("_at")))
+            .withColumn("rank", (F.col("_above") + F.col("_rank")).cast("int"))
+            .select(*rows.columns, "total", "rank"))
+
+
 def retailer_revenue_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Retailers ranked by yearly revenue, with their share of the year."""
     per = (dated_lines(spark, folder)
            .groupBy(F.year("ORDER_DATE").alias("year"), F.col("RETAILER_SITE_CODE").alias("retailer_site_code"))
            .agg(F.sum("REVENUE").cast(MONEY).alias("revenue")))
-    w_year = Window.partitionBy("year")
-    w_rank = Window.partitionBy("year").orderBy(F.col("revenue").desc())
-    return per.select("year", "retailer_site_code", "revenue",
-                      (F.col("revenue").cast("double") / F.sum(F.col("revenue").cast("double")).over(w_year))
-                      .alias("share"),
-                      F.rank().over(w_rank).cast("int").alias("rank"))
+    share = F.col("revenue").cast("double") / F.col("total").cast("double")
+    return rank_in_bands(per, "year", "revenue").select("year", "retailer_site_code", "revenue", share.alias("share"), "rank")
 
 
 RETAILER_RANK_SQL = f"""

@@ -7,10 +7,10 @@ written as an empty quoted value and read back as NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import uuid
+from urllib.parse import unquote
 
-from larder.functions.dates import timestamp_text
-from larder.functions.text import snapshot_name
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "quoteAll": "true",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
@@ -29,21 +29,34 @@ def read_csv(spark: SparkSession, path, schema) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
 
 
-def write_snapshots(rows: DataFrame, files: DataFrame, columns: list, load_time, out_root: str) -> None:
-    """Write each file's rows as its own snapshot folder ``<out_root>/snapshot_name=<name>``.
+def write_snapshots(rows: DataFrame, files: DataFrame, columns: list, out_root: str) -> None:
+    """Write each file's rows as its own snapshot folder ``<out_root>/<snapshot_name>``.
 
-    ``rows`` carries ``file_name``; ``files`` lists every file to land, so a
-    file without data records still gets a snapshot holding its header.
-    Landing a file again under the same name replaces its snapshot.
+    ``files`` lists every file to land by ``file_id`` with its ``snapshot_name``
+    and ``record_count``, and ``rows`` carries ``file_id``; a file without data
+    records still gets a snapshot holding its header.  Snapshots are written
+    aside and moved to their names once complete.  One that is there already
+    stays as it is: delivered files do not change, so landing them again under
+    the same names adds nothing.
     """
-    stamp = timestamp_text(F.lit(load_time).cast("timestamp"))
-    named = rows.withColumn("snapshot_name", snapshot_name(F.col("file_name"), stamp))
+    spark, staged = rows.sparkSession, f"{out_root}/_staged-{uuid.uuid4().hex}"
     picked = [F.col(f"`{c}`") for c in columns]
-    (named.select(*picked, "snapshot_name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .options(**CSV_OPTIONS).partitionBy("snapshot_name").csv(out_root))
-    spark = rows.sparkSession
-    empty_files = files.where(F.col("record_count") == 0).select(
-        snapshot_name(F.col("file_name"), stamp).alias("name")).collect()
-    for row in empty_files:
-        spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns)).coalesce(1).write.mode(
-            "overwrite").options(**CSV_OPTIONS).csv(f"{out_root}/snapshot_name={row.name}")
+    (rows.join(files.select("file_id", "snapshot_name"), "file_id").select(*picked, "snapshot_name")
+     .write.options(**CSV_OPTIONS).partitionBy("snapshot_name").csv(staged))
+    for row in files.where(F.col("record_count") == 0).select("snapshot_name").collect():
+        spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns)).coalesce(1).write.options(
+            **CSV_OPTIONS).csv(f"{staged}/snapshot_name={row.snapshot_name}")
+    _move_partitions(spark, staged, out_root)
+
+
+def _move_partitions(spark: SparkSession, staged: str, out_root: str) -> None:
+    """Move the partition folders of ``staged`` to ``out_root``, named by their values alone; remove ``staged``."""
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    source = new_path(staged)
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.listStatus(source):
+        _, partition, value = status.getPath().getName().partition("=")
+        target = new_path(f"{out_root}/{unquote(value)}")
+        if partition and not fs.exists(target) and not fs.rename(status.getPath(), target):
+            raise OSError(f"cannot move a snapshot to {target}")
+    fs.delete(source, True)

@@ -2,7 +2,8 @@
 
 Snapshots are folders named ``<ENTITY>_<yyyyMMddHHmmss>[_<yyyyMMddHHmmss>...].csv``
 (landing may add its own time to an extracted name) inside a raw-zone folder,
-written by ``larder.sinks.csv_files``.  The entity is matched exactly, so
+written by ``larder.sinks.csv_files``.  Where several files share a name, all
+but the first have a number before ``.csv``.  The entity is matched exactly, so
 ``PRODUCT`` never picks up ``PRODUCT_NAME_LOOKUP`` snapshots, and jobs read
 the latest snapshot unless they ask for all of them.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.sinks.csv_files import read_csv
 
-_SNAPSHOT = re.compile(r"^(?:snapshot_name=)?(.+?)((?:_[0-9]{14})+)\.csv$")
+_SNAPSHOT = re.compile(r"^(.+?)((?:_[0-9]{14})+)(?:\.[0-9]+)?\.csv$")
 
 
 def list_snapshots(spark: SparkSession, root: str, entity: str) -> list[tuple[str, str]]:
@@ -39,5 +40,5 @@ def read_snapshots(spark: SparkSession, root: str, entity: str, schema, latest_o
     snaps = list_snapshots(spark, root, entity)
     if not snaps:
         return spark.createDataFrame([], schema)
-    paths = [snaps[-1][1]] if latest_only else [p for _, p in snaps]
+    paths = [path for time, path in snaps if time == snaps[-1][0] or not latest_only]
     return read_csv(spark, paths, schema)

@@ -50,6 +50,8 @@ def _rank(v):
 
 
 _MONEY = ("unit_cost", "unit_price", "unit_sale_price")
+# Sent to Python as text: pandas turns whole numbers beside NULLs into floats, which round above 2**53.
+_KEYS = ("order_detail_code", "product_number", "retailer_site_code", "branch_code")
 
 
 def _score(row: dict, ties) -> list:
@@ -98,12 +100,12 @@ def _update_order(key, batches, state):
     before = _contribution(lines, header)
     for pdf in batches:
         for rec in pdf.to_dict("records"):
-            row = {k: _plain(v) for k, v in rec.items()}
+            row = {k: int(v) if k in _KEYS and isinstance(v, str) else _plain(v) for k, v in rec.items()}
             if row["_kind"] == "L":
                 if row["order_detail_code"] is None or not all(
                         _positive(row[c]) for c in ("quantity", "unit_cost", "unit_price", "unit_sale_price")):
                     continue
-                k = str(int(row["order_detail_code"]))
+                k = str(row["order_detail_code"])
                 cur = lines.get(k)
                 if cur is None or _score(row, LINE_TIES) > _score(cur, LINE_TIES):
                     lines[k] = {c: row[c] for c in ("data_date",) + LINE_TIES}
@@ -129,6 +131,7 @@ def revenue_stream(lines: DataFrame, headers: DataFrame, out_root: str, checkpoi
     keep_l = ["order_detail_code", "order_number", *LINE_TIES[:-1], "source_id", "data_date"]
     keep_h = ["order_number", *HEADER_TIES[:-1], "source_id", "data_date"]
     both = tagged_union(lines.select(*keep_l), headers.select(*keep_h)).where(F.col("order_number").isNotNull())
+    both = both.withColumns({c: F.col(c).cast("string") for c in _KEYS})
     deltas = both.groupBy("order_number").applyInPandasWithState(
         _update_order, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 

@@ -2,9 +2,11 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from larder.plans import extracts, files
 from larder.sinks.csv_files import read_csv
+from larder.sources import snapshots
 from tests.conftest import data_folder
 
 DELIMS = {"BRANCH": ",", "WAREHOUSE": "|", "RETAILER": ";", "PRODUCT_NAME_LOOKUP": "\t"}
@@ -101,9 +103,9 @@ def test_land_exports_round_trip(spark, tmp_path):
     snaps = sorted(os.listdir(out))
     names = {r.file_name for r in spark.read.parquet(f"{folder}/landing_lines.parquet").collect()
              if r.file_name.startswith("BRANCH_")}
-    assert {f"snapshot_name={n.split('.')[0]}_20250102030405.csv" for n in names} <= set(snaps)
-    back = read_csv(spark, out, ", ".join(f"`{c}` string" for c in files.BRANCH_COLUMNS)
-                    + ", SOURCE_ID string, DATA_DATE timestamp, snapshot_name string")
+    assert {f"{n.split('.')[0]}_20250102030405.csv" for n in names} == set(snaps)
+    back = read_csv(spark, f"{out}/*.csv", ", ".join(f"`{c}` string" for c in files.BRANCH_COLUMNS)
+                    + ", SOURCE_ID string, DATA_DATE timestamp")
     assert back.count() == len(rows)
     # Reordered columns land under their header names.
     first = {(r.file_name, r.record_number): r for r in rows}
@@ -120,6 +122,31 @@ def test_land_flat_files_only_configured(spark, tmp_path):
         assert r.record_count == len(recs)
 
 
+def test_files_that_differ_by_extension_alone_land_apart(spark, tmp_path):
+    """Made-up deliveries: two warehouse files of one moment with different headers, one without records."""
+    texts = {"WAREHOUSE_20250101000000.dat": ["BRANCH_CODE|CITY", "1|Oslo", "2|Rome"],
+             "WAREHOUSE_20250101000000.txt": ["CITY|BRANCH_CODE|NOTE", "Bern|3|x"],
+             "WAREHOUSE_20250102000000.txt": ["CITY|BRANCH_CODE|NOTE"]}
+    rows = [(number, name, place, line) for number, (name, lines) in enumerate(texts.items())
+            for place, line in enumerate(lines, 1)]
+    schema = spark.read.parquet(f"{data_folder('odd')}/landing_lines.parquet").select(
+        "file_id", "file_name", "line_number", "line").schema
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "in" / "landing_lines.parquet"))
+    out = str(tmp_path / "raw")
+    for _ in range(2):  # landing again at the same time adds nothing
+        landed = files.land_flat_files(spark, str(tmp_path / "in"), dt.datetime(2025, 1, 3), out_root=out).collect()
+        assert sorted(os.listdir(out)) == sorted(r.snapshot_name for r in landed)
+        held = {r.file_name: spark.read.option("header", True).csv(f"{out}/{r.snapshot_name}").drop(
+            "SOURCE_ID", "DATA_DATE") for r in landed}
+        for name, (header, *lines) in texts.items():
+            assert held[name].columns == header.split("|")
+            assert sorted("|".join(r) for r in held[name].collect()) == sorted(lines)
+    names = {r.file_name: r.snapshot_name for r in landed}
+    assert names["WAREHOUSE_20250101000000.dat"] == "WAREHOUSE_20250101000000_20250103000000.csv"
+    latest = snapshots.list_snapshots(spark, out, "WAREHOUSE")
+    assert len(latest) == 3
+
+
 def test_landing_restart_lands_each_file_once(spark):
     folder = data_folder("sf0.001")
     rows = files.land_files_restart(spark, folder).collect()
@@ -141,8 +168,10 @@ def test_extract_round_trip(spark, tmp_path):
         assert (row.min_bound, row.max_bound) == tuple(src.agg({col: "min"}).first()) + tuple(
             src.agg({col: "max"}).first())
         back = read_csv(spark, f"{out}/{row.snapshot_name}", src.schema)
+        bounds = back.groupBy(F.input_file_name()).agg(F.min(col), F.max(col)).orderBy(F.min(col)).collect()
+        known = [(low, high) for _, low, high in bounds if low is not None]
+        assert all(high <= low for (_, high), (low, _) in zip(known, known[1:]))  # parts are ranges
         # '' may come back as NULL; compare with empty strings blanked.
-        from pyspark.sql import functions as F
         def blank(df):
             return df.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c)
                                if t == "string" else F.col(c) for c, t in df.dtypes])

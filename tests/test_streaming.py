@@ -120,6 +120,15 @@ def test_revenue_stream_applies_corrections_in_place(spark, tmp_path):
     assert orders.order_source(spark, folder).count() == 3
 
 
+def test_revenue_stream_tells_large_keys_apart(spark, tmp_path):
+    """Neighbouring line keys above 2**53, where floats round."""
+    root, line = str(tmp_path), LINES[2]
+    lines = [(2**60 + n, *line[1:]) for n in range(3)] + [(None, *line[1:])]
+    revenue.revenue_stream(_feed(spark, lines, LINE_SCHEMA, f"{root}/fl"), _feed(spark, HEADERS, HEADER_SCHEMA, f"{root}/fh"),
+                           f"{root}/out", f"{root}/ck").awaitTermination()
+    assert [r.revenue for r in revenue.monthly_revenue(spark, f"{root}/out").collect()] == [D("12.00")]
+
+
 def test_late_rows_pass_the_dedupe_stream_once(spark, tmp_path):
     """The feed's last file holds a row landed long before the others, and a repeat of a stored one."""
     root = str(tmp_path)
