@@ -43,7 +43,7 @@ class Block(NamedTuple):
     @classmethod
     def read(cls, ids: bytes, components: bytes) -> Block:
         own = np.frombuffer(ids, np.int64)
-        return cls(own, np.frombuffer(components, np.float32).reshape(-1, len(own)).astype(np.float64))
+        return cls(own, np.frombuffer(components, np.float64).reshape(-1, len(own)))
 
 
 def vector_blocks(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -61,7 +61,7 @@ def vector_blocks(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
                 matrix = flat.reshape(-1, length)
                 own = ids.take(rows)
                 usable = np.isfinite(matrix).all(axis=1) & own.is_valid().to_numpy(zero_copy_only=False)
-                matrix = np.floor(scale * matrix[usable]).astype(np.float32)
+                matrix = np.floor(scale * matrix[usable])
                 own = own.fill_null(0).to_numpy()[usable]
                 for start in range(0, len(own), BLOCK_ROWS):
                     part = slice(start, start + BLOCK_ROWS)
