@@ -14,7 +14,8 @@ source misses its target by half the size of one document at most.  Random numbe
 reruns agree.
 
 NULL and empty texts have size 0 and are taken once at most.  Rows that agree
-in every column are counted first and share their copies evenly.
+in every column are counted first and share their copies evenly.  Long texts
+count as any other, and an empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -76,7 +77,7 @@ def exchange(held: Column, other: Column) -> Column:
 def round_shares(items: DataFrame) -> DataFrame:
     """Settle ``p`` of every item as 0 or 1, keeping the sum of ``size * p`` of each source.
 
-    ``items`` has ``source``, ``key`` (a hash that tells items apart), ``size``
+    ``items`` has ``source``, ``key`` (hashes that tell items apart), ``size``
     above 0 and ``p`` between 0 and 1; the result adds no column.
     """
     fields = ["size", "key", "p"]
@@ -110,9 +111,11 @@ def round_shares(items: DataFrame) -> DataFrame:
 
 
 def row_key(docs: DataFrame) -> Column:
-    """A hash over all columns, equal for equal rows only."""
-    return F.xxhash64(*[F.to_json(F.struct(name)) if kind.startswith("map") else F.col(name)
-                        for name, kind in docs.dtypes])
+    """Two 64-bit hashes over all columns, equal for equal rows only.  NULLs count, though hashes skip them."""
+    values = [F.to_json(F.struct(name)) if kind.startswith(("map", "array", "struct")) else F.col(name)
+              for name, kind in docs.dtypes]
+    nulls = F.array(*[value.isNull() for value in values])
+    return F.struct(F.xxhash64(nulls, *values).alias("one"), F.xxhash64(F.lit(1), nulls, *values).alias("other"))
 
 
 def mixing_plan(docs: DataFrame, *keep: str, text: str = "text", source: str = "source") -> DataFrame:
@@ -142,9 +145,9 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source") -> DataFram
     """The mix itself: each row of ``docs`` as often as it is taken."""
     plan = mixing_plan(docs, text=text, source=source).where("copies > 0").select(
         F.col("key").alias("_key"), F.col("rows").alias("_rows"), F.col("copies").alias("_copies"))
-    taken = docs.withColumn("_key", row_key(docs)).join(plan, "_key")
+    taken = docs.select(F.struct("*").alias("_doc"), row_key(docs).alias("_key")).join(plan, "_key")
     once = taken.where("_rows = 1").unionByName(taken.where("_rows > 1").dropDuplicates(["_key"]))
-    return once.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    return once.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("_doc.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
