@@ -15,7 +15,8 @@ Over all strings of a text, the expected share of wrong dismissals is held at
 tests are surer, get more of the error allowance.
 
 NULL and empty texts have no spans.  Positions count code points from 0, ends
-are exclusive.  Repeated rows are scanned alike, and columns of the input named
+are exclusive.  Texts of any length are scanned whole, in time about linear in
+their length and matches.  An empty table gives an empty one.  Repeated rows are scanned alike, and columns of the input named
 like a result column are replaced.
 """
 
@@ -23,7 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from larder.llm.text import bind
+from larder.llm.text import bind, chunks, running
 from larder.sources.tables import read_table
 
 ASSIGNMENT = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -45,21 +46,15 @@ REDACTED = "[secret]"
 
 def matches(text: Column, pattern: str) -> Column:
     """Leftmost matches that do not overlap, each with ``start``, ``end`` and ``found``."""
-    def placed(gaps: Column) -> Column:
-        none = F.filter(F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("found"))),
-                        lambda _: F.lit(False))
-        return F.aggregate(
-            F.zip_with(gaps, F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                       lambda gap, found: F.struct(F.length(gap).alias("gap"), found.alias("found"))),
-            F.struct(F.lit(0).alias("at"), none.alias("spans")),
-            lambda acc, m: F.when(m["found"].isNull(), acc).otherwise(F.struct(
-                (acc["at"] + m["gap"] + F.length(m["found"])).alias("at"),
-                F.concat(acc["spans"], F.array(F.struct(
-                    (acc["at"] + m["gap"]).alias("start"), (acc["at"] + m["gap"] + F.length(m["found"])).alias("end"),
-                    m["found"].alias("found")))).alias("spans"))))["spans"]
+    def placed(pieces: Column) -> Column:
+        ends = running(F.transform(pieces, lambda p: p["length"]), lambda a, b: a + b)
+        return F.zip_with(pieces, ends, lambda p, end: F.struct(
+            (end - F.length(p["found"])).alias("start"), end.alias("end"), p["found"].alias("found")))
 
+    pieces = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                        lambda gap, found: F.struct((F.length(gap) + F.length(found)).alias("length"), found.alias("found")))
     nothing = F.array().cast("array<struct<start:int,end:int,found:string>>")
-    return F.when(text.rlike(pattern), bind(F.split(text, pattern, -1), placed)).otherwise(nothing)
+    return F.when(text.rlike(pattern), bind(F.filter(pieces, lambda p: p["found"].isNotNull()), placed)).otherwise(nothing)
 
 
 def upper_tail(z: Column) -> Column:
@@ -102,11 +97,34 @@ def randomness(string: Column) -> Column:
     return bind(alphabet, coded)
 
 
+def outside(found: Column, known: Column) -> Column:
+    """The spans of ``found`` that share no character with the ``known`` ones, which are ordered by their starts."""
+    def kept(case: Column) -> Column:
+        def clear(m: Column) -> Column:
+            # Halving finds how many known spans start before this one ends.
+            def halve(range_: Column, _: Column) -> Column:
+                middle = F.shiftright(range_["low"] + range_["high"], 1)
+                before = F.get(case["starts"], middle) < m["end"]
+                return (F.when(range_["low"] >= range_["high"], range_)
+                        .when(before, F.struct((middle + 1).alias("low"), range_["high"].alias("high")))
+                        .otherwise(F.struct(range_["low"].alias("low"), middle.alias("high"))))
+
+            steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(case["starts"]) + 1)).cast("int"))
+            number = F.aggregate(steps, F.struct(F.lit(0).alias("low"), F.size(case["starts"]).alias("high")), halve)["low"]
+            return (number == 0) | (F.get(case["ends"], number - 1) <= m["start"])
+
+        return F.filter(found, clear)
+
+    starts, ends = (F.transform(known, lambda k: k[name]) for name in ("start", "end"))
+    case = F.struct(starts.alias("starts"), running(ends, F.greatest).alias("ends"))
+    return F.when((F.size(known) == 0) | (F.size(found) == 0), found).otherwise(bind(case, kept))
+
+
 def random_strings(text: Column, known: Column) -> Column:
     """Long strings and parts of paths outside the ``known`` spans that the tests do not dismiss."""
-    eligible = F.filter(F.concat(matches(text, LONG_STRING), matches(text, PATH_PART)), lambda m: (
-        m["found"].rlike("[A-Za-z]")
-        & ~F.exists(known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))))
+    lettered = F.filter(F.concat(matches(text, LONG_STRING), matches(text, PATH_PART)),
+                        lambda m: m["found"].rlike("[A-Za-z]"))
+    eligible = bind(lettered, lambda found: outside(found, known))
 
     def judged(found: Column) -> Column:
         mean = F.aggregate(found, F.lit(0.0), lambda total, m: total + F.length(m["found"])) / F.size(found)
@@ -150,15 +168,23 @@ def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
 def redact_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every secret in the text replaced by ``REDACTED``."""
     whole = F.col("_doc")[text]
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def cut(acc: Column, s: Column) -> Column:
-        before = F.substring(whole, acc["at"] + 1, s["start"] - acc["at"])
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.when(s["start"] < acc["at"], acc["out"]).otherwise(
-            F.concat(acc["out"], before, F.lit(REDACTED))).alias("out"))
 
-    rest = F.aggregate(F.col("all_spans"), start, cut,
-                       lambda acc: F.concat(acc["out"], F.substring(whole, acc["at"] + 1, F.length(whole))))
+    def kept(ends: Column) -> Column:
+        """What lies between the spans, in order; ``ends`` is how far the spans reach so far."""
+        pieces = F.transform(F.col("all_spans"), lambda s, i: F.struct(
+            F.when(i == 0, 0).otherwise(F.get(ends, i - 1)).alias("start"), s["start"].alias("end")))
+        last = F.struct(F.element_at(ends, -1).alias("start"), F.length(whole).alias("end"))
+        return F.concat(F.filter(pieces, lambda p: p["start"] <= p["end"]), F.array(last))
+
+    def cut(pieces: Column) -> Column:
+        """The pieces' texts, taken from the part of the text that holds them all."""
+        first = pieces[0]["start"]
+        part = F.substring(whole, first + 1, F.element_at(pieces, -1)["end"] - first)
+        return bind(part, lambda own: F.transform(pieces, lambda p: F.substring(own, p["start"] - first + 1, p["end"] - p["start"])))
+
+    reached = running(F.transform("all_spans", lambda s: s["end"]), F.greatest)
+    texts = bind(bind(reached, kept), lambda pieces: F.flatten(F.transform(chunks(pieces), cut)))
+    rest = F.array_join(texts, REDACTED)
     clean = F.when(F.size("all_spans") == 0, whole).otherwise(rest)
     scanned = scan_secrets(docs.select(F.struct("*").alias("_doc"), F.col(text).alias("text")), "text")
     return scanned.select(*[clean.alias(c) if c == text else F.col("_doc")[c].alias(c) for c in docs.columns])

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, functions as F
 
 SPACES = r"[\x20\x09-\x0D]+"
+CHUNK = 64
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -18,6 +19,30 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def chunks(values: Column) -> Column:
+    """A non-empty array cut into arrays of ``CHUNK`` values, the last one shorter."""
+    last = F.floor((F.size(values) - 1) / CHUNK).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(values, i * CHUNK + 1, F.lit(CHUNK)))
+
+
+def running(values: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Every result on the way of folding a non-empty array with the associative ``step``.
+
+    Appending to an array copies it, so values are folded within chunks first
+    and the chunks' results after that.
+    """
+    def fold(own: Column) -> Column:
+        return F.aggregate(F.slice(own, F.lit(2), F.size(own)), F.array(own[0]), lambda done, value: F.concat(
+            done, F.array(step(F.element_at(done, -1), value))))
+
+    def connected(parts: Column) -> Column:
+        return bind(fold(F.transform(parts, lambda part: F.element_at(part, -1))), lambda before: F.flatten(F.transform(
+            parts, lambda part, i: F.when(i == 0, part).otherwise(
+                F.transform(part, lambda value: step(F.get(before, i - 1), value))))))
+
+    return bind(F.transform(chunks(values), fold), connected)
+
+
 def words(text: Column) -> Column:
     """The words of a text in order, an empty array for NULL."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")

@@ -29,6 +29,21 @@ def test_top_k_equals_brute_force(spark):
     assert got == want
 
 
+def test_scores_of_large_components_are_exact(spark):
+    table = spark.createDataFrame([(0, [65536 + 1 / 256]), (1, [1 / 256])], "vec_id long, embedding array<double>")
+    assert topk_search.top_k(table, F.col("vec_id") == 0).first()["score"] == 2**24 + 1
+    assert topk_search.top_k(table.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_rows_that_differ_in_their_nulls_are_mixed_apart(spark):
+    rows = [(1, "a b", "en", None, [1, None]), (1, "a b", None, "en", [1, None]), (1, "a b", None, "en", [None, 1])]
+    docs = spark.createDataFrame(rows, "_key long, text string, lang string, source string, _copies array<int>")
+    assert docs.select(mixing.row_key(docs)).distinct().count() == 3
+    taken = mixing.mix(docs)
+    assert taken.columns == docs.columns and {str(tuple(r)) for r in taken.collect()} <= set(map(str, rows))
+    assert taken.count() == mixing.mixing_plan(docs).agg(F.sum("copies")).first()[0]
+
+
 def test_mix_meets_its_targets(spark):
     rows, docs = documents(spark, 300)
     plan = mixing.mixing_plan(docs, "doc_id").collect()
