@@ -4,7 +4,7 @@ A rule names a host, covering its subdomains, and the start of a path; the
 longest rule that fits decides.  Addresses without a rule are searched for
 unwanted terms with one Aho-Corasick pass over the whole address, its query and
 fragment included.  A term counts only between characters other than ASCII letters and digits.  One strict term,
-or ``SOFT_NEEDED`` different soft ones, block the address.
+or ``SOFT_NEEDED`` different soft ones of the same topic, block the address.
 
 Addresses without ``://`` have an empty host and path and fit no rule, but are
 searched like others.  NULL addresses are allowed.  Repeated rows are judged alike.  Columns of the input
@@ -14,6 +14,7 @@ named like a result column are replaced.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import lru_cache
 
 import pandas as pd
@@ -25,33 +26,29 @@ RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/"
          ("net/es/", "block"), ("net/fr/", "block"))
 # By topic: terms that block an address alone, and those that also have harmless uses.
 TOPICS = {
-    "sex": ("""adult adults anal bdsm blowjob boobs bukkake camgirl camgirls camsex creampie cumshot deepthroat dildo
-               ecchi erotic erotica erotik erotico erotique escort escorts femdom fetish fuck fucking futanari gangbang
-               handjob hentai hookers hookup horny incest masturbation milf milfs nsfw nude
+    "sex": ("""anal bdsm blowjob boobs bukkake camgirl camgirls camsex creampie cumshot deepthroat dildo
+               ecchi erotic erotica erotik erotico erotique femdom fetish fuck fucking futanari gangbang
+               handjob hentai hookers horny incest masturbation milf milfs nsfw nude
                nudes nudity nudist orgasm orgy porn porno pornos pornography pornstar pornstars pussy rule34 sex sexcam
                sexcams sexchat sexe sexkontakte sexo sexshop sexting sextoy sextoys sexvideo sexvideos sexy shemale slut
-               sluts striptease stripper strippers swingers threesome upskirt voyeur webcamsex whore xxx xxxx""",
-            """amateur ass babe babes busty cam cams chat dating dick flirt girls hardcore hot kinky lingerie live mature
-               naked naughty singles teen teens tits toys uncensored virgin webcam wives"""),
+               sluts striptease swingers threesome upskirt voyeur webcamsex whore xxx xxxx""",
+            """adult adults amateur ass babe babes busty cam cams dating dick escort escorts flirt girls hardcore hookup hot
+               kinky lingerie naked naughty singles stripper strippers teen teens tits uncensored webcam wives"""),
     "gambling": ("""baccarat betting blackjack bookie bookies bookmaker bookmakers casino casinos gamble gambling
-                    gluecksspiel jackpots pokies roulette slots slotmachine slotmachines sportsbook sportwetten sportsbetting
+                    gluecksspiel jackpots pokies roulette slotmachine slotmachines sportsbook sportwetten sportsbetting
                     togel apuestas tragaperras""",
-                 "bet bets bingo bonus deposit dice jackpot lottery lotto odds poker slot spins wager win winner"),
+                 "bet bets bingo bonus deposit dice free jackpot lottery lotto odds poker slot slots spins wager win winner"),
     "drugs": ("""cialis kamagra levitra oxycontin phentermine sildenafil tadalafil tramadol viagra xanax""",
-              """buy cannabis cheap diet discount erection kush order penis pharmacy pill pills potency prescription
-                 steroids valium weed weightloss"""),
+              "cannabis cheap erection kush penis pill pills potency steroids valium weed weightloss"),
     "money": ("""cashadvance getrichquick payday paydayloan paydayloans""",
-              """advance borrow cash credit crypto debt earn fast forex guaranteed instant investment lender loan loans
-                 money profit quick rich signals"""),
-    "piracy": ("""crackz cracked keygen keygens nulled serialz warez""",
-               "crack download free full hack hacked mp3 serial torrent torrents unlocked"),
-    "counterfeits": ("""fakewatches replicas""",
-                     "bags designer fake handbags jerseys louis luxury outlet replica rolex vuitton watches wholesale"),
+              "borrow cash crypto earn fast forex guaranteed instant lender loan loans quick rich signals"),
+    "piracy": ("""crackz keygen keygens nulled serialz warez""",
+               "crack cracked hack hacked mp3 serial torrent torrents unlocked"),
+    "counterfeits": ("fakewatches",
+                     "fake handbags jerseys louis outlet replica replicas rolex vuitton watches"),
     "advertising": ("""adserver clickbait popunder popunders""",
-                    "ads affiliate backlinks banner clicks popup promo spam traffic"),
+                    "ads affiliate backlinks banner clicks popup promo spam"),
 }
-STRICT_TERMS = tuple(term for strict, _ in TOPICS.values() for term in strict.split())
-SOFT_TERMS = tuple(term for _, soft in TOPICS.values() for term in soft.split())
 SOFT_NEEDED = 2
 
 ADDRESS = re.compile(r"://([^/?#]*)([^?#]*)", re.DOTALL)
@@ -73,30 +70,36 @@ def fitting_rule(host: str, path: str, rules: dict[str, list[tuple[str, str]]])
 
 
 @lru_cache(maxsize=4)
-def automaton(strict: tuple[str, ...], soft: tuple[str, ...], soft_needed: int):
-    """An Aho-Corasick automaton whose terms carry their weight; a total of ``soft_needed`` blocks."""
+def automaton(topics: tuple[tuple[str, str], ...], soft_needed: int):
+    """An Aho-Corasick automaton over the strict and soft terms of each topic, with each term's weight by topic."""
     import ahocorasick
 
+    weights: dict[str, dict[int, int]] = {}
+    for topic, (strict, soft) in enumerate(topics):
+        for terms, weight in ((soft, 1), (strict, soft_needed)):
+            for term in terms.split():
+                weights.setdefault(term, {})[topic] = weight
     built = ahocorasick.Automaton()
-    for terms, weight in ((soft, 1), (strict, soft_needed)):
-        for term in terms:
-            built.add_word(term, (term, weight))
+    for term, by_topic in weights.items():
+        built.add_word(term, (term, by_topic))
     built.make_automaton()
     return built
 
 
 def term_weight(address: str, terms) -> int:
-    """The summed weights of the different terms that stand alone in an address."""
-    found = set()
+    """The highest sum, over the topics, of the weights of the different terms that stand alone in an address."""
+    found = {}
     inside = lambda at: 0 <= at < len(address) and address[at].isascii() and address[at].isalnum()
-    for end, (term, weight) in terms.iter(address):
+    for end, (term, by_topic) in terms.iter(address):
         if not inside(end + 1) and not inside(end - len(term)):
-            found.add((term, weight))
-    return sum(weight for _, weight in found)
+            found[term] = by_topic
+    sums = Counter()
+    for by_topic in found.values():
+        sums.update(by_topic)
+    return max(sums.values(), default=0)
 
 
-def judge_urls(pages: DataFrame, url: str = "url", rules=RULES, strict=STRICT_TERMS, soft=SOFT_TERMS,
-               soft_needed: int = SOFT_NEEDED) -> DataFrame:
+def judge_urls(pages: DataFrame, url: str = "url", rules=RULES, topics=TOPICS, soft_needed: int = SOFT_NEEDED) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` (NULL where none fits) and ``verdict``."""
     by_host: dict[str, list[tuple[str, str]]] = {}
     for rule, verdict in rules:
@@ -105,7 +108,7 @@ def judge_urls(pages: DataFrame, url: str = "url", rules=RULES, strict=STRICT_TE
 
     @F.pandas_udf("host string, path string, rule string, verdict string")
     def judged(urls: pd.Series) -> pd.DataFrame:
-        terms = automaton(tuple(strict), tuple(soft), soft_needed)
+        terms = automaton(tuple(topics.values()), soft_needed)
         rows = []
         for address in urls:
             host, path = split_address(address)
