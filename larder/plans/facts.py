@@ -26,23 +26,26 @@ def line_of_code(lines: DataFrame, columns: list[str]) -> DataFrame:
         "ORDER_DETAIL_CODE", "line.*")
 
 
-def returns_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the returns fact from the written sales fact, write it and read it back.
+def link_returns(returns: DataFrame, sales: DataFrame, reasons: DataFrame) -> DataFrame:
+    """Returns with the keys of their sales line and reason, and their refund.
 
     Returns whose order line is unknown stay, without its keys and value.
     """
     from_line = ["ORDER_NUMBER", "ORDER_KEY", "PRODUCT_KEY", "RETAILER_KEY", "WAREHOUSE_KEY"]
-    returns = latest_returns(spark, folder).withColumnRenamed("order_detail_code", "ORDER_DETAIL_CODE")
-    returned = sales_fact(spark, folder).join(returns.select("ORDER_DETAIL_CODE").distinct(), "ORDER_DETAIL_CODE", "left_semi")
-    reasons = load_dim_return_reason(spark, folder).select(
-        F.col("RETURN_REASON_CODE").alias("return_reason_code"), "RETURN_REASON_KEY")
-    fact = returns.join(line_of_code(returned, [*from_line, "UNIT_SALE_PRICE"]), "ORDER_DETAIL_CODE", "left").join(
-        reasons, "return_reason_code", "left")
-    path = f"{run_folder(spark, 'returns_fact')}/returns_fact"
-    fact.select(
+    returns = returns.withColumnRenamed("order_detail_code", "ORDER_DETAIL_CODE")
+    returned = sales.join(returns.select("ORDER_DETAIL_CODE").distinct(), "ORDER_DETAIL_CODE", "left_semi")
+    reasons = reasons.select(F.col("RETURN_REASON_CODE").alias("return_reason_code"), "RETURN_REASON_KEY")
+    return returns.join(line_of_code(returned, [*from_line, "UNIT_SALE_PRICE"]), "ORDER_DETAIL_CODE", "left").join(
+        reasons, "return_reason_code", "left").select(
         F.col("return_code").alias("RETURN_CODE"), "ORDER_DETAIL_CODE", *from_line, "RETURN_REASON_KEY",
         F.col("return_date").alias("RETURN_DATE"), F.col("return_quantity").alias("RETURN_QUANTITY"),
-        (F.col("return_quantity") * F.col("UNIT_SALE_PRICE")).cast("decimal(29,2)").alias("REFUND")).write.parquet(path)
+        (F.col("return_quantity") * F.col("UNIT_SALE_PRICE")).cast("decimal(29,2)").alias("REFUND"))
+
+
+def returns_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the returns fact from the written sales fact, write it and read it back."""
+    path = f"{run_folder(spark, 'returns_fact')}/returns_fact"
+    link_returns(latest_returns(spark, folder), sales_fact(spark, folder), load_dim_return_reason(spark, folder)).write.parquet(path)
     return spark.read.parquet(path)
 
 

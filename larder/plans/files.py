@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from larder.functions.dates import timestamp_text
+from larder.functions.dates import strict_date, timestamp_text
 from larder.functions.lineage import DATABASE_SOURCE, FILE_SOURCE, stamp_lineage
 from larder.functions.text import snapshot_name
 from larder.session import checkpoint_root, run_folder
@@ -53,6 +53,31 @@ def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return out.withColumn("is_latest", F.coalesce(F.col("snapshot_ts") == latest, F.lit(False)))
 
 
+def profile_delivered_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """What every column of each delivered entity holds, and the type that reads it without loss.
+
+    Records are parsed once and stored.  Equal values of a column are counted
+    together before anything looks at them, so a common value costs no more than a rare one.
+    """
+    stored = f"{run_folder(spark, 'profile_delivered_columns')}/records"
+    landing.records(read_table(spark, folder, "landing_lines")).write.parquet(stored)
+    recs, column = spark.read.parquet(stored), ["entity", "column_name"]
+    per_file = recs.groupBy("file_id", "entity").agg(
+        F.max(F.when(F.col("record_id") == 1, F.col("fields"))).alias("header"), F.count_if(F.col("record_id") > 1).alias("records"))
+    sizes = per_file.select("entity", "records", F.explode(F.array_distinct("header")).alias("column_name")).groupBy(*column).agg(
+        F.count("*").alias("files"), F.sum("records").alias("records"))
+    value = F.col("value")
+    values = landing.named_fields(recs).where(value.isNotNull()).groupBy(*column, "value").agg(F.count("*").alias("times"))
+    same = lambda typed: F.coalesce(typed.cast("string") == value, F.lit(False))
+    found = values.groupBy(*column).agg(
+        F.sum("times").alias("filled"), F.count("*").alias("distinct_values"), F.max(F.length("value")).alias("max_length"),
+        F.every(same(value.try_cast("bigint"))).alias("whole"), F.every(same(strict_date(value))).alias("dates"))
+    proposed = F.when(F.col("filled").isNull(), "unknown").when(F.col("whole"), "bigint").when(F.col("dates"), "date").otherwise("string")
+    return sizes.join(found, column, "left").select(
+        *column, "files", "records", F.coalesce("filled", F.lit(0)).alias("filled"),
+        F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"), "max_length", proposed.alias("proposed_type"))
+
+
 def _file_summary(lines: DataFrame, config: dict, load_time: dt.datetime) -> DataFrame:
     """One row per configured file with its snapshot's name and its numbers of records and columns, parsed once."""
     checkpoint_root(lines.sparkSession)
@@ -84,7 +109,6 @@ def land_exports(spark: SparkSession, folder: str, load_time: dt.datetime = DEFA
     files = _file_summary(lines, config, load_time)
     write_snapshots(landed, files, [*BRANCH_COLUMNS, "SOURCE_ID", "DATA_DATE"], out_root)
     return landed.drop("file_id")
-    return landed.drop("file_id")
 
 
 def land_flat_files(spark: SparkSession, folder: str, load_time: dt.datetime = DEFAULT_LOAD_TIME,

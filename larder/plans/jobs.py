@@ -267,15 +267,18 @@ def run_all_steps(spark: SparkSession, wh: Warehouse, folder: str) -> DataFrame:
 
 def sales_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One row per current order line with its dimensions' surrogate keys and revenue (lazy)."""
-    lines = current_lines(spark, folder)
-    order_keys = current_rows(order_dimension(spark, folder)).select("ORDER_DETAIL_CODE", "ORDER_NUMBER",
-                                                                     "ORDER_KEY")
-    product, _ = product_dimension(spark, folder)
-    products = product.select("PRODUCT_NUMBER", "PRODUCT_KEY")
-    retailers = load_dim_retailer(spark, folder).select(F.col("RETAILER_SITE_CODE"), "RETAILER_KEY")
-    warehouses = load_dim_warehouse(spark, folder).select(F.col("BRANCH_CODE").alias("_branch"), "WAREHOUSE_KEY")
-    methods = load_dim_order_method(spark, folder).select(F.col("METHOD_CODE").alias("ORDER_METHOD_CODE"),
-                                                          "METHOD_KEY")
+    return link_sales(current_lines(spark, folder), order_dimension(spark, folder), product_dimension(spark, folder)[0],
+                      load_dim_retailer(spark, folder), load_dim_warehouse(spark, folder), load_dim_order_method(spark, folder))
+
+
+def link_sales(lines: DataFrame, orders: DataFrame, products: DataFrame, retailers: DataFrame, warehouses: DataFrame,
+               methods: DataFrame) -> DataFrame:
+    """Current lines with the surrogate keys that the given dimensions have for them."""
+    order_keys = current_rows(orders).select("ORDER_DETAIL_CODE", "ORDER_NUMBER", "ORDER_KEY")
+    products = products.select("PRODUCT_NUMBER", "PRODUCT_KEY")
+    retailers = retailers.select("RETAILER_SITE_CODE", "RETAILER_KEY")
+    warehouses = warehouses.select(F.col("BRANCH_CODE").alias("_branch"), "WAREHOUSE_KEY")
+    methods = methods.select(F.col("METHOD_CODE").alias("ORDER_METHOD_CODE"), "METHOD_KEY")
     # The line-level join is on the line key (no skew); the dimension joins
     # are on keys where one product or retailer holds a tenth of all lines, so
     # those dimensions are broadcast once their size is checked.

@@ -1,4 +1,4 @@
-"""The dashboard's sales cube, and products that are often ordered together."""
+"""The dashboard's sales cube, products that are often ordered together, and what drives yearly growth."""
 
 from __future__ import annotations
 
@@ -116,3 +116,45 @@ SELECT product_a, product_b, orders_both, a.n AS orders_a, d.n AS orders_b,
        orders_both::DOUBLE * (SELECT count(DISTINCT ORDER_NUMBER) FROM h) / (a.n::DOUBLE * d.n) AS lift
 FROM b JOIN c a ON a.p = product_a JOIN c d ON d.p = product_b
 """
+
+
+def yoy_growth_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's revenue growth over a year, split into units, prices, and products gained and lost.
+
+    A product's month is compared with its month a year earlier by giving every
+    month's sums to both months they concern, so no join is needed.
+    """
+    month = month_start(F.col("ORDER_DATE"))
+    sold = dated_lines(spark, folder).groupBy(F.col("PRODUCT_NUMBER").alias("product"), month.alias("sold_in")).agg(
+        F.sum("QUANTITY").alias("units"), F.sum("REVENUE").cast(MONEY).alias("revenue"))
+    sides = F.array(F.struct(F.col("sold_in").alias("month"), F.lit(True).alias("now")),
+                    F.struct(F.add_months("sold_in", 12).alias("month"), F.lit(False).alias("now")))
+    now, before = F.col("now"), ~F.col("now")
+    compared = sold.select("product", "units", "revenue", F.inline(sides)).groupBy("product", "month").agg(
+        F.max(F.when(now, F.col("units"))).alias("units"), F.max(F.when(now, F.col("revenue"))).alias("revenue"),
+        F.max(F.when(before, F.col("units"))).alias("old_units"), F.max(F.when(before, F.col("revenue"))).alias("old_revenue"))
+    at_old_price = F.col("units") * F.col("old_revenue").cast("double") / F.col("old_units")
+    money = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast(MONEY)
+    effect = lambda value: F.coalesce(F.sum(value), F.lit(0.0))
+    return compared.groupBy("month").agg(
+        F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("old_revenue").cast(MONEY).alias("prev_year_revenue"),
+        money(F.when(F.col("old_revenue").isNull(), F.col("revenue"))).alias("gained"),
+        money(F.when(F.col("revenue").isNull(), -F.col("old_revenue"))).alias("lost"),
+        effect(at_old_price - F.col("old_revenue").cast("double")).alias("volume_effect"),
+        effect(F.col("revenue").cast("double") - at_old_price).alias("price_effect"),
+    ).where("revenue is not null and prev_year_revenue is not null")
+
+
+GROWTH_DRIVERS_SQL = f"""
+WITH p AS (SELECT date_trunc('month', ORDER_DATE)::DATE AS month, coalesce(PRODUCT_NUMBER, -1) AS product,
+                  sum(QUANTITY)::DOUBLE AS units, sum(QUANTITY * UNIT_SALE_PRICE) AS revenue
+           FROM ({CURRENT_LINES_SQL}) WHERE ORDER_DATE IS NOT NULL GROUP BY 1, 2),
+old AS (SELECT (month + INTERVAL 12 MONTH)::DATE AS month, product, units, revenue FROM p)
+SELECT month, sum(p.revenue) AS revenue, sum(old.revenue) AS prev_year_revenue,
+       coalesce(sum(p.revenue) FILTER (old.product IS NULL), 0) AS gained,
+       coalesce(-sum(old.revenue) FILTER (p.product IS NULL), 0) AS lost,
+       coalesce(sum((p.units - old.units) * (old.revenue::DOUBLE / old.units)), 0) AS volume_effect,
+       coalesce(sum((p.revenue::DOUBLE / p.units - old.revenue::DOUBLE / old.units) * p.units), 0) AS price_effect
+FROM p FULL JOIN old USING (month, product)
+GROUP BY 1 HAVING count(p.product) > 0 AND count(old.product) > 0
+"""

@@ -7,6 +7,8 @@ table is a single scan; reports add one aggregation each.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Observation, Window, functions as F
 
 from larder.functions.dates import month_start, strict_trimmed_date
@@ -536,3 +538,66 @@ FROM {child} c
 
 
 REFERENTIAL_INTEGRITY_SQL = "\nUNION ALL\n".join(_reference_sql(*ref) for ref in REFERENCES)
+
+
+WORKLIST_KEYS = {"order_header": "order_number", "order_details": "order_detail_code", "product": "product_number",
+                 "returned_item": "return_code"}
+
+
+def _rejected_keys(spark: SparkSession, folder: str, table: str, key: str) -> DataFrame:
+    """Keys of a table whose newest rejected row has no accepted row at its side or after it."""
+    reason, rejected = F.col(quality.REASON), F.col(quality.REASON).isNotNull()
+    # A key has few reasons, so the second step gathers a handful of rows even where NULL keys abound.
+    by_reason = tagged_table(spark, folder, table).groupBy(F.col(key).cast("bigint").alias("business_key"), reason).agg(
+        F.count("*").alias("rows"), F.min("data_date").alias("first"), F.max("data_date").alias("last"))
+    per_key = by_reason.groupBy("business_key").agg(
+        F.sum(F.when(rejected, F.col("rows"))).alias("rejected_rows"),
+        F.min(F.when(rejected, F.col("first"))).alias("first_rejected"),
+        F.max(F.when(rejected, F.col("last"))).alias("last_rejected"),
+        F.max(F.when(~rejected, F.col("last"))).alias("last_accepted"),
+        F.collect_list(F.when(rejected, F.struct("last", reason.alias("reason")))).alias("reasons"))
+    newest = F.filter("reasons", lambda row: row["last"] == F.col("last_rejected"))
+    return per_key.where("last_rejected is not null and (last_accepted is null or last_accepted < last_rejected)").select(
+        F.lit(table.upper()).alias("table_name"), "business_key",
+        F.when(F.col("last_accepted").isNull(), "missing").otherwise("outdated").alias("state"),
+        F.array_min(F.transform(newest, lambda row: row["reason"])).alias("reject_reason"),
+        "rejected_rows", "first_rejected", "last_rejected", "last_accepted")
+
+
+def reject_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, order lines, products and returns to correct at the source: their newest data was rejected."""
+    return reduce(DataFrame.unionByName, [_rejected_keys(spark, folder, *table) for table in WORKLIST_KEYS.items()])
+
+
+REJECT_WORKLIST_SQL = """
+WITH t AS (
+  SELECT 'ORDER_HEADER' AS table_name, order_number AS business_key, data_date, CASE
+      WHEN order_date IS NULL THEN 'DATE ORDER_DATE invalid/NULL'
+      WHEN retailer_name IS NULL THEN 'RETAILER_NAME is NULL'
+      WHEN order_number IS NULL THEN 'PK ORDER_NUMBER is NULL' END AS r FROM order_header
+  UNION ALL
+  SELECT 'ORDER_DETAILS', order_detail_code, data_date, CASE
+      WHEN unit_sale_price IS NULL OR unit_sale_price <= 0 THEN 'UNIT_SALE_PRICE is NULL/<=0'
+      WHEN unit_price IS NULL OR unit_price <= 0 THEN 'UNIT_PRICE is NULL/<=0'
+      WHEN unit_cost IS NULL OR unit_cost <= 0 THEN 'UNIT_COST is NULL/<=0'
+      WHEN quantity IS NULL OR quantity <= 0 THEN 'QUANTITY is NULL/<=0'
+      WHEN order_number IS NULL THEN 'FK ORDER_NUMBER is NULL'
+      WHEN order_detail_code IS NULL THEN 'PK ORDER_DETAIL_CODE is NULL' END FROM order_details
+  UNION ALL
+  SELECT 'PRODUCT', product_number, data_date, CASE
+      WHEN discontinued_date IS NULL THEN 'DATE DISCONTINUED_DATE invalid/NULL'
+      WHEN introduction_date IS NULL THEN 'DATE INTRODUCTION_DATE invalid/NULL'
+      WHEN product_number IS NULL THEN 'PK PRODUCT_NUMBER is NULL' END FROM product
+  UNION ALL
+  SELECT 'RETURNED_ITEM', return_code, data_date, CASE
+      WHEN order_detail_code IS NULL THEN 'FK ORDER_DETAIL_CODE is NULL'
+      WHEN return_code IS NULL THEN 'PK RETURN_CODE is NULL' END FROM returned_item),
+g AS (SELECT *, max(data_date) FILTER (r IS NOT NULL) OVER k AS last_rejected,
+             max(data_date) FILTER (r IS NULL) OVER k AS last_accepted
+      FROM t WINDOW k AS (PARTITION BY table_name, business_key))
+SELECT table_name, business_key, CASE WHEN last_accepted IS NULL THEN 'missing' ELSE 'outdated' END AS state,
+       min(r) FILTER (data_date = last_rejected) AS reject_reason, count(r) AS rejected_rows,
+       min(data_date) FILTER (r IS NOT NULL) AS first_rejected, last_rejected, last_accepted
+FROM g WHERE last_rejected IS NOT NULL AND (last_accepted IS NULL OR last_accepted < last_rejected)
+GROUP BY table_name, business_key, last_rejected, last_accepted
+"""

@@ -102,7 +102,11 @@ def records(lines: DataFrame, delimiters: dict = DELIMITERS) -> DataFrame:
 
 def fields_long(lines: DataFrame, delimiters: dict = DELIMITERS) -> DataFrame:
     """One row per data record and header column: file, record number, column name, value."""
-    recs = records(lines, delimiters)
+    return named_fields(records(lines, delimiters))
+
+
+def named_fields(recs: DataFrame) -> DataFrame:
+    """The fields of parsed ``records`` under their names; see ``fields_long``."""
     headers = recs.where(F.col("record_id") == 1).select("file_id", F.col("fields").alias("_header"))
     data = recs.where(F.col("record_id") > 1)
     joined = lookup_join(data, headers, "file_id", "inner")

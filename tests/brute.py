@@ -89,12 +89,16 @@ class _Latest:
         return None if v is None else v[1]
 
 
-def order_dimension(lines, headers, warehouses):
-    """The order dimension after loading every landing day of accepted lines in order."""
+def order_dimension(lines, headers, warehouses, whole_source=False):
+    """The order dimension after loading every landing day of accepted lines in order.
+
+    With ``whole_source`` each day on which anything lands is loaded, and compares every line known by then.
+    """
+    landed = {r["data_date"].date() for rows in (lines, headers, warehouses) for r in rows}
     lines = sorted(accepted_lines(lines), key=lambda r: r["data_date"])
     headers = sorted(accepted_headers(headers), key=lambda r: r["data_date"])
     warehouses = sorted(warehouses, key=lambda r: r["data_date"])
-    days = sorted({r["data_date"].date() for r in lines})
+    days = sorted(landed if whole_source else {r["data_date"].date() for r in lines})
     cur_lines = _Latest(lambda r: (r["order_detail_code"], r["order_number"]), LINE_FIELDS)
     cur_heads = _Latest(lambda r: r["order_number"], HEADER_FIELDS)
     cur_wh = _Latest(lambda r: r["branch_code"], WAREHOUSE_FIELDS)
@@ -114,9 +118,9 @@ def order_dimension(lines, headers, warehouses):
                     touched.add(k)
                 pos[name] += 1
         source = []
-        for k in touched:
+        for k in cur_lines.best if whole_source else touched:
             ln = cur_lines.get(k)
-            if ln["data_date"].date() != d:
+            if ln["data_date"].date() != d and not whole_source:
                 continue
             h = cur_heads.get(ln["order_number"])
             if h is None:

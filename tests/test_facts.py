@@ -2,7 +2,7 @@ from itertools import combinations
 
 import pytest
 
-from larder.plans import facts, sales_analysis as sales, strict_staging
+from larder.plans import facts, sales_analysis as sales, strict_staging, validation
 from larder.plans.jobs import sales_fact
 from tests.compare import assert_same
 from tests.conftest import data_folder, duck_for
@@ -10,6 +10,8 @@ from tests.conftest import data_folder, duck_for
 CASES = [
     (sales.sales_cube, sales.SALES_CUBE_SQL),
     (sales.products_bought_together, sales.PRODUCT_PAIRS_SQL),
+    (sales.yoy_growth_drivers, sales.GROWTH_DRIVERS_SQL),
+    (validation.reject_worklist, validation.REJECT_WORKLIST_SQL),
     (facts.reconcile_lines_to_fact, facts.LINE_OUTCOMES_SQL),
     (facts.monthly_stock_ledger, facts.STOCK_LEDGER_SQL),
     (strict_staging.strict_staging_run, strict_staging.STRICT_STAGING_SQL),

@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from larder.plans import extracts, files
 from larder.sinks.csv_files import read_csv
 from larder.sources import snapshots
+from tests import brute
 from tests.conftest import data_folder
 
 DELIMS = {"BRANCH": ",", "WAREHOUSE": "|", "RETAILER": ";", "PRODUCT_NAME_LOOKUP": "\t"}
@@ -177,3 +179,25 @@ def test_extract_round_trip(spark, tmp_path):
                                if t == "string" else F.col(c) for c, t in df.dtypes])
         assert blank(back).exceptAll(blank(src)).count() == 0
         assert blank(src).exceptAll(blank(back)).count() == 0
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_column_profile_matches_the_parsed_values(spark, folder_name):
+    folder, held, in_files = data_folder(folder_name), {}, {}
+    for row in files.parse_delimited_files(spark, folder).collect():
+        column = (row.entity, row.column_name)
+        held.setdefault(column, []).append(row.value)
+        in_files.setdefault(column, set()).add(row.file_id)
+
+    def proposed(values):
+        whole = lambda v: re.fullmatch("0|-?[1-9][0-9]*", v) and -2 ** 63 <= int(v) < 2 ** 63
+        kinds = {"bigint": whole, "date": brute.strict_date}
+        return next((kind for kind, fits in kinds.items() if all(map(fits, values))), "string") if values else "unknown"
+
+    found = files.profile_delivered_columns(spark, folder).collect()
+    assert held.keys() <= {(r.entity, r.column_name) for r in found}
+    for row in found:
+        column = (row.entity, row.column_name)
+        filled = [v for v in held.get(column, ()) if v is not None]
+        assert row.files >= len(in_files.get(column, ()))
+        assert row[3:] == (len(held.get(column, ())), len(filled), len(set(filled)), max(map(len, filled), default=None), proposed(filled))
