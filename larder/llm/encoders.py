@@ -19,6 +19,8 @@ from itertools import chain
 from unicodedata import normalize
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 REMEMBERED_WORDS = 1_000_000
 LONG_WORD = 100
@@ -100,10 +102,48 @@ class IdEncoder(WordEncoder):
         self.tokenizer = Tokenizer.from_str(model.decode())
         self.dtype = id_type(self.tokenizer.get_vocab_size())
         self.word_end = json.loads(model)["model"].get("end_of_word_suffix")
+        self.drops_space = not self.tokenizer.encode(" \n", add_special_tokens=False).ids
         self.at_border = np.zeros(self.tokenizer.get_vocab_size(), bool)
         for token, number in self.tokenizer.get_vocab().items():
             self.at_border[number] = token.endswith(self.word_end) if self.word_end else token.startswith(SPACE)
 
+    def encode(self, texts):
+        """One value for each text; NULL counts as empty.
+
+        Arrow splits the texts, numbers their distinct words and lines up the
+        words' ids, so Python handles each distinct word once.
+        """
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        known, cut = self.known, [(text or "").partition(" ") for text in texts]
+        firsts = self.encode_parts([first for first, _, _ in cut], False)
+        rests = pa.array([rest if gap else None for _, gap, rest in cut], pa.large_string())
+        split = pc.split_pattern(pc.replace_substring(rests, "\n", " ") if self.drops_space else rests, " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [word for word in distinct if word not in known]
+        plain = [word for word in new if word and word == word.strip() and word[-1] != "▁"]
+        known.update(dict.fromkeys(new))
+        known.update(zip(plain, self.encode_words(plain)))
+        if self.drops_space:
+            known[""] = b""
+        ids = pa.array(map(known.__getitem__, distinct), pa.large_binary()).take(words.indices)
+        borders = split.offsets.to_numpy()
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[borders].tolist() if len(ids) else [0] * len(borders)
+        packed = memoryview(ids.buffers()[2] or b"")
+        unsafe = np.diff(np.append(0, np.cumsum(ids.is_null().to_numpy(zero_copy_only=False)))[borders]).tolist()
+        values = []
+        for text, (head, gap, _), first, start, end, gaps in zip(texts, cut, firsts, ends, ends[1:], unsafe):
+            if gaps or head[-1:].isspace() or head[-1:] == "▁" or gap and not head:
+                start, *rest = parts_of(text)
+                values.append(b"".join([*self.encode_parts([start], False), *self.encode_parts(rest, True)]))
+            else:
+                values.append(first + packed[start:end])
+        for word in new:
+            if len(word) > LONG_WORD:
+                del known[word]
+        return values
+
     def encode_parts(self, parts, after_gap):
         encoded = self.tokenizer.encode_batch_fast([" " + p for p in parts] if after_gap else parts,
                                                    add_special_tokens=False)
@@ -137,9 +177,6 @@ class IdEncoder(WordEncoder):
         packed, edges = ids.tobytes(), (edges * ids.itemsize).tolist()
         return [packed[start:end] for start, end in zip(edges, edges[1:])]
 
-    def join(self, values):
-        return b"".join(values)
-
 
 class LengthEncoder(WordEncoder):
     """Numbers of tokens by a sentence-piece model, which itself puts a space before a text."""
@@ -177,8 +214,6 @@ def length_encoder(model: bytes) -> LengthEncoder:
 
 def byte_slices(texts, limit: int = 4_000_000):
     """Consecutive ``(start, stop)`` row ranges of an Arrow string column with about ``limit`` bytes each."""
-    import pyarrow.compute as pc
-
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < len(ends):
