@@ -22,6 +22,7 @@ from larder.sources.tables import read_table
 SYMBOLS = "[#*$%&|<>]"
 SAMPLE_SHARE = 0.01
 SAMPLE_ROWS = 500
+TRIES = 3
 
 
 def measures(text: Column, tokens: Column) -> dict[str, Column]:
@@ -61,16 +62,25 @@ def rule_order(docs: DataFrame, text: str = "text", share: float = SAMPLE_SHARE,
 
     The sample holds at most ``rows`` rows and only steers the order.
     """
-    column = F.col(text)
-    sample = docs.select(text).sample(share, seed=1).limit(rows).cache()
-    total = sample.count()
-    ranked = []
-    for name in rules(column, column, measures(column, column)) if total else ():
-        start = time.perf_counter()
-        rejected = sample.agg(F.count_if(rejection(column, [name]))).first()[0]
-        ranked.append((rejected / (time.perf_counter() - start), name))
+    # Every rule reads the words, so splitting the texts is no rule's cost; nor is starting a job.
+    sample = docs.select(F.col(text).alias("text")).sample(share, seed=1).limit(rows).withColumn("words", words(F.col("text"))).cache()
+    column, tokens = F.col("text"), F.col("words")
+    rejecting = rules(column, tokens, measures(column, tokens))
+    rejected = sample.agg(*[F.count_if(rejects).alias(name) for name, rejects in rejecting.items()]).first().asDict()
+    base = scan_seconds(sample, F.size(tokens) < 0) if any(rejected.values()) else 0
+    cost = {name: max(scan_seconds(sample, rejecting[name]) - base, base / 20) for name, n in rejected.items() if n}
     sample.unpersist()
-    return [name for _, name in sorted(ranked, reverse=True)]
+    return sorted(rejected, key=lambda name: rejected[name] / cost[name] if name in cost else 0, reverse=True)
+
+
+def scan_seconds(sample: DataFrame, condition: Column) -> float:
+    """The time to ask ``condition`` of every row; the fastest try is the one that other work disturbed least."""
+    scan, times = sample.agg(F.count_if(condition)), []
+    for _ in range(TRIES):
+        start = time.perf_counter()
+        scan.collect()
+        times.append(time.perf_counter() - start)
+    return min(times)
 
 
 def cascade(rejecting: dict[str, Column], order: list[str]) -> Column:
@@ -88,11 +98,12 @@ def rejection(text: Column, order: list[str]) -> Column:
 
 def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with the measures, ``base_failed`` and ``kept``."""
-    column, tokens = F.col(text), F.col("_words")
-    measured = docs.withColumn("_words", words(column)).withColumns(measures(column, tokens))
+    held = "_" + max([*docs.columns, "words"], key=len)  # longer than any column's name
+    column, tokens = F.col(text), F.col(held)
+    measured = docs.withColumn(held, words(column)).withColumns(measures(column, tokens))
     m = {name: F.col(name) for name in measures(column, tokens)}
     rejected = cascade(rules(column, tokens, m), rule_order(docs, text))
-    return measured.withColumns({"base_failed": base_failed(m), "kept": ~rejected}).drop("_words")
+    return measured.withColumns({"base_failed": base_failed(m), "kept": ~rejected}).drop(held)
 
 
 def keep_good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
