@@ -1,12 +1,15 @@
 """Exact nearest-vector search by inner product, pruned dimension block by dimension block.
 
 Vectors are scaled to integers and stored in blocks of vertical layout, one
-row of a matrix for each dimension.  A query adds up its products with a block
-of candidates a few dimensions at a time.  What the dimensions still to come
-can add is bounded by the remaining masses, the lengths of both vectors' rests;
-candidates that cannot reach the query's ``k`` best any more are dropped, and
-the arrays are compacted to the others.  All queries meet all candidates, in
-blocks of bounded size, so the result is exact.
+row of a matrix for each dimension.  Some queries at once add up their products
+with a block of candidates a few dimensions at a time.  What the dimensions still
+to come can add is bounded by the remaining masses, the lengths of both vectors'
+rests; candidates that cannot reach any of these queries' ``k`` best any more are
+dropped, and the arrays are compacted to the others.
+
+Every group of query blocks meets every group of candidate blocks once, so the
+result is exact.  The groups have a bounded size, and what a task holds does not
+grow with the table.
 
 Vectors that are NULL or hold NULL, NaN or an infinite component, and rows
 without an id, take no part.  Vectors of different lengths are not compared.
@@ -29,9 +32,12 @@ from larder.sources.tables import read_table
 SCALE = 256
 BLOCK_ROWS = 4096
 BLOCK_DIMENSIONS = 16
+QUERY_GROUP = 64  # blocks
+CANDIDATE_GROUP = 128
+QUERIES_AT_ONCE = 128
 
-BLOCK = "block string, dimensions int, ids binary, components binary"
-FOUND = "query string, query_id long, vec_id long, score long"
+BLOCK = "block long, dimensions int, kind string, ids binary, components binary"
+FOUND = "query long, query_id long, vec_id long, score long"
 
 
 class Block(NamedTuple):
@@ -41,9 +47,15 @@ class Block(NamedTuple):
     components: np.ndarray
 
     @classmethod
-    def read(cls, ids: bytes, components: bytes) -> Block:
-        own = np.frombuffer(ids, np.int64)
-        return cls(own, np.frombuffer(components, np.float64).reshape(-1, len(own)))
+    def read(cls, row: dict) -> Block:
+        own = np.frombuffer(row["ids"], np.int64)
+        return cls(own, np.frombuffer(row["components"], row["kind"]).reshape(-1, len(own)).astype(np.float64))
+
+
+def smallest_kind(matrix: np.ndarray) -> str:
+    """The smallest type that holds these whole numbers."""
+    highest = np.abs(matrix).max(initial=0)
+    return "<i2" if highest < 1 << 15 else "<i4" if highest < 1 << 31 else "<f8"
 
 
 def vector_blocks(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -66,11 +78,12 @@ def vector_blocks(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
                 for start in range(0, len(own), BLOCK_ROWS):
                     part = slice(start, start + BLOCK_ROWS)
                     number += 1
-                    name = f"{TaskContext.get().partitionId()}-{number}"
+                    kind = smallest_kind(matrix[part])
                     yield pa.RecordBatch.from_pydict({
-                        "block": [name], "dimensions": pa.array([length], pa.int32()),
+                        "block": [(TaskContext.get().partitionId() << 32) + number],
+                        "dimensions": pa.array([length], pa.int32()), "kind": [kind],
                         "ids": [own[part].astype(np.int64).tobytes()],
-                        "components": [np.ascontiguousarray(matrix[part].T).tobytes()]})
+                        "components": [np.ascontiguousarray(matrix[part].T).astype(kind).tobytes()]})
 
     return vectors.mapInArrow(blocks, BLOCK)
 
@@ -81,58 +94,44 @@ def remaining_masses(components: np.ndarray) -> np.ndarray:
     return np.sqrt(np.cumsum(squares[::-1], axis=0)[::-1])
 
 
-def best_of(query: np.ndarray, masses: np.ndarray, candidates: np.ndarray, candidate_masses: np.ndarray,
-            usable: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and scores of the candidates that may be among the ``k`` best and reach ``floor``."""
-    alive, scores = usable, np.zeros(len(usable))
-    for number, start in enumerate(range(0, len(query), BLOCK_DIMENSIONS)):
+def best_of(queries: np.ndarray, masses: np.ndarray, candidates: np.ndarray, candidate_masses: np.ndarray,
+            floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the candidates that may reach the floor of one of the queries, and their scores for each query."""
+    alive, scores = np.arange(candidates.shape[1]), np.zeros((queries.shape[1], candidates.shape[1]))
+    for number, start in enumerate(range(0, len(queries), BLOCK_DIMENSIONS)):
         dims = slice(start, start + BLOCK_DIMENSIONS)
-        block = candidates[dims] if len(alive) == candidates.shape[1] else candidates[dims][:, alive]
-        scores = scores + query[dims] @ block
-        if number + 1 < len(masses):
-            margin = masses[number + 1] * candidate_masses[number + 1][alive] + 1
-            if len(alive) > k:
-                floor = max(floor, np.partition(scores - margin, -k)[-k])
-            kept = scores + margin >= floor
-        else:
-            if len(alive) > k:
-                floor = max(floor, np.partition(scores, -k)[-k])
-            kept = scores >= floor
-        alive, scores = alive[kept], scores[kept]
+        scores += queries[dims].T @ candidates[dims]
+        if number + 1 < len(masses) and np.isfinite(floors).all():
+            margin = np.outer(masses[number + 1], candidate_masses[number + 1, alive]) + 1
+            kept = (scores + margin >= floors[:, None]).any(axis=0)
+            if 2 * kept.sum() < len(kept):
+                alive, scores, candidates = alive[kept], scores[:, kept], candidates[:, kept]
     return alive, scores
 
 
-def search(pairs: DataFrame, k: int) -> DataFrame:
-    """The best candidates of each query within each task, from pairs of query and candidate blocks."""
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, queries, best = None, None, []
-
-        def answers():
-            rows = [(f"{name}-{i}", queries.ids[i], *row) for i, own in enumerate(best) for row in own]
-            columns = list(zip(*rows)) or [[]] * 4
-            types = (pa.string(), pa.int64(), pa.int64(), pa.int64())
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                              names=["query", "query_id", "vec_id", "score"])
-
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["query_block"] != name:
-                    if name is not None:
-                        yield answers()
-                    name, queries = row["query_block"], Block.read(row["query_ids"], row["query_components"])
-                    masses, best = remaining_masses(queries.components), [[] for _ in queries.ids]
-                others = Block.read(row["ids"], row["components"])
-                other_masses = remaining_masses(others.components)
-                for i, own in enumerate(queries.ids):
-                    floor = best[i][-1][1] if len(best[i]) == k else -np.inf
-                    at, scores = best_of(queries.components[:, i], masses[:, i], others.components, other_masses,
-                                         np.flatnonzero(others.ids != own), k, floor)
-                    new = zip(others.ids[at].tolist(), scores.astype(np.int64).tolist())
-                    best[i] = sorted([*best[i], *new], key=lambda pair: (-pair[1], pair[0]))[:k]
-        if name is not None:
-            yield answers()
-
-    return pairs.mapInArrow(found, FOUND)
+def search(candidates: list[Block], queries: Block, k: int) -> list[list[tuple[int, int]]]:
+    """Ids and scores of the ``k`` best candidates of each query, best first."""
+    best, floors = [[] for _ in queries.ids], np.full(len(queries.ids), -np.inf)
+    masses = remaining_masses(queries.components)
+    for others in candidates:
+        other_masses = remaining_masses(others.components)
+        for start in range(0, len(best), QUERIES_AT_ONCE):
+            part = slice(start, start + QUERIES_AT_ONCE)
+            alive, scores = best_of(queries.components[:, part], masses[:, part], others.components, other_masses, floors[part])
+            reached = scores >= floors[part, None]
+            for i in np.flatnonzero(reached.any(axis=1)):
+                at = np.flatnonzero(reached[i])
+                at = at[others.ids[alive[at]] != queries.ids[start + i]]
+                own = scores[i, at]
+                if len(at) > k:
+                    first = np.lexsort((others.ids[alive[at]], -own))[:k]
+                    at, own = at[first], own[first]
+                new = zip(others.ids[alive[at]].tolist(), own.astype(np.int64).tolist())
+                found = sorted([*best[start + i], *new], key=lambda pair: (-pair[1], pair[0]))[:k]
+                best[start + i] = found
+                if len(found) == k:
+                    floors[start + i] = found[-1][1]
+    return best
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
@@ -141,17 +140,33 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     ``vectors`` has an id and an array column; a row with the query's own id is
     no candidate, and ties go to the smaller id.
     """
+    def found(left: pa.Table, right: pa.Table) -> pa.Table:
+        candidates, rows = [Block.read(row) for row in left.to_pylist()], []
+        for row in right.to_pylist() if candidates else ():
+            queries = Block.read(row)
+            for i, own in enumerate(search(candidates, queries, k)):
+                rows += [(row["block"] * BLOCK_ROWS + i, queries.ids[i], *pair) for pair in own]
+        columns = list(zip(*rows)) or [[]] * 4
+        return pa.table([pa.array(c, pa.int64()) for c in columns], names=["query", "query_id", "vec_id", "score"])
+
     name, components = vectors.columns
     asked = vectors.where(is_query).dropDuplicates([name, components])
-    query_blocks = vector_blocks(asked.repartition(-(-asked.count() // BLOCK_ROWS) or 1))
-    parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    candidates = vector_blocks(vectors).withColumn("part", F.pmod(F.hash("block"), F.lit(parts)))
-    spread = query_blocks.select(
-        F.col("block").alias("query_block"), "dimensions", F.col("ids").alias("query_ids"),
-        F.col("components").alias("query_components"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
-    found = search(spread.join(candidates, ["part", "dimensions"]), k)
+    query_blocks = -(-asked.count() // BLOCK_ROWS) or 1
+    query_groups = -(-query_blocks // QUERY_GROUP)
+    groups = max(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                 -(-vectors.count() // (BLOCK_ROWS * CANDIDATE_GROUP)))
+
+    def placed(blocks: DataFrame, own: str, number: int, other: str, others: int) -> DataFrame:
+        """Each block in a group of its own side, once for each group of the other side."""
+        return blocks.withColumn(own, F.pmod(F.xxhash64("block"), F.lit(number))).withColumn(
+            other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))))
+
+    cell = ["candidates", "queries", "dimensions"]
+    candidates = placed(vector_blocks(vectors), "candidates", groups, "queries", query_groups)
+    queries = placed(vector_blocks(asked.repartition(query_blocks)), "queries", query_groups, "candidates", groups)
+    best = candidates.groupBy(*cell).cogroup(queries.select(*candidates.columns).groupBy(*cell)).applyInArrow(found, FOUND)
     order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 

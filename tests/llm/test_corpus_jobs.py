@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +36,18 @@ def test_scores_of_large_components_are_exact(spark):
     assert topk_search.top_k(table.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_search_in_several_groups_of_queries(spark, monkeypatch):
+    monkeypatch.setattr(topk_search, "QUERY_GROUP", 1)
+    vectors = np.random.default_rng(3).integers(-40, 40, (9000, 20))
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": range(9000), "embedding": (vectors / 256).tolist()})).repartition(3)
+    got = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in topk_search.top_k(table, F.lit(True), 3).collect()}
+    scores = vectors @ vectors.T
+    for query in range(0, 9000, 90):
+        others = sorted((-int(score), other) for other, score in enumerate(scores[query]) if other != query)[:3]
+        assert [got[query, rank] for rank in (1, 2, 3)] == [(other, -score) for score, other in others]
+    assert len(got) == 27000
+
+
 def test_rows_that_differ_in_their_nulls_are_mixed_apart(spark):
     rows = [(1, "a b", "en", None, [1, None]), (1, "a b", None, "en", [1, None]), (1, "a b", None, "en", [None, 1])]
     docs = spark.createDataFrame(rows, "_key long, text string, lang string, source string, _copies array<int>")
