@@ -29,19 +29,20 @@ LINE_KEY = ("order_detail_code", "order_number")
 HISTORY_JOB = "load_complete_order_history"
 
 
-def spans(rows: DataFrame, keys: tuple[str, ...], period: Column) -> DataFrame:
+def spans(rows: DataFrame, keys: tuple[str, ...], period: Column, cluster_by: tuple[str, ...] | None = None) -> DataFrame:
     """The newest row of each key and landing period, and the periods from which and up to which it holds.
 
     ``UNTIL`` is the first period in which it no longer holds, NULL for the newest row.
+    ``cluster_by`` places the rows for a later join, as in ``latest_per_key``.
     """
-    newest = latest_per_key(rows.withColumn(SINCE, period), [*keys, SINCE])
+    newest = latest_per_key(rows.withColumn(SINCE, period), [*keys, SINCE], cluster_by=cluster_by)
     return newest.withColumn(UNTIL, F.lead(SINCE).over(Window.partitionBy(*keys).orderBy(SINCE)))
 
 
 def line_spans(spark: SparkSession, folder: str, period: Column) -> DataFrame:
     """Order lines with their order's header, for every span in which neither changed."""
-    lines = spans(accepted_rows(spark, folder, "order_details"), LINE_KEY, period).drop("source_id", "data_date")
-    headers = spans(accepted_rows(spark, folder, "order_header"), ("order_number",), period).select(
+    lines = spans(accepted_rows(spark, folder, "order_details"), LINE_KEY, period, ("order_number",)).drop("source_id", "data_date")
+    headers = spans(accepted_rows(spark, folder, "order_header"), ("order_number",), period, ("order_number",)).select(
         "order_number", strict_trimmed_date(F.col("order_date")).alias("order_date"), "order_close_date", "branch_code",
         F.col(SINCE).alias("_h_since"), F.col(UNTIL).alias("_h_until"))
     both = lines.join(headers, "order_number").withColumns(

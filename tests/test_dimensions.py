@@ -2,6 +2,7 @@ import datetime as dt
 
 import pytest
 
+from larder.operators import scd2
 from larder.plans import dimensions as dims
 from tests import brute
 from tests.compare import assert_rows_equal, rows_of_spark
@@ -38,3 +39,11 @@ def _n(v):
 def _sort(row):
     from tests.compare import _sort_key
     return _sort_key(row)
+
+
+def test_order_lines_are_placed_once(spark, sf0001):
+    """Lines and headers move once each, to their order, on the way to the versions of the order dimension."""
+    events = dims.order_events(spark, sf0001)
+    rows = scd2._ordered_rows(dims.empty_order_dim(spark), events, dims.ORDER)
+    plan = scd2._folded_versions(rows, dims.ORDER)._jdf.queryExecution().executedPlan().toString()
+    assert plan.lower().count("exchange hashpartitioning(order_") == 2
