@@ -1,17 +1,17 @@
 """Linking documents whose sets of word n-grams overlap, by vertical partitioning.
 
-N-grams are compared as 64-bit hashes.  Their global order puts rare ones
-first, by a table of counters over the whole corpus whose size is fixed.  Two
-n-grams may share a counter; that costs time, never a link.
+N-grams are compared as 64-bit hashes.
 
 *Candidates.*  Two sets that must have nearly all in common differ in few
 n-grams.  If the n-grams are cut into more fragments than that, some fragment is
 the same in both, and chance hardly ever makes a whole fragment equal.  Sets that
 need less in common have too many fragments for that, with too little in each.
-They share one of the first n-grams of both, if as many are taken as a linked set
-may lack, and one more.  A passage that many documents quote is not rare, so it
-links none, unless they hold little else.  Either way documents that share
-nothing need no comparison, and those that do form families.
+They share one of the rarest n-grams of both, if as many are taken as a linked set
+may lack, and one more.  To count them, the n-grams of the whole corpus are dealt
+by ranges of their hashes, a few bytes each; two that agree in those bytes cost
+time, never a link.  An n-gram that no other text has links none, so most texts
+without a near copy drop out here.  Either way documents that share nothing need
+no comparison, and those that do form families.
 
 *Overlaps.*  Within a family, documents that share none of their rarest n-grams
 are set aside.  The n-grams that at least two of the others have are cut into
@@ -36,6 +36,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from larder.llm.components import linked_components
+from larder.operators.joins import lookup_join
 from larder.session import run_folder
 from larder.sources.tables import read_table
 
@@ -48,6 +49,10 @@ BLOCK_CHARACTERS = 8_000_000
 FRAGMENT_WIDTH = 4096
 COUNTER_BITS = 22
 COUNTERS_A_ROW = 4096
+RANGE_BITS = 10
+BATCH_TEXTS = 1 << 16
+
+DEALT = "batch long, range long, owners binary, grams binary, counts binary, keys binary, sizes binary"
 
 MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
@@ -108,23 +113,99 @@ def frequency_classes(rows: DataFrame) -> np.ndarray:
     return classes.ravel()
 
 
-def rare_marks(grams: np.ndarray, percent: int, classes: np.ndarray) -> np.ndarray:
-    """Hashes of a set's rarest n-grams, such that linked sets have one in common.
+def packed_row(batch: int, number: int, **arrays: np.ndarray) -> dict:
+    return {"batch": batch, "range": number, **{name: values.tobytes() for name, values in arrays.items()}}
+
+
+def packed_batch(rows: list[dict]) -> pa.RecordBatch:
+    types = [pa.int64()] * 2 + [pa.binary()] * 5
+    names = ["batch", "range", "owners", "grams", "counts", "keys", "sizes"]
+    return pa.RecordBatch.from_arrays([pa.array([row.get(name) for row in rows], kind) for name, kind in zip(names, types)],
+                                      names=names)
+
 
-    They differ between ranges of sizes; a set near a range's upper end takes
-    part in the next one too.
+def unpacked(column: pa.ChunkedArray, kind: str) -> list[np.ndarray]:
+    return [np.frombuffer(value, kind) for value in column.to_pylist()]
+
+
+def deal_ngrams(texts: DataFrame, width: int) -> DataFrame:
+    """The n-grams of each batch of texts, one row for each range of hashes, and a row with the texts' keys and set sizes."""
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        number = TaskContext.get().partitionId() << 32
+        for batch in (batch.slice(start, BATCH_TEXTS) for batch in batches for start in range(0, batch.num_rows, BATCH_TEXTS)):
+            number += 1
+            keys, places = np.unique(batch.column("key").to_numpy(), return_index=True)
+            column = batch.column("text")
+            sets = [ngrams(column[int(i)].as_py(), width) for i in places]
+            sizes = np.array(list(map(len, sets)), np.int64)
+            grams = np.concatenate([*sets, np.array([], np.uint64)])
+            order = np.argsort(grams)
+            owners, grams = np.repeat(np.arange(len(keys), dtype=np.uint16), sizes)[order], grams[order]
+            ranges = (grams >> np.uint64(64 - RANGE_BITS)).astype(np.int64)
+            rest = (grams >> np.uint64(32 - RANGE_BITS)).astype(np.uint32)
+            starts = np.flatnonzero(np.r_[True, ranges[1:] != ranges[:-1]]) if len(ranges) else np.array([], np.int64)
+            rows = [packed_row(number, int(ranges[start]), owners=owners[start:end], grams=rest[start:end])
+                    for start, end in zip(starts, np.append(starts[1:], len(ranges)))]
+            yield packed_batch([*rows, packed_row(number, -number, keys=keys, sizes=sizes)])
+
+    return texts.mapInArrow(dealt, DEALT)
+
+
+def shared_ngrams(table: pa.Table) -> pa.Table:
+    """Of the n-grams in a range, those that several texts have, with their number; other rows as they are."""
+    if table["range"][0].as_py() < 0:
+        return table
+    number, grams = table["range"][0].as_py(), unpacked(table["grams"], np.uint32)
+    _, inverse, counts = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
+    counts = np.split(counts[inverse].astype(np.uint32), np.cumsum(list(map(len, grams)))[:-1])
+    rows = [packed_row(batch, number, owners=own[count > 1], grams=gram[count > 1], counts=count[count > 1])
+            for batch, own, gram, count in zip(table["batch"].to_pylist(), unpacked(table["owners"], np.uint16), grams, counts)
+            if (count > 1).any()]
+    return pa.Table.from_batches([packed_batch(rows)])
+
+
+def rare_marks(owners: np.ndarray, grams: np.ndarray, counts: np.ndarray, sizes: np.ndarray,
+               percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each set's rarest n-grams and the sets they belong to, such that linked sets have one in common.
+
+    Given are the n-grams that sets have in common with others, and the sizes of
+    the whole sets.  The marks differ between ranges of sizes; a set near a
+    range's upper end takes part in the next one too.
     """
-    size, found, upper = len(grams), [], 1
-    if not size:
-        return grams
-    taken = rare_size(size, percent)
-    ordered = (classes[counter_of(grams)].astype(np.uint64) << np.uint64(56)) | (grams & np.uint64((1 << 56) - 1))
-    rarest = np.partition(ordered, taken - 1)[:taken]
-    while upper <= size * 100 // percent:
-        upper = max(upper + 1, int(upper * RARE_RANGE))
-        if size < upper:
-            found.append(scramble(rarest + scramble(np.array([upper], np.uint64))))
-    return np.concatenate(found)
+    order = np.lexsort((grams, counts, owners))
+    owners, grams = owners[order], grams[order]
+    shared = np.bincount(owners, minlength=len(sizes))
+    # The n-grams that no other set has are the rarest of all.
+    wanted = rare_size(sizes, percent) - (sizes - shared)
+    rarest = np.arange(len(owners)) - (np.cumsum(shared) - shared)[owners] < wanted[owners]
+    owners, grams = owners[rarest], grams[rarest]
+    marks, of, upper = [np.array([], np.uint64)], [np.array([], np.int64)], 1
+    while len(owners) and upper <= sizes.max() * 100 // percent:
+        lower, upper = upper, max(upper + 1, int(upper * RARE_RANGE))
+        own = (lower <= sizes[owners] * 100 // percent) & (sizes[owners] < upper)
+        marks.append(scramble(grams[own] + scramble(np.array([upper], np.uint64))))
+        of.append(owners[own])
+    return np.concatenate(marks), np.concatenate(of)
+
+
+def rarest_in_common(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``mark`` and ``key`` of the texts that may have a linked one, by their rarest n-grams."""
+    def marked(table: pa.Table) -> pa.Table:
+        own = table["range"].to_numpy() < 0
+        keys, sizes = (unpacked(table[name].filter(pa.array(own)), np.int64)[0] for name in ("keys", "sizes"))
+        table = table.filter(pa.array(~own))
+        owners, rest, counts = (np.concatenate([*unpacked(table[name], kind), np.array([], kind)])
+                                for name, kind in (("owners", np.uint16), ("grams", np.uint32), ("counts", np.uint32)))
+        held = np.array([len(value) // 4 for value in table["grams"].to_pylist()], np.int64)
+        grams = (np.repeat(table["range"].to_numpy().astype(np.uint64), held) << np.uint64(32)) | rest.astype(np.uint64)
+        marks, of = rare_marks(owners.astype(np.int64), grams, counts, sizes, percent)
+        marks, of = once_a_batch(marks, keys[of])
+        return pa.table({"mark": pa.array(marks.astype(np.int64)), "key": pa.array(of, pa.int64())})
+
+    shared = deal_ngrams(texts, width).groupBy("range").applyInArrow(shared_ngrams, DEALT)
+    return shared.groupBy("batch").applyInArrow(marked, "mark long, key long")
 
 
 def fragment_marks(grams: np.ndarray, percent: int) -> np.ndarray:
@@ -170,24 +251,21 @@ def once_a_batch(marks: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.concatenate([marks[starts], own, own]), np.concatenate([keys[starts], first, other])
 
 
-def shared_marks(texts: DataFrame, width: int, percent: int, classes: np.ndarray | None) -> DataFrame:
+def shared_marks(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links ``key``, ``hub`` that join all ``key`` values whose texts have a mark in common."""
-    sent = texts.sparkSession.sparkContext.broadcast(classes)
-
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, places = np.unique(batch.column("key").to_numpy(), return_index=True)
             column = batch.column("text")
-            sets = [ngrams(column[int(i)].as_py(), width) for i in places]
-            if percent >= WHOLE_FRAGMENTS_FROM:
-                marks = [fragment_marks(grams, percent) for grams in sets]
-            else:
-                marks = [rare_marks(grams, percent, sent.value) for grams in sets]
+            marks = [fragment_marks(ngrams(column[int(i)].as_py(), width), percent) for i in places]
             marks, owners = once_a_batch(np.concatenate([*marks, np.array([], np.uint64)]),
                                          np.repeat(keys, list(map(len, marks))))
             yield pa.RecordBatch.from_arrays([pa.array(marks.astype(np.int64)), pa.array(owners)], names=["mark", "key"])
 
-    marks = texts.mapInArrow(marked, "mark long, key long")
+    if percent >= WHOLE_FRAGMENTS_FROM:
+        marks = texts.mapInArrow(marked, "mark long, key long")
+    else:
+        marks = rarest_in_common(texts, width, percent)
     return marks.select("key", F.min("key").over(Window.partitionBy("mark")).alias("hub")).where("key <> hub")
 
 
@@ -306,35 +384,21 @@ def link_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     overlap of their sets is at least ``percent`` of the union.
     """
     spark = docs.sparkSession
-    folder, by_rarity = run_folder(spark, "jaccard-join"), percent < WHOLE_FRAGMENTS_FROM
+    folder = run_folder(spark, "jaccard-join")
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The set size of each text, then the task's counters."""
-        counters = np.zeros(1 << COUNTER_BITS, np.uint32)
-        names = ["doc_id", "key", "check", "n_shingles", "part", "counters"]
         for batch in batches:
-            grams = [ngrams(text.as_py(), width) for text in batch.column("text")]
-            for own in grams if by_rarity else ():
-                np.add.at(counters, counter_of(own), 1)
-            none = [pa.nulls(len(grams), kind) for kind in (pa.int32(), pa.binary())]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(list(map(len, grams)), pa.int64()), *none], names=names)
-            id_type = batch.column("doc_id").type
-        if counters.any():
-            parts, packed = counter_rows(counters)
-            none = [pa.nulls(len(parts), kind) for kind in (id_type, pa.int64(), pa.int64(), pa.int64())]
-            yield pa.RecordBatch.from_arrays([*none, pa.array(parts, pa.int32()), pa.array(packed, pa.binary())], names=names)
+            sizes = [len(ngrams(text.as_py(), width)) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sizes, pa.int64())],
+                                             names=["doc_id", "key", "check", "n_shingles"])
 
     keyed = docs.select("doc_id", "text").withColumns(same_text(F.col("text")))
     kind = dict(docs.dtypes)["doc_id"]
     keyed.select("doc_id", "key", "check", "text").mapInArrow(
-        measured, f"doc_id {kind}, key long, check long, n_shingles long, part int, counters binary"
-    ).write.parquet(f"{folder}/measured")
-    stored = spark.read.parquet(f"{folder}/measured")
-    sizes = stored.where("part is null").select("doc_id", "key", "check", "n_shingles")
-    classes = frequency_classes(stored.where("part is not null").select("part", "counters")) if by_rarity else None
+        measured, f"doc_id {kind}, key long, check long, n_shingles long").write.parquet(f"{folder}/measured")
+    sizes = spark.read.parquet(f"{folder}/measured")
 
-    families = linked_components(shared_marks(keyed.select("key", "text"), width, percent, classes))
+    families = linked_components(shared_marks(keyed.select("key", "text"), width, percent))
     members = only_members(keyed.select("key", "check", "text"), families.select(F.col("node").alias("key"))).join(
         families.select(F.col("node").alias("key"), F.col("component").alias("family")), "key")
     members.dropDuplicates(["key", "check"]).withColumn("node", F.monotonically_increasing_id()).write.parquet(f"{folder}/members")
@@ -356,16 +420,18 @@ def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
 
     Rows without words are kept as they are.  Rows are told apart by a number,
     which is stored with them, for it may differ when ``docs`` is computed again.
+    Unless there are very many copies, their numbers go to the texts, not the texts to them.
     """
-    stored, row = run_folder(docs.sparkSession, "near-copies") + "/rows", "_row"
+    folder, row = run_folder(docs.sparkSession, "near-copies"), "_row"
     while row in map(str.lower, docs.columns):
         row += "_"
-    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(stored)
-    rows = docs.sparkSession.read.parquet(stored)
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    rows = docs.sparkSession.read.parquet(f"{folder}/rows")
     place = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.col(row).alias("row"))
     linked = link_documents(rows.select(place.alias("doc_id"), "text"), width, percent)
-    copies = linked.where("n_shingles > 0 and doc_id <> component_id").select(F.col("doc_id.row").alias(row))
-    return rows.join(copies, row, "left_anti").select(*docs.columns)
+    linked.where("n_shingles > 0 and doc_id <> component_id").select(F.col("doc_id.row").alias(row)).write.parquet(f"{folder}/copies")
+    copies = docs.sparkSession.read.parquet(f"{folder}/copies")
+    return lookup_join(rows, copies, row, "left_anti").select(*docs.columns)
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -183,6 +183,17 @@ def test_one_row_of_each_group_of_copies_stays(spark):
         (1, base[:5]), (3, "other"), (None, "no id"), (None, "alone"), (4, ""), (4, ""), (None, None)]))
 
 
+def test_only_texts_with_most_ngrams_in_common_are_compared(spark):
+    passage = " ".join(f"p{i}" for i in range(40))
+    texts = [(n, passage + " " + " ".join(f"{n}w{i}" for i in range(60))) for n in range(50)]
+    texts.append((50, texts[7][1] + " x"))
+    table = spark.createDataFrame(texts, "key long, text string").repartition(3)
+    marks = jaccard_join.rarest_in_common(table, 5, 80).collect()
+    assert {r["key"] for r in marks} == {7, 50}
+    links = jaccard_join.shared_marks(table, 5, 80).distinct().collect()
+    assert [tuple(r) for r in links] == [(50, 7)]
+
+
 def test_near_copies_in_blocks(spark):
     draw = np.random.default_rng(2)
     base = [f"w{i}" for i in range(60)]
