@@ -142,3 +142,13 @@ def test_late_rows_pass_the_dedupe_stream_once(spark, tmp_path):
     landing.dedupe_stream(feed, f"{root}/out", f"{root}/ck").awaitTermination()
     want = spark.createDataFrame([*LINES, late], LINE_SCHEMA)
     _equal(landing.deduped_rows(spark, f"{root}/out", want.schema), want.distinct())
+
+
+def test_order_revenue_follows_the_newest_rows_without_python(spark, capsys):
+    """An order whose newest header has no valid date is in no month; its lines count once each."""
+    undated = (12, "Cee", 102, "2024-02-30", None, 2, 1, "Internal_DB", T(4, 9))
+    orders = revenue.order_revenue(spark.createDataFrame(LINES, LINE_SCHEMA), spark.createDataFrame([*HEADERS, undated], HEADER_SCHEMA))
+    found = {r.order_number: (r.month, r.lines, r.revenue) for r in orders.collect()}
+    assert found == {10: (dt.date(2024, 1, 1), 2, D("13.60")), 11: (dt.date(2024, 1, 1), 0, D("0.00")), 12: (None, 1, D("15.00"))}
+    orders.explain()
+    assert "Python" not in capsys.readouterr().out and "Pandas" not in str(orders._jdf.queryExecution())
