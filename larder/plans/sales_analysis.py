@@ -15,6 +15,7 @@ from larder.sources.tables import read_table
 
 CUBE_DIMENSIONS = ("order_month", "country_code", "product_brand_code", "order_method_code")
 PRODUCTS_A_TASK = 500
+CELLS_A_TASK = 200_000
 
 
 def sales_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,23 +38,53 @@ def sales_cells(spark: SparkSession, folder: str) -> DataFrame:
         *[F.sum(c).alias(c) for c in ("lines", "units", "revenue", "cost")])
 
 
+def level_name(dimensions) -> str:
+    return "".join("01"[d in dimensions] for d in CUBE_DIMENSIONS)
+
+
+def first_cells(cells: DataFrame) -> DataFrame:
+    """``cells`` with a flag for every level: whether no earlier cell of its retailer has the same values there.
+
+    The flags of a level add up to its distinct retailers.  Each order of a
+    retailer's cells serves all levels that its leading dimensions form.
+    """
+    month, country, brand, method = CUBE_DIMENSIONS
+    for order in ((month, country, brand, method), (country, brand, method, month), (brand, method, month, country),
+                  (method, month, country, brand), (month, brand, country, method), (country, method, month, brand)):
+        by_retailer, flags = Window.partitionBy("retailer").orderBy(*order), {}
+        first = F.row_number().over(by_retailer) == 1
+        for length in range(len(order) + 1):
+            if length:
+                first = first | ~F.col(order[length - 1]).eqNullSafe(F.lag(order[length - 1]).over(by_retailer))
+            flags[f"first_{level_name(order[:length])}"] = F.col("retailer").isNotNull() & first
+        cells = cells.select("*", *[flag.alias(name) for name, flag in flags.items() if name not in cells.columns])
+    return cells
+
+
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Write and read back the sales figures for every subset of the cube's dimensions.
 
-    Each level first sums by retailer, so counting distinct retailers needs no
-    sets, and no task receives a whole level.
+    Retailers are told apart only at the finest level, so the subtotals are
+    sums over few rows.  The finest cells are stored first; their number sets
+    how many tasks share them, so a task's memory does not grow with the sales.
     """
-    levels = F.array(*[F.struct(
-        F.lit("".join("01"[used] for used in subset)).alias("level"),
-        *[(F.col(d) if used else F.lit(None).cast("date" if d == "order_month" else "int")).alias(d)
-          for d, used in zip(CUBE_DIMENSIONS, subset)]) for subset in product((False, True), repeat=len(CUBE_DIMENSIONS))])
+    root = run_folder(spark, "sales_cube")
+    sales_cells(spark, folder).write.parquet(f"{root}/cells")
+    cells = spark.read.parquet(f"{root}/cells")
+    cells = cells.repartition(1 + cells.count() // CELLS_A_TASK, "retailer")
     measures = ("lines", "orders", "brand_orders", "units", "revenue", "cost")
-    spread = sales_cells(spark, folder).select(F.explode(levels).alias("at"), "retailer", *measures).select("at.*", "retailer", *measures)
-    by_retailer = spread.groupBy("level", *CUBE_DIMENSIONS, "retailer").agg(*[F.sum(m).alias(m) for m in measures])
-    totals = by_retailer.groupBy("level", *CUBE_DIMENSIONS).agg(
-        F.count("retailer").alias("retailers"), *[F.sum(m).alias(m) for m in measures])
+    subsets = [tuple(d for d, used in zip(CUBE_DIMENSIONS, chosen) if used)
+               for chosen in product((False, True), repeat=len(CUBE_DIMENSIONS))]
+    finest = first_cells(cells).groupBy(*CUBE_DIMENSIONS).agg(
+        *[F.sum(m).alias(m) for m in measures], *[F.count_if(f"first_{level_name(s)}").alias(f"first_{level_name(s)}") for s in subsets])
+    levels = F.array(*[F.struct(
+        F.lit(level_name(subset)).alias("level"),
+        *[(F.col(d) if d in subset else F.lit(None).cast("date" if d == "order_month" else "int")).alias(d) for d in CUBE_DIMENSIONS],
+        F.col(f"first_{level_name(subset)}").alias("retailers")) for subset in subsets])
+    spread = finest.select(F.explode(levels).alias("at"), *measures).select("at.*", *measures)
+    totals = spread.groupBy("level", *CUBE_DIMENSIONS).agg(*[F.sum(m).alias(m) for m in ("retailers", *measures)])
     with_brand = F.substring("level", 1 + CUBE_DIMENSIONS.index("product_brand_code"), 1) == "1"
-    path = f"{run_folder(spark, 'sales_cube')}/sales_cube"
+    path = f"{root}/sales_cube"
     totals.select("level", *CUBE_DIMENSIONS, "lines", F.when(with_brand, F.col("brand_orders")).otherwise(F.col("orders")).alias("orders"),
                   "retailers", "units", F.col("revenue").cast(MONEY), F.col("cost").cast(MONEY)).write.parquet(path)
     return spark.read.parquet(path)

@@ -2,6 +2,8 @@ from itertools import combinations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from larder.plans import facts, sales_analysis as sales, strict_staging, validation
 from larder.plans.jobs import sales_fact
 from tests.compare import assert_same
@@ -57,3 +59,16 @@ def test_lines_in_the_fact_add_up_to_it(spark):
     fact = sales_fact(spark, folder)
     outcomes = facts.reconcile_lines_to_fact(spark, folder).where("outcome = 'in fact'")
     assert outcomes.selectExpr("sum(row_count)", "sum(line_value)").first() == fact.selectExpr("count(*)", "sum(REVENUE)").first()
+
+
+def test_cube_tells_retailers_apart_before_the_levels(spark):
+    """Made-up cells of three retailers, one unknown: the flags of each level add up to its distinct retailers."""
+    rows = [(None, 1, 5, 1, 7), (None, 1, 5, 2, 7), (None, 2, 5, 1, 7), (None, 1, 5, 1, 8), (None, 1, None, 1, 8), (None, 1, 5, 1, None)]
+    cells = spark.createDataFrame(rows, "order_month date, country_code int, product_brand_code int, order_method_code int, retailer long")
+    flagged = sales.first_cells(cells)
+    assert len([c for c in flagged.columns if c.startswith("first_")]) == 16
+    for used in ([], ["country_code"], ["product_brand_code"], ["country_code", "order_method_code"], list(sales.CUBE_DIMENSIONS)):
+        flag = f"first_{sales.level_name(used)}"
+        found = flagged.groupBy(*used).agg(F.count_if(flag).alias("n"))
+        expected = cells.groupBy(*used).agg(F.countDistinct("retailer").alias("n"))
+        assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
