@@ -16,9 +16,12 @@ CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "quote
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+# A record may hold line breaks, so a file is read by one task; this keeps files small.
+RECORDS_A_FILE = 500_000
+
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> None:
-    writer = df.write.mode(mode).options(**CSV_OPTIONS)
+    writer = df.write.mode(mode).options(**CSV_OPTIONS).option("maxRecordsPerFile", RECORDS_A_FILE)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.csv(path)

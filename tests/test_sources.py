@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.lineage import row_counts, stamp_lineage
 from larder.plans.catalogue import VALIDATION_RULES
+from larder.sinks import csv_files
 from larder.sinks.csv_files import write_csv
 from larder.sources.config import read_control_table, read_delimiter_config
 from larder.sources.snapshots import list_snapshots, read_snapshots
@@ -45,3 +46,10 @@ def test_lineage_and_row_counts(spark):
     assert all(r.SOURCE_ID == "LKP FILE" and r.DATA_DATE == ts for r in stamped)
     counts = {r.table_name: r.row_count for r in row_counts({"a": df, "b": df.where(F.col("x") > 1)}).collect()}
     assert counts == {"a": 2, "b": 1}
+
+
+def test_snapshots_are_written_in_bounded_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "RECORDS_A_FILE", 40)
+    csv_files.write_csv(spark.range(100).coalesce(1), str(tmp_path / "rows.csv"))
+    assert len(list((tmp_path / "rows.csv").glob("*.csv"))) == 3
+    assert csv_files.read_csv(spark, str(tmp_path / "rows.csv"), "id long").distinct().count() == 100
