@@ -8,7 +8,7 @@ from larder.operators.scd2 import BackdatedLoadError
 from larder.plans import dimensions as dims, jobs
 from larder.plans.loads import Warehouse, run_order_load, run_scd1_load
 from larder.sinks import audit
-from larder.sinks.publish import latest_entry, read_current
+from larder.sinks.publish import count_current, latest_entry, read_current
 from tests.conftest import data_folder
 
 
@@ -116,3 +116,16 @@ def test_order_versions_never_overlap(spark):
     chained = dim.withColumn("_next_begin", F.lead("BEGIN_EFFECTIVE_DATE").over(w))
     assert chained.where(F.col("_next_begin").isNotNull()
                          & (F.col("_next_begin") != F.col("END_EFFECTIVE_DATE"))).count() == 0
+
+
+def test_state_of_one_publication_needs_no_shuffle(spark, tmp_path, capsys):
+    """The first load's changes are read as they are; a small later one replaces only the rows that it changed."""
+    folder, wh = data_folder("sf0.001"), Warehouse(str(tmp_path / "wh"))
+    days = sorted(r._day for r in dims.order_load_days(spark, folder).collect())
+    run_order_load(spark, wh, folder, upto=days[-20])
+    read_current(spark, wh.dim("ORDER")).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    run_order_load(spark, wh, folder)
+    state = read_current(spark, wh.dim("ORDER"))
+    _equal(state, jobs.order_dimension(spark, folder))
+    assert count_current(spark, wh.dim("ORDER")) == state.count()
