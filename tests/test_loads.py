@@ -129,3 +129,17 @@ def test_state_of_one_publication_needs_no_shuffle(spark, tmp_path, capsys):
     state = read_current(spark, wh.dim("ORDER"))
     _equal(state, jobs.order_dimension(spark, folder))
     assert count_current(spark, wh.dim("ORDER")) == state.count()
+
+
+def test_later_publications_replace_rows_without_moving_the_dimension(spark, tmp_path, capsys):
+    """Only the keys that later loads changed are looked up; no row is merged with others by key."""
+    folder, wh = data_folder("sf0.001"), Warehouse(str(tmp_path / "wh"))
+    days = sorted(r._day for r in dims.order_load_days(spark, folder).collect())
+    for last in (days[-60], days[-30], days[-1]):
+        run_order_load(spark, wh, folder, upto=last)
+    state = read_current(spark, wh.dim("ORDER"))
+    _equal(state, jobs.order_dimension(spark, folder))
+    capsys.readouterr()
+    state.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "max_by" not in plan
