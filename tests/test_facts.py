@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.plans import facts, sales_analysis as sales, strict_staging, validation
-from larder.plans.jobs import sales_fact
+from larder.plans.jobs import link_sales, sales_fact
 from tests.compare import assert_same
 from tests.conftest import data_folder, duck_for
 
@@ -72,3 +72,25 @@ def test_cube_tells_retailers_apart_before_the_levels(spark):
         found = flagged.groupBy(*used).agg(F.count_if(flag).alias("n"))
         expected = cells.groupBy(*used).agg(F.countDistinct("retailer").alias("n"))
         assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_order_keys_meet_lines_where_these_are(spark, capsys):
+    """Lines placed by order do not move again for their order key; closed versions and those without a line give none."""
+    lines = spark.createDataFrame(
+        [(1, 10, "5", 7, 3, 1, 2, 4.0), (2, 10, "5", 7, 3, 1, 1, 4.0), (1, 11, None, None, None, None, 1, 1.0)],
+        "ORDER_DETAIL_CODE long, ORDER_NUMBER long, BRANCH_CODE string, PRODUCT_NUMBER long, RETAILER_SITE_CODE long, "
+        "ORDER_METHOD_CODE int, QUANTITY int, UNIT_SALE_PRICE double").withColumn("ORDER_DATE", F.lit("2024-01-01").cast("date"))
+    orders = spark.createDataFrame(
+        [(1, 10, 1, "2024-02-01"), (1, 10, 4, None), (2, 10, 2, None), (3, 12, 3, None)],
+        "ORDER_DETAIL_CODE long, ORDER_NUMBER long, ORDER_KEY long, END_EFFECTIVE_DATE string")
+    dimension = lambda code, key: spark.createDataFrame([(7 if code == "PRODUCT_NUMBER" else 5, 70)], f"{code} long, {key} long")
+    fact = link_sales(lines.repartition("ORDER_NUMBER"), orders, dimension("PRODUCT_NUMBER", "PRODUCT_KEY"),
+                      dimension("RETAILER_SITE_CODE", "RETAILER_KEY"), dimension("BRANCH_CODE", "WAREHOUSE_KEY"),
+                      dimension("METHOD_CODE", "METHOD_KEY"))
+    capsys.readouterr()
+    fact.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning(ORDER_NUMBER") == 2 and "hashpartitioning(ORDER_DETAIL_CODE" not in plan
+    assert "Join [ORDER_DETAIL_CODE" not in plan
+    assert sorted((r.ORDER_DETAIL_CODE, r.ORDER_NUMBER, r.ORDER_KEY, r.PRODUCT_KEY, r.WAREHOUSE_KEY) for r in fact.collect()) == [
+        (1, 10, 4, 70, 70), (1, 11, None, None, None), (2, 10, 2, 70, 70)]
