@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from larder.operators import scd2
 from larder.plans import dimensions as dims
@@ -47,3 +48,14 @@ def test_order_lines_are_placed_once(spark, sf0001):
     rows = scd2._ordered_rows(dims.empty_order_dim(spark), events, dims.ORDER)
     plan = scd2._folded_versions(rows, dims.ORDER)._jdf.queryExecution().executedPlan().toString()
     assert plan.lower().count("exchange hashpartitioning(order_") == 2
+
+
+def test_versions_are_found_in_one_sorted_pass(spark):
+    """Once a key's rows are sorted, its versions need no further sort and no grouping."""
+    spec, types = dims.ORDER, dims.empty_order_dim(spark).schema
+    events = spark.range(3).select(
+        *[F.col("id").alias(key) for key in spec.business_keys], F.lit(dt.date(2024, 1, 1)).alias("_day"),
+        *[F.lit(None).cast(types[c].dataType).alias(c) for c in (*spec.tracked, *spec.pass_through)])
+    rows = scd2._ordered_rows(dims.empty_order_dim(spark), events, spec)
+    plan = scd2._folded_versions(rows, spec)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan

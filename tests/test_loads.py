@@ -25,6 +25,13 @@ def test_sequence_matches_global_row_number(spark):
     _equal(got.select("d", "k", F.col("seq").cast("long")), want.select("d", "k", F.col("seq").cast("long")))
 
 
+def test_rows_of_one_version_share_its_number(spark):
+    rows = [(1, 5, True), (1, 5, False), (1, 70000, True), (2, 3, True), (2, 3, False), (2, 3, False), (2, 4, True)]
+    got = assign_sequence(spark.createDataFrame(rows, "d int, k long, begins boolean"), ["d", "k"], 10, "seq", first="begins")
+    assert sorted((r.d, r.k, r.seq) for r in got.collect()) == [
+        (1, 5, 11), (1, 5, 11), (1, 70000, 12), (2, 3, 13), (2, 3, 13), (2, 3, 13), (2, 4, 14)]
+
+
 def test_batches_publish_same_dimension_as_one_replay(spark, tmp_path):
     folder = data_folder("sf0.001")
     wh = Warehouse(str(tmp_path / "wh"))
