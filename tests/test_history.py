@@ -3,7 +3,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from larder.plans import dimensions as dims, jobs
+from larder.plans import dimensions as dims, jobs, loads
 from larder.plans.loads import Warehouse, backfill_orders, run_order_load
 from larder.sinks import audit
 from larder.sinks.publish import read_as_of, read_current, read_ledger
@@ -31,9 +31,7 @@ def write_sources(spark, folder, lines, mode):
         "ship_date", "source_id", "data_date").write.mode(mode).parquet(f"{folder}/order_details.parquet")
 
 
-def test_late_rows_are_reported_and_taken_in(spark, tmp_path):
-    folder, wh = str(tmp_path / "landing"), Warehouse(str(tmp_path / "wh"))
-    write_sources(spark, folder, ON_TIME, "overwrite")
+def write_lookups(spark, folder):
     spark.createDataFrame(
         [(order, "Shop", 7, "2024-01-01", None, 5, 1, "Internal_DB", day(1)) for order in (10, 11, 12)],
         "order_number long, retailer_name string, retailer_site_code long, order_date string, order_close_date date, "
@@ -43,6 +41,12 @@ def test_late_rows_are_reported_and_taken_in(spark, tmp_path):
         [(5, "Street 1", "Oslo", "0150", 3, 5, "LKP FILE", day(1))],
         "branch_code long, address1 string, city string, postal_zone string, country_code int, warehouse_branch_code long, "
         "source_id string, data_date timestamp_ntz").write.parquet(f"{folder}/warehouse.parquet")
+
+
+def test_late_rows_are_reported_and_taken_in(spark, tmp_path):
+    folder, wh = str(tmp_path / "landing"), Warehouse(str(tmp_path / "wh"))
+    write_sources(spark, folder, ON_TIME, "overwrite")
+    write_lookups(spark, folder)
     run_order_load(spark, wh, folder)
     before = read_current(spark, wh.dim("ORDER")).collect()
 
@@ -85,3 +89,26 @@ def test_every_day_stays_readable(spark, tmp_path):
             found.count(), active.count(), active.agg(F.sum(F.expr("QUANTITY * UNIT_SALE_PRICE"))).first()[0])
     log = audit.read_audit(spark, wh.audit).where("STATUS = 'SUCCESS'")
     assert log.count() == len(days) == read_ledger(spark, wh.dim("ORDER")).where("kind = 'changes'").count()
+
+
+def test_few_late_rows_do_not_move_the_dimension(spark, tmp_path, monkeypatch):
+    """The keys of late lines go to the rows of the dimension, whatever size Spark takes them to have."""
+    folder, wh, plans = str(tmp_path / "landing"), Warehouse(str(tmp_path / "wh")), []
+    write_sources(spark, folder, ON_TIME, "overwrite")
+    write_lookups(spark, folder)
+    run_order_load(spark, wh, folder)
+    write_sources(spark, folder, LATE, "append")
+    publish = loads.publish
+
+    def planned(table, *args, **options):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return publish(table, *args, **options)
+
+    monkeypatch.setattr(loads, "publish", planned)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert len(backfill_orders(spark, wh, folder)) == 3
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [line for line in plans[0].splitlines() if "LeftAnti" in line and "BroadcastHashJoin" in line]
+    assert not [line for line in plans[0].splitlines() if "LeftAnti" in line and "SortMergeJoin" in line]
