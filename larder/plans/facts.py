@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from larder.functions.dates import month_start
 from larder.operators.dedupe import latest_per_key
+from larder.operators.joins import small_enough
 from larder.operators.quality import REASON
 from larder.plans.jobs import load_dim_return_reason, sales_fact
 from larder.plans.orders import CURRENT_LINES_SQL, current_lines
@@ -33,7 +34,9 @@ def link_returns(returns: DataFrame, sales: DataFrame, reasons: DataFrame) -> Da
     """
     from_line = ["ORDER_NUMBER", "ORDER_KEY", "PRODUCT_KEY", "RETAILER_KEY", "WAREHOUSE_KEY"]
     returns = returns.withColumnRenamed("order_detail_code", "ORDER_DETAIL_CODE")
-    returned = sales.join(returns.select("ORDER_DETAIL_CODE").distinct(), "ORDER_DETAIL_CODE", "left_semi")
+    codes = returns.select("ORDER_DETAIL_CODE").distinct()
+    # Few lines come back, so the others are left out before anything moves, unless the codes are many.
+    returned = sales.join(F.broadcast(codes) if small_enough(codes) else codes, "ORDER_DETAIL_CODE", "left_semi")
     reasons = reasons.select(F.col("RETURN_REASON_CODE").alias("return_reason_code"), "RETURN_REASON_KEY")
     return returns.join(line_of_code(returned, [*from_line, "UNIT_SALE_PRICE"]), "ORDER_DETAIL_CODE", "left").join(
         reasons, "return_reason_code", "left").select(

@@ -94,3 +94,23 @@ def test_order_keys_meet_lines_where_these_are(spark, capsys):
     assert "Join [ORDER_DETAIL_CODE" not in plan
     assert sorted((r.ORDER_DETAIL_CODE, r.ORDER_NUMBER, r.ORDER_KEY, r.PRODUCT_KEY, r.WAREHOUSE_KEY) for r in fact.collect()) == [
         (1, 10, 4, 70, 70), (1, 11, None, None, None), (2, 10, 2, 70, 70)]
+
+
+def test_lines_without_returns_do_not_move(spark):
+    """The codes of returned lines go to the sales, whatever size Spark takes them to have; each return finds its line."""
+    returns = spark.createDataFrame([(1, 100, 1, 2), (2, 300, 1, 1)], "return_code long, order_detail_code long, return_reason_code int, "
+                                    "return_quantity int").withColumn("return_date", F.lit("2024-01-01").cast("date"))
+    sales_rows = spark.createDataFrame(
+        [(100, 11, 5, 7, 8, 9, 2.0), (100, 10, 4, 7, 8, 9, 3.0), (200, 10, 6, 7, 8, 9, 4.0)],
+        "ORDER_DETAIL_CODE long, ORDER_NUMBER long, ORDER_KEY long, PRODUCT_KEY long, RETAILER_KEY long, WAREHOUSE_KEY long, "
+        "UNIT_SALE_PRICE double")
+    reasons = spark.createDataFrame([(1, 50)], "RETURN_REASON_CODE int, RETURN_REASON_KEY long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = facts.link_returns(returns, sales_rows, reasons)
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+        found = sorted((r.RETURN_CODE, r.ORDER_NUMBER, r.ORDER_KEY, r.RETURN_REASON_KEY) for r in fact.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [line for line in plan.splitlines() if "LeftSemi" in line and "BroadcastHashJoin" in line]
+    assert found == [(1, 10, 4, 50), (2, None, None, 50)]
