@@ -49,5 +49,6 @@ def test_landing_again_at_the_same_time_adds_nothing(spark, sf0001, tmp_path):
     counts = []
     for _ in range(2):
         files.land_exports(spark, sf0001, when, out)
-        counts.append(spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(out).count())
+        snapshots = spark.read.option("recursiveFileLookup", "true").option("header", "true").option("multiLine", "true")
+        counts.append(snapshots.option("escape", '"').csv(out).count())
     assert counts[0] == counts[1] > 0
